@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.columns import DAY
@@ -18,6 +19,7 @@ from attrition.operators.cohort import SILENT_DAYS, CohortRules, build_sample, r
 from attrition.operators.profiles import build_profiles
 from attrition.operators.records import stack_named
 from attrition.sources.delimited import read_export, write_delimited
+from attrition.sources.filesystem import exists, write_marker
 from attrition.sources.staging import StagingTable
 from attrition.sources.tables import Warehouse
 
@@ -106,20 +108,23 @@ class StagedLoad:
         if start_with not in TABLES:
             raise ValueError(f"Unknown table {start_with!r}; start with one of {', '.join(TABLES)}")
         first = TABLES.index(start_with)
-        absent = [name for name in TABLES[:first] if not self.table(name).exists()]
-        if absent:
-            raise FileNotFoundError(f"Cannot start with {start_with}; never loaded: {', '.join(absent)}")
+        skipped = [name for name in self.unfinished() if name in TABLES[:first]]
+        if skipped:
+            raise FileNotFoundError(f"Cannot start with {start_with}; not yet loaded: {', '.join(skipped)}")
         return {name: self._step(name) for name in TABLES[first:]}
 
+    def unfinished(self) -> list[str]:
+        """The tables that were never loaded or whose step was stopped. The first is the one to restart with."""
+        return [name for name in TABLES if not exists(self._spark, self._marker(name))]
+
     def table(self, name: str) -> StagingTable:
-        return StagingTable(self.warehouse.accounts.sparkSession, f"{self.folder}/tables/{name}", STAGING_SCHEMAS[name])
+        return StagingTable(self._spark, f"{self.folder}/tables/{name}", STAGING_SCHEMAS[name])
 
     def export_path(self, name: str) -> str:
         return f"{self.folder}/exports/{name}"
 
     def exported(self, name: str) -> DataFrame:
-        table = self.table(name)
-        return read_export(table.spark, self.export_path(name), table.schema)
+        return read_export(self._spark, self.export_path(name), STAGING_SCHEMAS[name])
 
     def fill(self, name: str) -> DataFrame:
         """Create or replace one table and return its stored rows. Later tables read the stored sample."""
@@ -127,8 +132,10 @@ class StagedLoad:
             rows = sample_rows(self.warehouse, self.settings)
         else:
             rows = source_rows(name, self.warehouse, self.table("sample").read(), self.settings)
-        self.table(name).replace(rows)
-        return self.table(name).read()
+        table = self.table(name)
+        table.create()
+        table.replace(rows)
+        return table.read()
 
     def report(self) -> DataFrame:
         """Audit what is stored now: each table's step, rows, players and, if exported, rows in its export."""
@@ -140,17 +147,29 @@ class StagedLoad:
         exported = {name: self.exported(name).selectExpr("count(*) AS exported_rows") for name in TABLES}
         return audits.join(stack_named(exported, "table_name"), "table_name")
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.warehouse.accounts.sparkSession
+
+    def _marker(self, name: str) -> str:
+        """It lies inside the table's folder, so it vanishes as soon as the table is being replaced."""
+        return f"{self.table(name).path}/_LOADED"
+
     def _step(self, name: str) -> Row:
         audit = self._retried(f"Loading {name}", lambda: audit_table(self.fill(name)).first())
         logger.info("Loaded %s: %d rows of %d players", name, audit.row_count, audit.user_count)
         if self.export:
             self._retried(f"Exporting {name}", lambda: write_delimited(self.table(name).read(), self.export_path(name)))
+        write_marker(self._spark, self._marker(name))
         return audit
 
     def _retried(self, what: str, action: Callable[[], Result]) -> Result:
+        """Try again after any failure but a wrong query or a wrong path, which waiting cannot cure."""
         for attempt in range(1, self.attempts):
             try:
                 return action()
+            except (AnalysisException, FileExistsError):
+                raise
             except Exception:
                 logger.exception("%s failed in attempt %d of %d", what, attempt, self.attempts)
                 time.sleep(self.pause_seconds)

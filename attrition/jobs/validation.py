@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from attrition.operators.audit import undated_rows, validate_log
 from attrition.operators.records import stack_named
+from attrition.sources.filesystem import check_replaceable
 
 
 def validate_sources(
@@ -17,6 +18,7 @@ def validate_sources(
     fails after writing it if it holds any row.
     """
     undated = stack_named({name: undated_rows(log) for name, log in logs.items()}, "source")
+    check_replaceable(sample.sparkSession, quarantine)
     undated.write.mode("overwrite").parquet(quarantine)
     if strict and (count := sample.sparkSession.read.parquet(quarantine).count()):
         raise ValueError(f"{count} log rows have a missing or malformed date; see {quarantine}")

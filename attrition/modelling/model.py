@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from attrition.columns import LABEL, PREDICTED, PROBABILITY, USER, VECTOR
 from attrition.features.scaling import MinMaxScaler, ScalingModel
-from attrition.sources.filesystem import require_path
+from attrition.sources.filesystem import check_replaceable, require_path
 
 THRESHOLD = 0.5
 
@@ -50,11 +50,14 @@ class ChurnModel:
     def score_vectors(self, rows: DataFrame) -> DataFrame:
         """Replace the `vector` of already scaled features by `probability` and `predicted`."""
         scored = self.classifier.transform(rows.withColumn("features", array_to_vector(VECTOR)))
-        churn = vector_to_array(F.col(self.classifier.getProbabilityCol()))[1].alias(PROBABILITY)
+        # A forest that never saw a churned player has no probability for that class.
+        per_class = vector_to_array(F.col(self.classifier.getProbabilityCol()))
+        churn = F.coalesce(F.get(per_class, 1), F.lit(0.0)).alias(PROBABILITY)
         return with_prediction(scored.select(*[name for name in rows.columns if name != VECTOR], churn))
 
     def save(self, folder: str) -> None:
         """Save as a `PipelineModel`, replacing an earlier model."""
+        check_replaceable(SparkSession.active(), folder, own_names=("metadata", "stages"))
         PipelineModel([*self.preparation, self.scaling, self.classifier]).write().overwrite().save(folder)
 
     @classmethod

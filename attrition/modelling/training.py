@@ -17,9 +17,6 @@ from attrition.operators.splits import class_sizes
 from attrition.operators.vectors import settle
 from attrition.runtime import materialize, together
 
-# Tells MLlib that there are two classes, even if the training rows hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -72,7 +69,7 @@ class TrainingSet:
     def fit(self, classifier: Classifier = BoostedTrees()) -> ChurnModel:
         estimator = classifier if isinstance(classifier, Estimator) else classifier.estimator(self.size)
         examples = self.rows.select(
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+            F.col(LABEL).cast("double").alias("label"),
             array_to_vector(VECTOR).alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),
         )
         columns = {estimator.labelCol: "label", estimator.featuresCol: "features"}

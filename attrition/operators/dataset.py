@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from attrition.columns import ANCHOR, DAY, LABEL, LINE, USER, require_columns
 from attrition.functions.sql_text import quote
 from attrition.operators.lookback import WEEKS, DayRange, Lookback, measures_of
-from attrition.operators.records import first_per_key
+from attrition.operators.records import first_per_key, splittable_join
 
 SAMPLE_COLUMNS = (USER, LABEL, "level", "donate_total")
 
@@ -56,7 +56,8 @@ def build_dataset(
         if static_rows is StaticRows.FIRST:
             dataset = dataset.join(source.hint("merge"), USER, "left")
         else:
-            dataset = dataset.join(source if static_rows is StaticRows.MATCHED else _padded(source, base), USER)
+            rows = source if static_rows is StaticRows.MATCHED else _padded(source, base)
+            dataset = splittable_join(rows, dataset, [USER])
     return dataset.selectExpr(*map(quote, columns))
 
 

@@ -1,10 +1,10 @@
 """Means of daily measures over ranges of days, counted back from each player's anchor date."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.columns import ANCHOR, DAY, USER
@@ -14,6 +14,8 @@ from attrition.functions.sql_text import quote
 from attrition.runtime import fits_broadcast
 
 _DAY_NUMBER = "_day_number"
+_SUM = "sum({value}) {within}"
+_DAILY_COUNT = "sum({value}_count) {within}"
 
 
 @dataclass(frozen=True)
@@ -83,44 +85,40 @@ class Lookback:
         self._broadcast = fits_broadcast(self._anchors)
 
     def means(self, log: DataFrame) -> DataFrame:
-        """One row per active player, with the mean of each measure in each range as `<measure>_<range>`."""
-        means = [f"try_divide({total}, {count}) AS {quote(name)}" for name, total, count in self._aggregates(log)]
-        return self._numbered(log).groupBy(USER).agg(*map(F.expr, means))
+        """One row per player in the log, with the mean of each measure in each range as `<measure>_<range>`."""
+        mean = "avg({value}) {within}" if self._broadcast else f"try_divide({_SUM}, {_DAILY_COUNT})"
+        return self._numbered(log).groupBy(USER).agg(*self._per_range(log, {"": mean}))
 
     def totals(self, log: DataFrame) -> DataFrame:
-        """The `_sum` and the `_count` behind each mean, which add up across batches of a log."""
-        totals = [
-            f"{aggregate} AS {quote(name + suffix)}"
-            for name, total, count in self._aggregates(log)
-            for aggregate, suffix in ((total, "_sum"), (count, "_count"))
-        ]
-        return self._numbered(log).groupBy(USER).agg(*map(F.expr, totals))
+        """For players with a dated row, the `_sum` and `_count` behind each mean. They add up across batches."""
+        aggregates = {"_sum": _SUM, "_count": "count({value}) {within}" if self._broadcast else _DAILY_COUNT}
+        dated = self._numbered(log).where(f"{_DAY_NUMBER} IS NOT NULL")
+        return dated.groupBy(USER).agg(*self._per_range(log, aggregates))
 
-    def _aggregates(self, log: DataFrame) -> list[tuple[str, str, str]]:
+    def _per_range(self, log: DataFrame, templates: Mapping[str, str]) -> list[Column]:
+        """Each aggregate template for every measure and range, named with the template's suffix."""
         return [
-            (
-                f"{measure}_{span.name}",
-                f"sum(if({span.condition}, sum_{index}, NULL))",
-                f"sum(if({span.condition}, count_{index}, NULL))",
+            F.expr(
+                template.format(value=f"value_{index}", within=f"FILTER (WHERE {span.condition})")
+                + f" AS {quote(f'{measure}_{span.name}{suffix}')}"
             )
             for index, measure in enumerate(measures_of(log))
             for span in self.ranges
+            for suffix, template in templates.items()
         ]
 
     def _numbered(self, log: DataFrame) -> DataFrame:
-        """Sums and counts of the log's measures, with their day number.
+        """The log's values with their day number.
 
-        A small sample is broadcast and the log is not shuffled at all. Otherwise the log is first
-        reduced to one row per player and day, so that no player can overload a task of the join.
+        A small sample is broadcast and the log's rows are not shuffled at all. Otherwise they are first
+        reduced to a sum and a count per player and day, so that no player can overload a task of the join.
         """
-        values = [as_measure(log, measure) for measure in measures_of(log)]
-        sums = [value.alias(f"sum_{index}") for index, value in enumerate(values)]
-        counts = [f"double(sum_{index} IS NOT NULL) AS count_{index}" for index in range(len(values))]
-        rows = log.select(USER, as_date(log, DAY).alias(DAY), *sums).selectExpr("*", *counts)
+        values = {f"value_{index}": as_measure(log, measure) for index, measure in enumerate(measures_of(log))}
+        rows = log.select(USER, as_date(log, DAY), *values.values()).toDF(USER, DAY, *values)
         if self._broadcast:
             joined = rows.join(F.broadcast(self._anchors), USER)
         else:
-            daily = rows.groupBy(USER, DAY).agg(*[F.sum(name).alias(name) for name in measures_of(rows)])
-            joined = daily.join(self._anchors, USER)
-        numbered = joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY))
-        return numbered.where(f"{_DAY_NUMBER} IS NOT NULL")
+            sums = [F.sum(name).alias(name) for name in values]
+            counts = [F.count(name).alias(f"{name}_count") for name in values]
+            joined = rows.groupBy(USER, DAY).agg(*sums, *counts).join(self._anchors, USER)
+        return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY))

@@ -1,15 +1,14 @@
 """Nearest neighbours in Euclidean distance, exact or approximate.
 
-The space is cut into cells around k-means centres. Each player first searches the cells nearest to
-them, which gives a radius that their true neighbours lie within. The exact search then visits every
-other cell that reaches into that radius; the approximate search stops after the first visit.
+Each player first searches the cells of feature space nearest to them, which gives a radius that
+their true neighbours lie within. The exact search then visits every other cell that reaches into
+that radius; the approximate search stops after the first visit.
 
 A task compares one bounded tile of players with one bounded tile of a cell by a matrix product and
 emits only each player's best few. Pairs never become rows.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,57 +16,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.columns import USER, VECTOR
-from attrition.functions.draws import DEFAULT_SEED, random_bits, random_index
-from attrition.operators.vectors import from_matrix, sum_over_batches, to_matrix
+from attrition.functions.draws import DEFAULT_SEED, random_index
+from attrition.operators.cells import ROUNDING_SLACK, Cells
+from attrition.operators.records import splittable_join
+from attrition.operators.vectors import to_matrix
 from attrition.runtime import materialize
 
 NEIGHBOUR, DISTANCE, RANK = "neighbour_id", "distance", "rank"
 
 TILE_ROWS = 16_384
-MAX_CELLS = 32_768
 
-_CENTRE_PASSES = 3
-_DISTANCES_AT_ONCE = 1_000_000
-_ROUNDING_SLACK = 1e-9
+# Comparing this many points directly is quicker than finding cells for them.
+_FEW_POINTS = 8_192
+_QUERIES_AT_ONCE = 128
 
 
 def nearest_neighbours(
     points: DataFrame,
     k: int = 5,
     *,
-    probes: int | None = None,
+    tolerance: float = 0.0,
     seed: int = DEFAULT_SEED,
     cell_rows: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Rank the `k` nearest other players of everyone in a frame of `user_id` and `vector`.
 
-    Equal distances go to the smaller id. The result is exact unless `probes` limits the search to
-    that many cells per player; players who find fewer than `k` others there are still searched exactly.
+    Equal distances go to the smaller id. The result is exact unless `tolerance` lets the mean
+    distance exceed the exact one by that share. Either way everyone gets `k` neighbours, or all others.
     """
     copy = F.row_number().over(Window.partitionBy(VECTOR).orderBy(USER))
     sites = materialize(points.select(USER, VECTOR, copy.alias("copy")).where(F.col("copy") <= k + 1))
     size, most_copies = sites.agg(F.count("*"), F.max("copy")).first()
-    cell_count = min(math.ceil(size / (cell_rows or _cell_rows(size, probes))), MAX_CELLS)
+    cell_count = math.ceil(size / (cell_rows or _cell_rows(size, tolerance)))
 
-    if cell_count <= (probes or 1) and size <= tile_rows:
+    if cell_count <= 1 and size <= tile_rows:
         found = _search_small(sites, size, k)
     else:
-        found = _search_cells(sites, _cell_centres(sites, cell_count, seed), k, probes, tile_rows)
+        found = _search_cells(Cells(sites, cell_count, seed), k, tolerance, tile_rows)
     ranked = _keep_nearest(found, k)
     return ranked.unionByName(_surplus_copies(points, sites, k)) if size and most_copies > k else ranked
 
 
-def _cell_rows(size: int, probes: int | None) -> int:
+def _cell_rows(size: int, tolerance: float) -> int:
     """Small cells make probing cheap. Large cells make fewer copies of a player who must visit them all."""
-    return max(512, math.isqrt(size)) if probes else max(4096, 32 * math.isqrt(size))
+    return max(512, math.isqrt(size)) if tolerance and size > _FEW_POINTS else max(_FEW_POINTS, 32 * math.isqrt(size))
 
 
 def _surplus_copies(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     """Only the first `k` + 1 players with equal features are searched; the others' neighbours are the first `k`."""
     crowds = sites.groupBy(VECTOR).agg(F.sort_array(F.collect_list(USER)).alias("firsts")).where(f"size(firsts) > {k}")
     return (
-        points.join(crowds, VECTOR)
+        splittable_join(points, crowds, [VECTOR])
         .where(f"{USER} > get(firsts, {k})")
         .selectExpr(USER, f"posexplode(slice(firsts, 1, {k})) AS (position, {NEIGHBOUR})")
         .selectExpr(USER, f"position + 1 AS {RANK}", NEIGHBOUR, f"0D AS {DISTANCE}")
@@ -88,85 +88,19 @@ def _search_small(sites: DataFrame, size: int, k: int) -> DataFrame:
     return _compare_tiles(queries, candidates, ["tile"], k)
 
 
-def _search_cells(sites: DataFrame, centres: np.ndarray, k: int, probes: int | None, tile_rows: int) -> DataFrame:
-    shared_centres = sites.sparkSession.sparkContext.broadcast(centres)
-    routed_schema = sites.select(USER, VECTOR, F.lit(None).cast("array<int>").alias("cells")).schema
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, squared in _distances_to_centres(batches, shared_centres.value):
-            nearest = np.argsort(squared, axis=1, kind="stable")[:, : probes or 1]
-            yield batch.append_column("cells", from_matrix(nearest.astype(np.int32)))
-
-    def reroute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, squared in _distances_to_centres(batches, shared_centres.value):
-            cells = _cells_in_reach(squared, shared_centres.value, to_matrix(batch["cells"]), batch["radius"].to_numpy())
-            yield batch.select([USER, VECTOR]).append_column("cells", cells)
-
-    routed = materialize(sites.select(USER, VECTOR).mapInArrow(route, routed_schema))
+def _search_cells(cells: Cells, k: int, tolerance: float, tile_rows: int) -> DataFrame:
+    routed = materialize(cells.nearest(cells.enough_to_visit(k, tolerance) if tolerance else 1))
     residents = routed.select(USER, VECTOR, F.col("cells")[0].alias("cell"))
     nearby = materialize(_keep_nearest(_visit(routed, residents, k, tile_rows), k))
 
     radii = nearby.where(F.col(RANK) == k).select(USER, F.col(DISTANCE).alias("radius"))
-    unsettled = routed.join(radii, USER, "left").where(F.col("radius").isNull() | F.lit(probes is None))
-    rerouted = materialize(unsettled.fillna(math.inf, "radius").mapInArrow(reroute, routed_schema))
+    unsettled = routed.join(radii, USER, "left")
+    if tolerance:
+        unsettled = unsettled.where("radius IS NULL")
+    rerouted = materialize(cells.within_reach(unsettled.fillna(math.inf, "radius")))
     return nearby.drop(RANK).unionByName(_visit(rerouted, residents, k, tile_rows))
 
 
-def _cell_centres(sites: DataFrame, count: int, seed: int) -> np.ndarray:
-    """A few k-means passes from players picked by hash, so that the cells don't depend on the layout."""
-    vectors = sites.select(VECTOR)
-    centres = to_matrix(sites.orderBy(random_bits(seed, "centre", USER)).limit(count).select(VECTOR).toArrow()[VECTOR])
-    for _ in range(_CENTRE_PASSES):
-        centres = _moved_centres(vectors, centres)
-    return np.unique(centres, axis=0)
-
-
-def _moved_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    shape = (len(centres), centres.shape[1] + 1)
-
-    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros(shape)
-        for part, squared in _distances_to_centres([batch], centres):
-            np.add.at(sums, squared.argmin(axis=1), np.column_stack([np.ones(len(part)), to_matrix(part[VECTOR])]))
-        return sums
-
-    sums = sum_over_batches(vectors, cell_sums, shape)
-    sums = sums[sums[:, 0] > 0]
-    # Single precision drops the last bits, which depend on the order of summation.
-    return (sums[:, 1:] / sums[:, :1]).astype(np.float32).astype(float)
-
-
-def _distances_to_centres(batches, centres: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of the batches with their squared distances to all centres, in bounded memory."""
-    step = max(1, _DISTANCES_AT_ONCE // len(centres))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            part = batch.slice(start, step)
-            yield part, _squared_distances(to_matrix(part[VECTOR]), centres)
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    origin = right.mean(axis=0)
-    left, right = left - origin, right - origin
-    return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0.0)
-
-
-def _cells_in_reach(squared: np.ndarray, centres: np.ndarray, visited: np.ndarray, radius: np.ndarray) -> pa.ListArray:
-    """The unvisited cells that may hold a point within each player's radius.
-
-    A cell lies beyond the plane halfway between its centre and the player's own. The player is
-    (d(other)^2 - d(own)^2) / (2 * d(own, other)) away from that plane.
-    """
-    players, own = np.arange(len(squared)), visited[:, 0]
-    excess = squared - squared[players, own][:, None]
-    slack = _ROUNDING_SLACK * squared.max(axis=1, keepdims=True)
-    gaps = np.sqrt(_squared_distances(centres[own], centres) + slack + np.finfo(float).tiny)
-    in_reach = excess <= 2 * gaps * radius[:, None] + slack
-    in_reach[players[:, None], visited] = False
-    offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), in_reach.nonzero()[1].astype(np.int32))
-
-
 def _visit(visitors: DataFrame, residents: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Compare players with the residents of their `cells`. Crowded cells are cut into tiles on both sides."""
     visits = visitors.select(USER, VECTOR, F.explode("cells").alias("cell"))
@@ -174,7 +108,7 @@ def _visit(visitors: DataFrame, residents: DataFrame, k: int, tile_rows: int) ->
     def tile_counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_tiles"))
 
-    # One row per cell, and there are at most MAX_CELLS.
+    # One row per cell, and the number of cells is bounded.
     tiling = F.broadcast(tile_counts(visits, "visitor").join(tile_counts(residents, "resident"), "cell"))
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
@@ -209,22 +143,30 @@ def _compare_tiles(queries: DataFrame, candidates: DataFrame, key: list[str], k:
 def _nearest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """Row numbers and distances of each query's nearest candidates, the earlier candidate on a tie.
 
-    The matrix product only makes a shortlist, since it rounds; those distances are then taken directly.
+    |c|^2 / 2 - q.c orders the candidates as their distance does, and is one matrix product. Since it
+    rounds, it only makes a shortlist, whose distances are then taken directly.
     """
-    count = min(count, len(candidates))
     origin = candidates.mean(axis=0)
-    centred = candidates - origin
-    half_norms = (centred**2).sum(axis=1) / 2
-    step = max(1, _DISTANCES_AT_ONCE // len(candidates))
-    parts = []
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step] - origin
-        scores = half_norms - block @ centred.T
-        slack = _ROUNDING_SLACK * (half_norms.max() + (block**2).sum(axis=1))
-        limit = np.partition(scores, count - 1, axis=1)[:, count - 1] + slack
-        query, candidate = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(candidates))
-        distance = np.linalg.norm(queries[start + query] - candidates[candidate], axis=1)
+    half_norms = ((candidates - origin) ** 2).sum(axis=1) / 2
+    factors = np.vstack([(origin - candidates).T, half_norms])
+    buffer, parts = np.empty((_QUERIES_AT_ONCE, len(candidates))), []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        block = queries[start : start + _QUERIES_AT_ONCE]
+        scores = np.matmul(np.column_stack([block - origin, np.ones(len(block))]), factors, out=buffer[: len(block)])
+        slack = ROUNDING_SLACK * (half_norms.max() + ((block - origin) ** 2).sum(axis=1))
+        shortlist = np.flatnonzero(scores <= (_reached_by(scores, count) + slack)[:, None])
+        query, candidate = np.divmod(shortlist, len(candidates))
+        chunks = np.array_split(np.arange(len(shortlist)), 1 + len(shortlist) // TILE_ROWS)
+        distance = np.concatenate([np.linalg.norm(block[query[at]] - candidates[candidate[at]], axis=1) for at in chunks])
         order = np.lexsort((candidate, distance, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
         parts.append((start + query[best], candidate[best], distance[best]))
     return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a low score that at least `count` of its scores reach: cheaper to find than the exact one."""
+    groups = min(scores.shape[1], 64 * count)
+    whole_groups = scores[:, : scores.shape[1] // groups * groups]
+    minima = whole_groups.reshape(len(scores), -1, groups).min(axis=1)
+    return np.sort(minima, axis=1)[:, min(count, groups) - 1]

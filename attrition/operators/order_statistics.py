@@ -16,16 +16,16 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.functions.sql_text import number
+from attrition.functions.sql_text import number, number_array
 from attrition.runtime import small_frame
 
 FAN_OUT = 65_536
 
-# Eight buckets per power of two, in the order of the values: fewer than 35,000 for all doubles.
-_BUCKET = "if(value = 0, 0D, signum(value) * (rint(8 * log2(abs(value))) + 10000))"
+# Buckets about 9% wide, numbered in the order of the values: fewer than 40,000 for all doubles.
+_BUCKET = "if(value = 0, 0, int(signum(value) * least(12 * ln(abs(value)) + 10000, 19999D)))"
 
 RankChooser = Callable[[int, int, int], Iterable[int]]
 
@@ -61,15 +61,15 @@ class Distribution:
 
 class _Search(NamedTuple):
     series: int
-    bucket: float
+    bucket: int
     run: Run
     ranks: list[int]
 
 
 def long_form(frame: DataFrame, columns: Sequence[str], event: str = "0") -> DataFrame:
     """Numeric columns as series numbered in the order given. `event` is SQL for a row's 0 or 1."""
-    values = f"CAST(array({', '.join(map(number, columns))}) AS array<double>)"
-    return frame.selectExpr(f"posexplode({values}) AS (series, value)", "1L AS rows", f"bigint({event}) AS events")
+    cells = frame.selectExpr(f"posexplode({number_array(columns)}) AS (series, value)", f"bigint({event}) AS events")
+    return cells.selectExpr("series", f"{number('value')} AS value", "1L AS rows", "events")
 
 
 def quantile_position(share: float | Fraction, count: int) -> Fraction:
@@ -121,11 +121,11 @@ def order_statistics(
         searches = _narrow(values, unfinished, fan_out)
 
 
-def _run_aggregates():
+def _run_aggregates() -> Iterable[Column]:
     return map(F.expr, ["min(value) AS low", "max(value) AS high", "sum(rows) AS rows", "sum(events) AS events"])
 
 
-def _histograms(values: DataFrame) -> dict[int, tuple[int, dict[float, Run]]]:
+def _histograms(values: DataFrame) -> dict[int, tuple[int, dict[int, Run]]]:
     """Per series, its number of nulls and the run of each non-empty bucket."""
     counted = values.groupBy("series", "bucket").agg(*_run_aggregates()).toArrow().sort_by("bucket")
     nulls, rows_seen, events_seen, buckets = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(dict)
@@ -147,7 +147,7 @@ def _narrow(values: DataFrame, searches: list[_Search], fan_out: int) -> list[_S
             (index, series, bucket, run.low, run.high, run.rows <= fan_out, [rank - run.rows_before for rank in ranks])
             for index, (series, bucket, run, ranks) in enumerate(searches)
         ],
-        "search INT, series INT, bucket DOUBLE, start DOUBLE, stop DOUBLE, few BOOLEAN, offsets ARRAY<BIGINT>",
+        "search INT, series INT, bucket INT, start DOUBLE, stop DOUBLE, few BOOLEAN, offsets ARRAY<BIGINT>",
     )
     earlier = Window.partitionBy("search").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     parts = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from attrition.columns import LABEL, USER, VECTOR
 from attrition.functions.draws import DEFAULT_SEED, random_index, uniform
 from attrition.operators.neighbours import NEIGHBOUR, RANK, nearest_neighbours
+from attrition.operators.records import splittable_join
 from attrition.operators.running_totals import with_position
 from attrition.operators.splits import class_sizes
 from attrition.runtime import small_frame, together
@@ -25,13 +26,14 @@ _SYNTHETIC_SCHEMA = f"""
 class Oversampling:
     """Grow the minority to `ratio` times the majority; a ratio of 0 turns oversampling off.
 
-    `probes` switches to approximate neighbours, for minorities of many millions.
+    Exact neighbours take up to quadratic time. For a minority of millions, set a `tolerance` such as
+    0.05: neighbours may then be that much further away on average.
     """
 
     ratio: float = 0.3
     neighbours: int = 5
     seed: int = DEFAULT_SEED
-    probes: int | None = None
+    tolerance: float = 0.0
 
     def shortfall(self, sizes: dict[int, int]) -> int:
         """The number of rows to add. A minority of one has nobody to interpolate with."""
@@ -63,7 +65,7 @@ def synthetic_rows(
     minority = rows.where(F.col(LABEL) == label).select(USER, VECTOR)
     numbered, neighbours = together(
         lambda: with_position(minority.select(USER), "position", [USER]),
-        lambda: nearest_neighbours(minority, settings.neighbours, probes=settings.probes, seed=settings.seed),
+        lambda: nearest_neighbours(minority, settings.neighbours, tolerance=settings.tolerance, seed=settings.seed),
     )
     choices = min(settings.neighbours, sizes[label] - 1)
     draws = spark.range(shortfall, numPartitions=math.ceil(shortfall / _DRAWS_PER_TASK)).select(
@@ -72,20 +74,15 @@ def synthetic_rows(
         (random_index(choices, settings.seed, "neighbour", "id") + 1).cast("int").alias(RANK),
         uniform(settings.seed, "weight", "id").alias("weight"),
     )
-    # One player can be the neighbour of very many. That join comes last, where Spark is free to split it.
-    return (
-        draws.join(numbered, "position")
-        .join(neighbours, [USER, RANK])
-        .join(minority.toDF(USER, "start"), USER)
-        .join(minority.toDF(NEIGHBOUR, "stop"), NEIGHBOUR)
-        .selectExpr(
-            "synthetic_id",
-            f"{label} AS {LABEL}",
-            f"string({USER}) AS base_id",
-            f"string({NEIGHBOUR}) AS {NEIGHBOUR}",
-            "weight",
-            f"zip_with(start, stop, (a, b) -> a + weight * (b - a)) AS {VECTOR}",
-        )
+    pairs = draws.join(numbered, "position").join(neighbours, [USER, RANK]).join(minority.toDF(USER, "start"), USER)
+    # Among many players with equal features, the same few are everyone's neighbours.
+    return splittable_join(pairs, minority.toDF(NEIGHBOUR, "stop"), [NEIGHBOUR]).selectExpr(
+        "synthetic_id",
+        f"{label} AS {LABEL}",
+        f"string({USER}) AS base_id",
+        f"string({NEIGHBOUR}) AS {NEIGHBOUR}",
+        "weight",
+        f"zip_with(start, stop, (a, b) -> a + weight * (b - a)) AS {VECTOR}",
     )
 
 

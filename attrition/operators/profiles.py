@@ -9,7 +9,7 @@ from attrition.columns import USER
 from attrition.functions.dates import age_in_years, days_between
 from attrition.functions.parsing import parse_compact_date
 from attrition.operators.cohort import GAME_PROJECT, restrict_to_players
-from attrition.operators.records import latest_records
+from attrition.operators.records import latest_records, splittable_join
 
 
 def latest_personal_records(personal_data: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def build_profiles(
 
 
 def _with_newest_details(players: DataFrame, personal_data: DataFrame) -> DataFrame:
-    """A left join, written as its two halves: Spark splits a hot key on the right of an inner join only."""
-    known = players.join(latest_personal_records(personal_data), USER)
+    """A left join, written as its two halves: Spark cannot split a hot key on an outer join's optional side."""
+    known = splittable_join(latest_personal_records(personal_data), players, [USER])
     unknown = players.join(personal_data.select(USER).distinct(), USER, "left_anti")
     return known.unionByName(unknown, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Choosing among the rows of one key, and stacking tables."""
+"""Joining on a key that may be hot, choosing among the rows of a key, and stacking tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def splittable_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which Spark can spread a hot key of `facts` over many tasks. Null keys match.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    nothing later relies on the join's partitioning. A side that was just grouped or joined on the same
+    key rules that out. Null-safe keys are partitioned differently, which gives the join shuffles of its own.
+    """
+    aliases = {name: f"_lookup_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
 
@@ -23,11 +35,8 @@ def latest_records(frame: DataFrame, key: Sequence[str], saved_at: str) -> DataF
     single task, where a ranking window would put them.
     """
     stamp = F.col(saved_at)
-    newest = frame.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(
-        F.when(F.bool_and(stamp.isNotNull()), F.max(stamp)).alias("_newest")
-    )
-    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
-    return frame.join(newest, [*same_key, stamp.eqNullSafe(F.col("_newest"))], "left_semi")
+    newest = frame.groupBy(*key).agg(F.when(F.bool_and(stamp.isNotNull()), F.max(stamp)).alias(saved_at))
+    return splittable_join(frame, newest, [*key, saved_at], "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from attrition.columns import DAY, USER
 from attrition.functions.numeric import total
 from attrition.functions.sql_text import literal
+from attrition.operators.records import splittable_join
 
 BILLING_PROJECTS = (10, 20, 30)
 
@@ -114,13 +115,12 @@ def daily_abuser_sessions(events: DataFrame) -> DataFrame:
         F.col("event_ts").cast("date").alias(DAY), USER, "match_id"
     )
     spoiled_matches = (
-        seats.join(abusers, USER, "left_semi")
+        splittable_join(seats, abusers, [USER], "left_semi")
         .groupBy("match_id")
         .agg(F.min(USER).alias("first_abuser"), F.max(USER).alias("last_abuser"))
     )
     return (
-        seats.distinct()
-        .join(spoiled_matches, "match_id")
+        splittable_join(seats.distinct(), spoiled_matches, ["match_id"])
         .where((F.col("first_abuser") != F.col(USER)) | (F.col("last_abuser") != F.col(USER)))
         .groupBy(DAY, USER)
         .agg(F.count("*").alias("sess_with_abusers_amt"))

@@ -26,6 +26,11 @@ def woe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evidence(spark, data_dir).categorical_bins()
 
 
+def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bins of all features in one table: the scorecard behind the information values and the encoding."""
+    return _evidence(spark, data_dir).all_bins()
+
+
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's information value, and whether it is useful without being suspiciously strong."""
     return select_by_information_value(information_values(_evidence(spark, data_dir).all_bins()))

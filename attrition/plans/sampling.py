@@ -13,8 +13,6 @@ from attrition.plans.common import pack_means, training_features
 from attrition.runtime import materialize
 from attrition.sources.tables import read_table
 
-PROBED_CELLS = 8
-
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled players split 70 to 30 at random, with exact class shares."""
@@ -44,9 +42,9 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near minority neighbours of every minority player, searched only in the cells around them."""
+    """Five near minority neighbours of every minority player, on average at most 5% further than the nearest."""
     rows, _ = _scaled_rows(spark, data_dir)
-    return nearest_neighbours(minority_rows(rows), probes=PROBED_CELLS)
+    return nearest_neighbours(minority_rows(rows), tolerance=0.05)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

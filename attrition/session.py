@@ -11,16 +11,16 @@ _EVERYWHERE = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column costs seconds on tables with a hundred features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM interprets longer methods, which code generated for wide rows would otherwise have.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # A small young generation and small pages keep one JVM reusing memory that it has already touched.
-# Code generated for wide rows exceeds the method size that the JVM compiles by default.
 _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m"
-    " -XX:ReservedCodeCacheSize=512m -XX:-DontCompileHugeMethods",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from attrition.columns import ANCHOR, DAY, USER
 from attrition.functions.parsing import DECIMAL_PATTERN, is_missing, parse_as
 from attrition.functions.sql_text import quote
-from attrition.sources.filesystem import exists, require_path
+from attrition.sources.filesystem import check_replaceable, exists, require_path
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is the NUL character, which would then get lost from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -50,6 +52,7 @@ class ColumnProfile(NamedTuple):
 def write_delimited(frame: DataFrame, path: str, *, compression: str = "gzip", separator: str = ";") -> None:
     """Write a frame with nulls as `\\N`, replacing an earlier output with a warning."""
     if exists(frame.sparkSession, path):
+        check_replaceable(frame.sparkSession, path)
         logger.warning("%s already exists and will be overwritten", path)
     options = _DIALECT | _MICROSECONDS | {"sep": separator, "compression": compression}
     frame.write.mode("overwrite").options(**options).csv(path)

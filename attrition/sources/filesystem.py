@@ -23,6 +23,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def check_replaceable(spark: SparkSession, path: str, own_names: tuple[str, ...] = ("part-",)) -> None:
+    """Refuse to write over anything but an earlier output, so that a mistyped path destroys nothing."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own_names)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced; it holds {foreign[0]}")
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that something is complete."""
     system, location = _resolve(spark, path)

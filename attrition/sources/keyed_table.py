@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.operators.records import first_per_key, latest_records
+from attrition.operators.records import first_per_key, latest_records, splittable_join
 from attrition.runtime import small_frame
 from attrition.sources.filesystem import list_names, write_marker
 from attrition.sources.tables import conform
@@ -70,7 +70,7 @@ class KeyedTable:
         if not folders:
             return small_frame(self.spark, [], schema)
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored if keys is None else stored.join(keys, list(self.key), "left_semi")
+        return stored if keys is None else splittable_join(stored, keys, self.key, "left_semi")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         if self.unique:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from attrition.runtime import small_frame
-from attrition.sources.filesystem import exists
+from attrition.sources.filesystem import check_replaceable, exists
 from attrition.sources.tables import conform
 
 
@@ -35,6 +35,7 @@ class StagingTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if absent. Safe to repeat."""
+        check_replaceable(self.spark, self.path)
         self._write(rows, "overwrite")
 
     def truncate(self) -> None:

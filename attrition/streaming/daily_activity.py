@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.columns import DAY, USER
+from attrition.operators.records import splittable_join
 from attrition.operators.rollups import ALL_ACTIVITY, Rollup, event_facts, measure_columns
 from attrition.runtime import small_frame, together
 from attrition.sources.keyed_table import KeyedTable
@@ -37,7 +38,7 @@ class DailyActivityTable:
         )
         if days:
             on_those_days = self._ledger.read().where(F.col(DAY).isin(days))
-            touched = on_those_days.join(facts.select(DAY, USER).distinct(), [DAY, USER], "left_semi")
+            touched = splittable_join(on_those_days, facts.select(DAY, USER).distinct(), [DAY, USER], "left_semi")
             self._days.upsert(self._roll_up(touched))
 
     def read(self) -> DataFrame:
