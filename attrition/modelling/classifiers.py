@@ -59,7 +59,11 @@ class RandomForest:
 
     def estimator(self, rows: int) -> RandomForestClassifier:
         return RandomForestClassifier(
-            numTrees=self.n_estimators, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", seed=self.seed
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=self.seed,
         )
 
 

@@ -111,8 +111,10 @@ def daily_abuser_sessions(events: DataFrame) -> DataFrame:
     """
     reports = events.where((F.col("event_type") == "report") & (F.col(USER) != F.col("target_user_id")))
     abusers = reports.select(F.col("target_user_id").alias(USER)).distinct()
-    seats = events.where(f"event_type = 'match' AND {USER} IS NOT NULL AND match_id IS NOT NULL").select(
-        F.col("event_ts").cast("date").alias(DAY), USER, "match_id"
+    seats = (
+        events.where(f"event_type = 'match' AND {USER} IS NOT NULL AND match_id IS NOT NULL")
+        .select(F.col("event_ts").cast("date").alias(DAY), USER, "match_id")
+        .distinct()
     )
     spoiled_matches = (
         splittable_join(seats, abusers, [USER], "left_semi")
@@ -120,7 +122,7 @@ def daily_abuser_sessions(events: DataFrame) -> DataFrame:
         .agg(F.min(USER).alias("first_abuser"), F.max(USER).alias("last_abuser"))
     )
     return (
-        splittable_join(seats.distinct(), spoiled_matches, ["match_id"])
+        splittable_join(seats, spoiled_matches, ["match_id"])
         .where((F.col("first_abuser") != F.col(USER)) | (F.col("last_abuser") != F.col(USER)))
         .groupBy(DAY, USER)
         .agg(F.count("*").alias("sess_with_abusers_amt"))

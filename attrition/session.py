@@ -16,11 +16,14 @@ _EVERYWHERE = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# A small young generation and small pages keep one JVM reusing memory that it has already touched.
+# A small young generation and small buffers keep one JVM reusing memory that it has already touched.
 _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
+    "spark.broadcast.blockSize": "256k",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms2g -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g"
+    ),
 }
 
 

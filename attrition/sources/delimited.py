@@ -38,7 +38,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_MICROSECONDS = {
+_WRITING = {
+    "zlib.compress.level": "BEST_SPEED",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
@@ -54,7 +55,7 @@ def write_delimited(frame: DataFrame, path: str, *, compression: str = "gzip", s
     if exists(frame.sparkSession, path):
         check_replaceable(frame.sparkSession, path)
         logger.warning("%s already exists and will be overwritten", path)
-    options = _DIALECT | _MICROSECONDS | {"sep": separator, "compression": compression}
+    options = _DIALECT | _WRITING | {"sep": separator, "compression": compression}
     frame.write.mode("overwrite").options(**options).csv(path)
 
 

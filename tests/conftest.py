@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import SparkSession
 
 from attrition.runtime import materialize, small_frame
 from attrition.session import local_session
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = local_session(settings=settings)
+    session = SparkSession.getActiveSession() or local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
