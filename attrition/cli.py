@@ -35,7 +35,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         cohort=CohortRules(churn_window, *args.levels),
         data_window=Period(*args.data_window) if args.data_window else latest.data_window,
     )
-    job = StagedLoad(Warehouse.from_folder(spark, args.warehouse), args.output, settings, export=args.export)
+    read_warehouse = Warehouse.from_catalog if args.catalog else Warehouse.from_folder
+    job = StagedLoad(read_warehouse(spark, args.warehouse), args.output, settings, export=args.export)
     job.run(args.start_with)
     job.report().orderBy("step").show()
 
@@ -43,7 +44,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the train and test datasets from folders of delimited sources."""
     ranges = regular_ranges(args.days, args.ranges, less=args.less, more=args.more)
-    extract(spark, args.sources, args.output, ranges, strict=args.strict)
+    extract(spark, args.sources, args.output, ranges, strict=args.strict, multiline=args.multiline)
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +89,7 @@ def parser() -> argparse.ArgumentParser:
         return options
 
     options = command(load, "warehouse", "output")
+    options.add_argument("--catalog", action="store_true", help="the warehouse is a catalog database, not a folder")
     options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the warehouse's date")
     options.add_argument("--churn-window", **window, help="default: the 30 days that ended 30 days before --as-of")
     options.add_argument("--data-window", **window, help="default: the year that ended 30 days before --as-of")
@@ -101,6 +103,7 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--less", **switch, help="add the means of the days after the anchor")
     options.add_argument("--more", **switch, help="add the means of the days before all ranges")
     options.add_argument("--strict", action="store_true", help="fail on a missing or malformed date")
+    options.add_argument("--multiline", **switch, help="allow line breaks in fields; plain files then can't be split")
 
     command(clean, "dataset", "output").add_argument("--round-missing-age", **switch)
     _add_training_options(command(train, "dataset", "model"), search=False)

@@ -1,9 +1,10 @@
 """Column names that carry a meaning throughout the library."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType
 
 USER = "user_id"
 LABEL = "is_churned"
@@ -25,9 +26,22 @@ def family(column: str) -> str:
     return _RANGE_SUFFIX.sub("", column.lower())
 
 
+def numeric_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType | BooleanType)]
+
+
 def feature_columns(frame: DataFrame) -> list[str]:
-    """Every column but the player id and the label."""
-    return [name for name in frame.columns if name not in (USER, LABEL)]
+    """Every column but the player id, the label and the line number."""
+    return [name for name in frame.columns if name not in (USER, LABEL, LINE)]
+
+
+def model_features(frame: DataFrame, chosen: Sequence[str] | None = None) -> list[str]:
+    """The chosen features, or else all numeric ones. Text that no rule has encoded is of no use to a model."""
+    if chosen is not None:
+        require_columns(frame, chosen, "the model's features")
+        return list(chosen)
+    features = set(feature_columns(frame))
+    return [name for name in numeric_columns(frame) if name in features]
 
 
 def drop_ranges(frame: DataFrame, ranges: Collection[str] = LEAKING_RANGES) -> DataFrame:

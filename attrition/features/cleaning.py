@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.columns import family, feature_columns, require_columns
+from attrition.columns import family, feature_columns, numeric_columns, require_columns
 from attrition.features.rules import (
     AgeByQuantile,
     AgeByRange,
@@ -18,7 +18,7 @@ from attrition.features.rules import (
 )
 from attrition.features.stage import FittedStage, rewrite_columns
 from attrition.functions.sql_text import literal, number, quote
-from attrition.operators.statistics import numeric_columns, summarise
+from attrition.operators.statistics import summarise
 from attrition.runtime import small_frame
 
 # The game's audience types; any other player is of type Other.
@@ -63,7 +63,8 @@ class Cleaner(Estimator):
     """Learns how to clean every column but the player id and the label.
 
     A column's rule is looked up by its name and then by its family: first in `exclude`, which leaves
-    it untouched, then in `rules`, then in `built_in`. Other numeric columns get `default_rule`.
+    it untouched, then in `rules`, then in `built_in`. Other numeric columns get `default_rule`;
+    other text stays as it is.
     Remaining nulls of numeric features, excluded ones too, become `fill_value` unless that is `None`.
     A positive `rank_error` learns quantiles approximately, in one pass.
     """

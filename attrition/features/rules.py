@@ -247,7 +247,8 @@ class BinaryCategory(Rule):
 
     def expression(self, x: str, learned: Learned) -> str:
         otherwise = literal({self.one: 1.0, self.zero: 0.0}.get(learned.fill_value))
-        return f"CASE string({x}) WHEN {literal(self.one)} THEN 1D WHEN {literal(self.zero)} THEN 0D ELSE {otherwise} END"
+        cases = f"WHEN {literal(self.one)} THEN 1D WHEN {literal(self.zero)} THEN 0D"
+        return f"CASE string({x}) {cases} ELSE {otherwise} END"
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.columns import VECTOR, feature_columns, require_columns
+from attrition.columns import VECTOR, model_features, require_columns
 from attrition.features.stage import FittedStage, rewrite_columns
 from attrition.functions.sql_text import literal, quote
 from attrition.operators.order_statistics import long_form
@@ -53,8 +53,7 @@ class MinMaxScaler(Estimator):
         self.allow_nulls = allow_nulls
 
     def _fit(self, dataset: DataFrame) -> ScalingModel:
-        features = feature_columns(dataset) if self.features is None else self.features
-        require_columns(dataset, features, "scaling")
+        features = model_features(dataset, self.features)
         extremes = long_form(dataset, features).groupBy("series").agg(
             F.min("value"), F.max("value"), F.bool_or(F.col("value").isNull())
         )

@@ -38,3 +38,8 @@ def number_array(names: Iterable[str]) -> str:
 def literal_array(values: Iterable[str | float | None]) -> str:
     """Constants packed into one array."""
     return f"array({', '.join(map(literal, values))})"
+
+
+def dot_product(left: str, right: str) -> str:
+    """The sum of the products of two equally long arrays' elements."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
@@ -16,8 +17,10 @@ from attrition.functions.dates import Period
 from attrition.operators import rollups
 from attrition.operators.audit import audit_table, audit_tables
 from attrition.operators.cohort import SILENT_DAYS, CohortRules, build_sample, restrict_to_players
+from attrition.operators.dataset import build_dataset
 from attrition.operators.profiles import build_profiles
 from attrition.operators.records import stack_named
+from attrition.runtime import materialize, together
 from attrition.sources.delimited import read_export, write_delimited
 from attrition.sources.filesystem import exists, write_marker
 from attrition.sources.staging import StagingTable
@@ -86,6 +89,19 @@ def source_rows(
         daily = rollups.daily_abuser_sessions(warehouse.game_events)
     else:
         daily = rollups.daily_activity(warehouse.game_events, _EVENT_ROLLUPS[name])
+    return _in_scope(daily, sample, settings)
+
+
+def warehouse_dataset(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """The wide dataset that the nine tables would give, without storing them. Five of them share one scan."""
+    sample = materialize(sample_rows(warehouse, settings))
+    separate = [name for name in TABLES[1:] if name not in _EVENT_ROLLUPS]
+    sources = {name: source_rows(name, warehouse, sample, settings) for name in separate}
+    activity = rollups.daily_activity(warehouse.game_events, *_EVENT_ROLLUPS.values())
+    return build_dataset(sample, sources | {"activity": _in_scope(activity, sample, settings)})
+
+
+def _in_scope(daily: DataFrame, sample: DataFrame, settings: LoadSettings) -> DataFrame:
     return restrict_to_players(daily.where(settings.data_window.contains(DAY)), sample)
 
 
@@ -156,13 +172,18 @@ class StagedLoad:
         return f"{self.table(name).path}/_LOADED"
 
     def _step(self, name: str) -> Row:
-        audit = self._retried(f"Loading {name}", lambda: audit_table(self.fill(name)).first())
-        logger.info("Loaded %s: %d rows of %d players", name, audit.row_count, audit.user_count)
+        rows = self._retried(f"Loading {name}", lambda: self.fill(name))
+        actions = [partial(self._retried, f"Auditing {name}", audit_table(rows).first)]
         if self.export:
-            self._retried(f"Exporting {name}", lambda: write_delimited(self.table(name).read(), self.export_path(name)))
+            actions.append(partial(self._retried, f"Exporting {name}", lambda: self._export(name)))
+        audit, *_ = together(*actions)
+        logger.info("Loaded %s: %d rows of %d players", name, audit.row_count, audit.user_count)
         write_marker(self._spark, self._marker(name))
         return audit
 
+    def _export(self, name: str) -> None:
+        write_delimited(self.table(name).read(), self.export_path(name))
+
     def _retried(self, what: str, action: Callable[[], Result]) -> Result:
         """Try again after any failure but a wrong query or a wrong path, which waiting cannot cure."""
         for attempt in range(1, self.attempts):

@@ -15,7 +15,7 @@ from attrition.modelling.model import ChurnModel
 from attrition.operators.oversampling import Oversampling, balance
 from attrition.operators.splits import class_sizes
 from attrition.operators.vectors import settle
-from attrition.runtime import materialize, together
+from attrition.runtime import together
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,8 @@ class TrainingSet:
         if size == 0:
             raise ValueError("There are no labelled players to train on")
         scaling = scaling if scale else ScalingModel.identity(scaling.features)
-        scaled = materialize(scaling.vectors(players, [USER, LABEL]))
-        return cls(scaling, settle(balance(scaled, oversampling, sizes), size), size)
+        balanced = balance(scaling.vectors(players, [USER, LABEL]), oversampling, sizes)
+        return cls(scaling, settle(balanced, size), size)
 
     @property
     def features(self) -> list[str]:

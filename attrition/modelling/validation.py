@@ -20,7 +20,7 @@ from attrition.operators.oversampling import SYNTHETIC, Oversampling
 from attrition.operators.records import stack_named
 from attrition.operators.splits import FOLD, stratified_folds, train_and_test
 from attrition.operators.vectors import unpack
-from attrition.runtime import concurrently, small_frame
+from attrition.runtime import concurrently, concurrently_by_key, small_frame
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,11 @@ class Holdout:
 def compare(candidates: Mapping[str, tuple[Holdout, Classifier]], name_column: str) -> DataFrame:
     """Fit the candidates side by side and report each one's feature count and hold-out metrics."""
 
-    def scores(candidate: tuple[Holdout, Classifier]) -> DataFrame:
-        holdout, classifier = candidate
+    def scores(name: str) -> DataFrame:
+        holdout, classifier = candidates[name]
         return holdout.predict(classifier).withColumn("feature_count", F.lit(len(holdout.training.features)))
 
-    scored = stack_named(dict(zip(candidates, concurrently(scores, candidates.values()))), name_column)
+    scored = stack_named(concurrently_by_key(scores, candidates), name_column)
     metrics = classification_metrics(scored, by=[name_column, "feature_count"])
     return metrics.selectExpr(*metrics.columns[:2], "tp + fp + fn + tn AS holdout_rows", *metrics.columns[2:])
 

@@ -83,7 +83,8 @@ class Cells:
             visit_order = _squared_distances(scouts, centres.value).argsort(axis=1).argsort(axis=1)
             best = np.full((len(budgets), len(scouts), k + 1), np.inf)
             for batch, squared in _in_slices(batches, centres.value):
-                distances, turn = _squared_distances(scouts, to_matrix(batch[VECTOR])), visit_order[:, squared.argmin(1)]
+                distances = _squared_distances(scouts, to_matrix(batch[VECTOR]))
+                turn = visit_order[:, squared.argmin(axis=1)]
                 for index, budget in enumerate(budgets):
                     seen = np.hstack([best[index], np.where(turn < budget, distances, np.inf)])
                     best[index] = np.partition(seen, k, axis=1)[:, : k + 1]

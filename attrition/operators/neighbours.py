@@ -8,6 +8,7 @@ A task compares one bounded tile of players with one bounded tile of a cell by a
 emits only each player's best few. Pairs never become rows.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -22,12 +23,15 @@ from attrition.operators.records import splittable_join
 from attrition.operators.vectors import to_matrix
 from attrition.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 NEIGHBOUR, DISTANCE, RANK = "neighbour_id", "distance", "rank"
 
 TILE_ROWS = 16_384
 
 # Comparing this many points directly is quicker than finding cells for them.
 _FEW_POINTS = 8_192
+_MANY_POINTS = 5_000_000
 _QUERIES_AT_ONCE = 128
 
 
@@ -48,6 +52,8 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy(VECTOR).orderBy(USER))
     sites = materialize(points.select(USER, VECTOR, copy.alias("copy")).where(F.col("copy") <= k + 1))
     size, most_copies = sites.agg(F.count("*"), F.max("copy")).first()
+    if size > _MANY_POINTS and not tolerance:
+        logger.warning("An exact search among %d players may take quadratic time; consider a tolerance", size)
     cell_count = math.ceil(size / (cell_rows or _cell_rows(size, tolerance)))
 
     if cell_count <= 1 and size <= tile_rows:
@@ -132,7 +138,8 @@ def _compare_tiles(queries: DataFrame, candidates: DataFrame, key: list[str], k:
         player, other, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(players) and len(others):
             player, other, distance = _nearest(to_matrix(players[VECTOR]), to_matrix(others[VECTOR]), k + 1)
-        return pa.table({USER: players[USER].take(player), NEIGHBOUR: others[NEIGHBOUR].take(other), DISTANCE: distance})
+        ids = {USER: players[USER].take(player), NEIGHBOUR: others[NEIGHBOUR].take(other)}
+        return pa.table(ids | {DISTANCE: distance})
 
     id_type = queries.schema[USER].dataType.simpleString()
     candidates = candidates.select(*key, USER, VECTOR).toDF(*key, NEIGHBOUR, VECTOR)
@@ -157,7 +164,8 @@ def _nearest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[n
         shortlist = np.flatnonzero(scores <= (_reached_by(scores, count) + slack)[:, None])
         query, candidate = np.divmod(shortlist, len(candidates))
         chunks = np.array_split(np.arange(len(shortlist)), 1 + len(shortlist) // TILE_ROWS)
-        distance = np.concatenate([np.linalg.norm(block[query[at]] - candidates[candidate[at]], axis=1) for at in chunks])
+        gaps = (block[query[chunk]] - candidates[candidate[chunk]] for chunk in chunks)
+        distance = np.concatenate([np.linalg.norm(gap, axis=1) for gap in gaps])
         order = np.lexsort((candidate, distance, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
         parts.append((start + query[best], candidate[best], distance[best]))

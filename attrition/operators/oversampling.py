@@ -13,7 +13,7 @@ from attrition.operators.neighbours import NEIGHBOUR, RANK, nearest_neighbours
 from attrition.operators.records import splittable_join
 from attrition.operators.running_totals import with_position
 from attrition.operators.splits import class_sizes
-from attrition.runtime import small_frame, together
+from attrition.runtime import materialize, small_frame, together
 
 SYNTHETIC = "synthetic"
 
@@ -62,7 +62,7 @@ def synthetic_rows(
     if shortfall == 0:
         return small_frame(spark, [], _SYNTHETIC_SCHEMA)
 
-    minority = rows.where(F.col(LABEL) == label).select(USER, VECTOR)
+    minority = materialize(rows.where(F.col(LABEL) == label).select(USER, VECTOR))
     numbered, neighbours = together(
         lambda: with_position(minority.select(USER), "position", [USER]),
         lambda: nearest_neighbours(minority, settings.neighbours, tolerance=settings.tolerance, seed=settings.seed),
@@ -102,5 +102,8 @@ def class_balance(balanced: DataFrame) -> DataFrame:
     )
     both_classes = Window.partitionBy()
     return counts.withColumns(
-        {f"share_{when}": F.col(f"rows_{when}") / F.sum(f"rows_{when}").over(both_classes) for when in ("before", "after")}
+        {
+            "share_before": F.col("rows_before") / F.sum("rows_before").over(both_classes),
+            "share_after": F.col("rows_after") / F.sum("rows_after").over(both_classes),
+        }
     )

@@ -5,13 +5,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.columns import LABEL, labelled
+from attrition.columns import LABEL, labelled, numeric_columns
 from attrition.functions.parsing import as_measure
-from attrition.functions.sql_text import literal, literal_array, quote
+from attrition.functions.sql_text import literal_array, quote
 from attrition.operators.lookback import measures_of
 from attrition.operators.order_statistics import long_form, order_statistics, quantile_ranks
 from attrition.operators.records import stack
-from attrition.operators.statistics import MODE, count_values, numeric_columns, sketch_accuracy
+from attrition.operators.sketches import sketch_quantiles
+from attrition.operators.statistics import MODE, count_values
 from attrition.runtime import materialize, small_frame
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -23,11 +24,8 @@ def measure_statistics(logs: Iterable[DataFrame], quantiles: Mapping[str, float]
 
     Each log is scanned once, into counts per distinct value; all statistics come from those counts.
     """
-    names, parts = [], []
-    for measures in map(_measures, logs):
-        parts.append(long_form(measures, measures.columns).withColumn("series", F.col("series") + len(names)))
-        names += measures.columns
-    counts = materialize(count_values(stack(parts).where("value IS NOT NULL")))
+    names, values = _measure_values(logs)
+    counts = materialize(count_values(values.where("value IS NOT NULL")))
     report = _per_series(counts, len(names), quantiles, ["sum(value * rows) / sum(rows) AS mean", f"{MODE} AS mode"])
     return report.selectExpr(f"{literal_array(names)}[series] AS measure", "value_count", "mean", "mode", *quantiles)
 
@@ -36,18 +34,11 @@ def approximate_measure_quantiles(
     logs: Iterable[DataFrame], quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.001
 ) -> DataFrame:
     """Exact count and extremes and estimated quantiles of every measure, in one pass of bounded memory."""
-    arguments = f"{literal_array(quantiles.values())}, {sketch_accuracy(rank_error)}"
-
-    def sketched(measures: DataFrame) -> DataFrame:
-        structs = [
-            f"struct({literal(name)} AS measure, count({value}) AS value_count, min({value}) AS min, "
-            f"max({value}) AS max, percentile_approx({value}, {arguments}) AS estimates)"
-            for name, value in zip(measures.columns, map(quote, measures.columns))
-        ]
-        return measures.selectExpr(f"inline(array({', '.join(structs)}))")
-
+    names, values = _measure_values(logs)
+    measures = small_frame(values.sparkSession, enumerate(names), "series INT, measure STRING")
+    report = measures.join(sketch_quantiles(values, quantiles.values(), rank_error), "series", "left")
     estimates = [f"estimates[{index}] AS {name}" for index, name in enumerate(quantiles)]
-    return stack(sketched(_measures(log)) for log in logs).selectExpr("measure", "value_count", "min", *estimates, "max")
+    return report.selectExpr("measure", "coalesce(value_count, 0) AS value_count", "min", *estimates, "max")
 
 
 def describe(frame: DataFrame) -> DataFrame:
@@ -78,7 +69,8 @@ def activity_trend(dataset: DataFrame, measures: Sequence[str], weeks: int) -> D
     columns = [f"{measure}_{week}" for measure in measures for week in range(1, weeks + 1)]
     values = long_form(labelled(dataset), columns, event=LABEL)
     by_label = values.withColumn("series", F.expr("int(2 * series + events)"))
-    report = _per_series(by_label, 2 * len(columns), {"median_value": 0.5}, ["count(*) AS players", "avg(value) AS mean"])
+    aggregates = ["count(*) AS players", "avg(value) AS mean"]
+    report = _per_series(by_label, 2 * len(columns), {"median_value": 0.5}, aggregates)
     return report.where("players > 0").selectExpr(
         f"{literal_array(measures)}[int(series div {2 * weeks})] AS measure",
         f"int(series div 2 % {weeks} + 1) AS week",
@@ -90,8 +82,14 @@ def activity_trend(dataset: DataFrame, measures: Sequence[str], weeks: int) -> D
     )
 
 
-def _measures(log: DataFrame) -> DataFrame:
-    return log.select(*[as_measure(log, name).alias(name) for name in measures_of(log)])
+def _measure_values(logs: Iterable[DataFrame]) -> tuple[list[str], DataFrame]:
+    """The names of all measures, and their values in long form with a series for each name."""
+    names, parts = [], []
+    for log in logs:
+        measures = log.select(*[as_measure(log, name).alias(name) for name in measures_of(log)])
+        parts.append(long_form(measures, measures.columns).withColumn("series", F.col("series") + len(names)))
+        names += measures.columns
+    return names, stack(parts)
 
 
 def _per_series(

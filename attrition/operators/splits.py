@@ -23,7 +23,7 @@ CLASSES = (0, 1)
 
 def class_sizes(frame: DataFrame) -> dict[int, int]:
     """The number of rows of each class, 0 for an absent one."""
-    sizes = dict(labelled(frame).groupBy(LABEL).count().collect())
+    sizes = dict(labelled(frame).groupBy(LABEL).count().limit(len(CLASSES) + 1).collect())
     if not sizes.keys() <= set(CLASSES):
         raise ValueError(f"{LABEL} must be 0, 1 or null")
     return {label: sizes.get(label, 0) for label in CLASSES}

@@ -4,12 +4,13 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
-from attrition.functions.sql_text import literal, literal_array, quote
+from attrition.columns import numeric_columns
+from attrition.functions.sql_text import literal, quote
 from attrition.operators.order_statistics import interpolate, long_form, order_statistics, quantile_ranks
+from attrition.operators.sketches import sketch_quantiles
 from attrition.runtime import together
 
 # The most frequent value of counted `value`, `rows` pairs; the smallest one on a tie.
@@ -67,10 +68,6 @@ class Summary:
         return interpolate(filled_value, share, self.count + self.nulls)
 
 
-def numeric_columns(frame: DataFrame) -> list[str]:
-    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType | BooleanType)]
-
-
 def summarise(frame: DataFrame, needs: Mapping[str, Needs], rank_error: float = 0.0) -> dict[str, Summary]:
     """Compute what each column needs.
 
@@ -109,13 +106,6 @@ def count_values(values: DataFrame) -> DataFrame:
     return values.groupBy("series", "value").agg(F.sum("rows").alias("rows"), F.sum("events").alias("events"))
 
 
-def sketch_accuracy(rank_error: float) -> int:
-    """The `percentile_approx` accuracy that spends only a tenth of the allowed error."""
-    if not 0 < rank_error < 1:
-        raise ValueError(f"The rank error must lie strictly between 0 and 1, got {rank_error}")
-    return math.ceil(10 / rank_error)
-
-
 def _exact(frame: DataFrame, needs: Mapping[str, Needs]) -> dict[str, Summary]:
     if not needs:
         return {}
@@ -130,18 +120,14 @@ def _sketched(frame: DataFrame, columns: Sequence[str], rank_error: float) -> di
     """Read a fine grid of quantiles from each column's sketch, to answer for any rank afterwards."""
     if not columns:
         return {}
-    accuracy, steps = sketch_accuracy(rank_error), math.ceil(1 / rank_error)
-    shares = literal_array(step / steps for step in range(steps + 1))
-    sketches = (
-        long_form(frame, columns)
-        .groupBy("series")
-        .agg(F.count("value"), F.count("*"), F.expr(f"percentile_approx(value, {shares}, {accuracy}) AS grid"))
-    )
+    steps = math.ceil(1 / rank_error)
+    sketches = sketch_quantiles(long_form(frame, columns), [step / steps for step in range(steps + 1)], rank_error)
 
-    def summary(count: int, rows: int, grid: list[float] | None) -> Summary:
-        return Summary(count, rows - count, lambda rank: grid[round((rank + 0.5) / count * steps)])
+    def summary(row: Row) -> Summary:
+        count = row.value_count
+        return Summary(count, row.row_count - count, lambda rank: row.estimates[round((rank + 0.5) / count * steps)])
 
-    return {columns[series]: summary(*sketch) for series, *sketch in sketches.collect()}
+    return {columns[row.series]: summary(row) for row in sketches.collect()}
 
 
 def _means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

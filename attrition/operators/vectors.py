@@ -12,7 +12,7 @@ from attrition.columns import USER, VECTOR
 from attrition.functions.sql_text import quote
 from attrition.runtime import materialize
 
-_ROWS_PER_TASK = 200_000
+_ROWS_PER_TASK = 500_000
 _SMALL_TASK_ROWS = 4_000
 
 # Up to this many partitions, their partial sums are fetched without a shuffle to add them first.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from attrition.columns import labelled
-from attrition.features.binning import edge_table
+from attrition.features.binning import MAX_BINS, edge_table
 from attrition.features.encoding import EvidenceEncoder
 from attrition.features.evidence import Evidence, information_values
 from attrition.plans.common import pack_means, profiled, raw_dataset
@@ -23,7 +23,8 @@ def woe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight-of-evidence table of the text and two-valued features."""
-    return _evidence(spark, data_dir).categorical_bins()
+    # The coarsest binning is enough to tell which numeric features have only two values.
+    return _evidence(spark, data_dir, max_bins=2).categorical_bins()
 
 
 def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +43,5 @@ def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_means(EvidenceEncoder().fit(profiled(spark, data_dir, labelled(dataset))).transform(dataset))
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> Evidence:
-    return Evidence(profiled(spark, data_dir, labelled(raw_dataset(spark, data_dir))))
+def _evidence(spark: SparkSession, data_dir: str, max_bins: int = MAX_BINS) -> Evidence:
+    return Evidence(profiled(spark, data_dir, labelled(raw_dataset(spark, data_dir))), max_bins=max_bins)

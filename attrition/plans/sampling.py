@@ -62,4 +62,4 @@ def balance_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scaled_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     features = training_features(spark, data_dir)
     scaling = MinMaxScaler().fit(features)
-    return materialize(scaling.vectors(features, [USER, LABEL])), scaling.features
+    return scaling.vectors(features, [USER, LABEL]), scaling.features

@@ -5,7 +5,8 @@ WITH training AS (
     WHERE is_churned IS NOT NULL AND feature NOT LIKE 'days_between%'
 ),
 fills AS (
-    SELECT feature, if(feature = 'age', round_even(quantile_cont(value, 0.5), 0), quantile_cont(value, 0.5)) AS fill_value
+    SELECT feature,
+        if(feature = 'age', round_even(quantile_cont(value, 0.5), 0), quantile_cont(value, 0.5)) AS fill_value
     FROM training GROUP BY feature
 )
 SELECT feature AS column_name, rule, fill_value,

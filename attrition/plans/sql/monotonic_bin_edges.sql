@@ -31,7 +31,8 @@ fallback_edges AS (
     SELECT DISTINCT feature, unnest([1, if(step = 0, edge / 2, edge)]) AS edge
     FROM edges WHERE n = 2 AND feature NOT IN (SELECT feature FROM accepted)
 )
-SELECT feature, bin::INT AS bin, lower_edge, upper_edge, false AS fallback FROM candidates JOIN accepted USING (feature, n)
+SELECT feature, bin::INT AS bin, lower_edge, upper_edge, false AS fallback
+FROM candidates JOIN accepted USING (feature, n)
 UNION ALL
 SELECT feature, (row_number() OVER ascending - 1)::INT AS bin, lag(edge) OVER ascending, edge, true
 FROM fallback_edges WINDOW ascending AS (PARTITION BY feature ORDER BY edge) QUALIFY bin > 0

@@ -16,5 +16,6 @@ SELECT user_id, is_churned, 'gender' AS feature,
     CASE if(gender IN ('M', 'F'), gender, (FROM usual)) WHEN 'M' THEN 1 WHEN 'F' THEN 0 END AS value
 FROM players
 UNION ALL BY NAME
-SELECT user_id, is_churned, 'type_' || lower(audience) AS feature, (coalesce(core_type_nm, 'Other') = audience)::INT AS value
+SELECT user_id, is_churned, 'type_' || lower(audience) AS feature,
+    (coalesce(core_type_nm, 'Other') = audience)::INT AS value
 FROM (SELECT *, unnest(['Core', 'Returns', 'Mantle', 'Other']) AS audience FROM players)

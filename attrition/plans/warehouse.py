@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from attrition.columns import DAY, USER
 from attrition.functions.dates import Period
 from attrition.functions.numeric import total
-from attrition.jobs.staged_load import STAGING_SCHEMAS, TABLES, StagedLoad, sample_rows, source_rows
+from attrition.jobs.staged_load import STAGING_SCHEMAS, StagedLoad, warehouse_dataset
 from attrition.operators import cohort, rollups
 from attrition.operators.audit import audit_table
-from attrition.operators.dataset import build_dataset
 from attrition.operators.profiles import latest_personal_records
 from attrition.plans.common import pack_means
-from attrition.runtime import materialize, new_work_folder, small_frame
+from attrition.runtime import new_work_folder, small_frame
 from attrition.sources import delimited
 from attrition.sources.staging import StagingTable
 from attrition.sources.tables import Warehouse, read_table
@@ -101,9 +100,7 @@ def staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide training dataset straight from the warehouse, without staging the daily tables."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    sample = materialize(sample_rows(warehouse))
-    dataset = build_dataset(sample, {name: source_rows(name, warehouse, sample) for name in TABLES[1:]})
+    dataset = warehouse_dataset(Warehouse.from_folder(spark, data_dir))
     return pack_means(dataset.withColumn(USER, dataset[USER].cast("string")))
 
 

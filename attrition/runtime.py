@@ -80,6 +80,12 @@ def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> lis
         return [future.result() for future in running]
 
 
+def concurrently_by_key(action: Callable[[Item], Result], keys: Iterable[Item]) -> dict[Item, Result]:
+    """`concurrently`, with each result filed under the key that it was computed for."""
+    keys = list(keys)
+    return dict(zip(keys, concurrently(action, keys)))
+
+
 def together(*actions: Callable[[], Any]) -> list[Any]:
     """`concurrently` for actions that take no argument."""
     return concurrently(lambda action: action(), actions)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.columns import feature_columns
+from attrition.columns import model_features
 from attrition.operators.correlation import label_correlations
 from attrition.runtime import small_frame
 
@@ -28,7 +28,7 @@ def correlated_features(
     dataset: DataFrame, features: Sequence[str] | None = None, threshold: float = 0.01
 ) -> DataFrame:
     """The features whose correlation `r` with the label exceeds the threshold in size, ranked by that size."""
-    correlations = label_correlations(dataset, feature_columns(dataset) if features is None else features)
+    correlations = label_correlations(dataset, model_features(dataset, features))
     rows = [(name, r, abs(r)) for name, r in correlations.items() if abs(r) > threshold]
     return with_rank(small_frame(dataset.sparkSession, rows, "feature STRING, r DOUBLE, score DOUBLE"))
 

@@ -24,7 +24,8 @@ class KeyedTable:
     """A table in which the newest version of a key replaces all of that key's older rows.
 
     `unique` promises one row per key and version. After `compact_after` upserts the next one writes
-    the whole table as a snapshot, which bounds the number of folders that a reader merges.
+    the whole table as a snapshot, which bounds the number of folders that a reader merges. Folders older
+    than the newest snapshot are no longer read; removing them is left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -34,10 +35,6 @@ class KeyedTable:
     unique: bool = True
     compact_after: int = 16
 
-    def last_version(self) -> int:
-        """The number of the newest complete upsert; -1 for an empty table."""
-        return max(self._live_versions(), default=-1)
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those whose key occurs in `keys`."""
         return self._newest(self._stored(keys))

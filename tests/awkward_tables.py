@@ -58,7 +58,8 @@ def write_awkward_tables(data_dir: str, folder: Path) -> str:
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         connection.execute(_WAREHOUSE_ROWS + _EXTRACT_ROWS)
         for name in LOG_SCHEMAS:
-            connection.execute(f"INSERT INTO {name} SELECT * REPLACE ('hot' AS user_id) FROM {name} WHERE user_id < '8'")
+            hot_rows = f"SELECT * REPLACE ('hot' AS user_id) FROM {name} WHERE user_id < '8'"
+            connection.execute(f"INSERT INTO {name} {hot_rows}")
         for name in SCHEMAS:
             connection.execute(f"COPY {name} TO '{folder}/{name}.parquet'")
     return str(folder)

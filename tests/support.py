@@ -49,7 +49,8 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 def feature_matrix(sql: str, data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
     """Features and labels by player, from SQL that returns one row per player and feature."""
     values = run_sql(sql, data_dir).to_pandas()
-    return values.pivot(index="user_id", columns="feature", values="value"), values.groupby("user_id").is_churned.first()
+    features = values.pivot(index="user_id", columns="feature", values="value")
+    return features, values.groupby("user_id").is_churned.first()
 
 
 def _assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -16,7 +16,7 @@ SAMPLE = "user_id STRING, login_last_dt STRING"
 
 
 def account(user: int, first_login: str, last_login: str, project: int = 1234) -> tuple:
-    return user, project, None, None, datetime.fromisoformat(first_login), datetime.fromisoformat(last_login), None, None
+    return user, project, None, None, *map(datetime.fromisoformat, (first_login, last_login)), None, None
 
 
 def test_cohort_boundaries(frame):
@@ -28,7 +28,8 @@ def test_cohort_boundaries(frame):
         account(5, "2019-01-01", "2019-10-31"),
         account(6, "2019-01-01", "2019-09-01", project=1),
     ]
-    assert_rows(label_cohort(frame(SCHEMAS["accounts"], accounts)), [(1, 1, date(2019, 9, 1)), (0, 0, date(2019, 9, 20))])
+    cohort = label_cohort(frame(SCHEMAS["accounts"], accounts))
+    assert_rows(cohort, [(1, 1, date(2019, 9, 1)), (0, 0, date(2019, 9, 20))])
 
 
 @pytest.mark.parametrize(("require_payment", "spend"), [(True, {1: 3.0}), (False, {1: 3.0, 2: 0.0})])
@@ -38,7 +39,8 @@ def test_sample_follows_its_rules(frame, require_payment, spend):
     levels = frame(SCHEMAS["level_snapshots"], [(day, 1, 9), (day, 1, 10), (day, 2, 10), (day, 3, 10), (day, 3, 21)])
     payments = frame(SCHEMAS["payment_log"], [(1, 10, day, 3.0), (2, 10, date(2020, 1, 6), 5.0), (3, 10, day, 1.0)])
     rules = CohortRules(Period(date(2020, 1, 1), date(2020, 2, 1)), 10, 20, require_payment=require_payment)
-    assert_rows(build_sample(accounts, levels, payments, rules), [(user, 1, day, 10, paid) for user, paid in spend.items()])
+    sample = build_sample(accounts, levels, payments, rules)
+    assert_rows(sample, [(user, 1, day, 10, paid) for user, paid in spend.items()])
 
 
 @pytest.mark.parametrize("unknown_phone_counts", [True, False])
@@ -57,7 +59,8 @@ def test_a_player_without_personal_data_keeps_a_profile(frame, unknown_phone_cou
 def test_lookback_counts_days_back_from_the_anchor(frame, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     values = [("10-01", 5), ("09-30", 10), ("9-30", 10), ("09-24", 25), ("09-24", None), ("09-23", 30), ("09-03", 40)]
-    rows = [("a", f"2019-{day}", value) for day, value in [*values, ("09-02", 50), ("09-31", 99), ("09-15", float("nan"))]]
+    values += [("09-02", 50), ("09-31", 99), ("09-15", float("nan"))]
+    rows = [("a", f"2019-{day}", value) for day, value in values]
     log = frame("user_id STRING, log_dt STRING, x DOUBLE", [*rows, ("stranger", "2019-09-30", 1)])
     lookback = Lookback(frame(SAMPLE, [("a", "2019-09-30")]))
     assert lookback.means(log).columns == ["user_id", "x_less", "x_1", "x_2", "x_3", "x_4", "x_more"]

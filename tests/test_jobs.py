@@ -15,7 +15,7 @@ from attrition.jobs.staged_load import TABLES, LoadSettings, StagedLoad
 from attrition.jobs.validation import validate_sources
 from attrition.operators.lookback import listed_ranges
 from attrition.plans.sql import statement
-from attrition.sources.tables import EXTRACT_SCHEMAS, Warehouse
+from attrition.sources.tables import EXTRACT_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse, read_table
 from tests.support import assert_rows, assert_same_table, run_sql
 
 
@@ -59,9 +59,12 @@ def test_a_failed_load_resumes_without_redoing_or_doubling_anything(spark, tiny_
 
 def test_the_load_takes_its_windows_from_the_command_line(spark, tiny_dir, tmp_path):
     windows = ["--churn-window", "2019-09-10", "2019-09-20", "--data-window", "2019-09-01", "2019-09-03"]
-    run(spark, "load", tiny_dir, tmp_path, *windows, "--levels", 10, 40, "--no-export")
+    for name in WAREHOUSE_SCHEMAS:
+        read_table(spark, tiny_dir, name).createOrReplaceGlobalTempView(name)
+    run(spark, "load", "global_temp", tmp_path, "--catalog", *windows, "--levels", 10, 40, "--no-export")
     sample, logins = (pd.read_parquet(tmp_path / "tables" / name) for name in ("sample", "logins"))
-    assert sample.level.between(10, 40).all() and sample.login_last_dt.between(date(2019, 9, 10), date(2019, 9, 19)).all()
+    assert sample.level.between(10, 40).all()
+    assert sample.login_last_dt.between(date(2019, 9, 10), date(2019, 9, 19)).all()
     assert set(logins.log_dt) == {date(2019, 9, 1), date(2019, 9, 2)} and set(logins.user_id) <= set(sample.user_id)
     assert not (tmp_path / "exports").exists()
 
@@ -73,11 +76,14 @@ def test_the_latest_churn_window_ends_thirty_days_ago():
 def test_undated_rows_are_quarantined_unchanged(spark, frame, tmp_path):
     sample = frame("user_id STRING", [("a",)])
     logs = {
-        "shop": frame("log_dt STRING, user_id STRING, x INT", [("2019-9-1", "a", 1), ("2019-09-01", "a", 2), ("9/1", "b", 3)]),
+        "shop": frame(
+            "log_dt STRING, user_id STRING, x INT", [("2019-9-1", "a", 1), ("2019-09-01", "a", 2), ("9/1", "b", 3)]
+        ),
         "empty": frame("log_dt STRING, user_id STRING, y STRING", []),
     }
     day, quarantine = date(2019, 9, 1), str(tmp_path / "quarantine")
-    assert_rows(validate_sources(sample, logs, quarantine), [("shop", 3, 1, 1, 1, day, day), ("empty", 0, 0, 0, 0, None, None)])
+    report = validate_sources(sample, logs, quarantine)
+    assert_rows(report, [("shop", 3, 1, 1, 1, day, day), ("empty", 0, 0, 0, 0, None, None)])
     assert_rows(spark.read.parquet(quarantine), [("shop", "9/1", "b", 3, None)])
     with pytest.raises(ValueError, match="1 log rows"):
         validate_sources(sample, logs, quarantine, strict=True)

@@ -41,7 +41,8 @@ def folds(planted):
     ],
 )
 def test_metrics_worked_by_hand(frame, rows, expected):
-    assert tuple(classification_metrics(with_prediction(frame(SCORES, rows))).first()) == pytest.approx(expected, abs=1e-6)
+    found = classification_metrics(with_prediction(frame(SCORES, rows))).first()
+    assert tuple(found) == pytest.approx(expected, abs=1e-6)
 
 
 def test_auc_equals_a_comparison_of_all_pairs(frame, as_if_large):
@@ -99,12 +100,19 @@ def test_a_single_class_predicts_that_class(planted):
         assert set(column(training.fit(classifier).score(planted), "predicted")) == {0}
 
 
-@pytest.mark.parametrize(("rows", "message"), [([(1, None, 1.0)], "no labelled"), ([(1, 0, None)], "missing values: x")])
+@pytest.mark.parametrize(
+    ("rows", "message"), [([(1, None, 1.0)], "no labelled"), ([(1, 0, None)], "missing values: x")]
+)
 def test_unusable_training_data_is_rejected(frame, rows, message):
     with pytest.raises(ValueError, match=message):
         TrainingSet.prepare(frame("user_id INT, is_churned INT, x DOUBLE", rows))
 
 
+def test_text_that_no_rule_encodes_is_no_feature(planted):
+    players = planted.selectExpr("user_id", "is_churned", "'Ulmarest' AS country", "strong", "1 AS line_no")
+    assert TrainingSet.prepare(players).features == ["strong"]
+
+
 def test_every_player_is_validated_once(planted, folds):
     results = cross_validate(folds, Logistic()).toPandas()
     assert results.validation_rows.tolist() == pytest.approx([300, 300], abs=1)

@@ -62,7 +62,8 @@ def test_other_labels_are_rejected(frame):
 def test_shuffled_copies_are_permutations(spark, small_dir):
     sample = read_table(spark, small_dir, "raw_sample").toPandas().set_index("user_id").sort_index()
     donors = {}
-    for (mode, name), copy in sampling.permute_columns(spark, small_dir).toPandas().groupby(["mode", "shuffled_column"]):
+    copies = sampling.permute_columns(spark, small_dir).toPandas()
+    for (mode, name), copy in copies.groupby(["mode", "shuffled_column"]):
         copy = copy.set_index("user_id").sort_index()
         untouched = "level" if name == "donate_total" else "donate_total"
         assert sorted(copy.donor_id) == list(copy.index) == list(sample.index)
@@ -76,7 +77,8 @@ def test_shuffled_copies_are_permutations(spark, small_dir):
 def test_vectors_shuffle_like_columns_in_any_layout(frame):
     flat = frame("user_id INT, a DOUBLE, b DOUBLE, c DOUBLE", [(n, n, -n, n / 2) for n in range(50)])
     packed = flat.selectExpr("user_id", "array(a, b, c) AS vector").repartition(5)
-    expected = permute_columns(flat, ["a", "c"], repeats=2).selectExpr("repeat", "shuffled_column", "user_id", "array(a, b, c)")
+    copies = permute_columns(flat, ["a", "c"], repeats=2)
+    expected = copies.selectExpr("repeat", "shuffled_column", "user_id", "array(a, b, c)")
     assert_rows(permute_vector(packed, {"a": 0, "c": 2}, repeats=2), expected.collect())
 
 
@@ -122,7 +124,8 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, small_dir, minority):
     rows = sampling.smote_oversample(spark, small_dir).toPandas()
     majority = read_table(spark, small_dir, "raw_sample").where("is_churned = 0").count()
     assert len(rows) == rows.synthetic_id.nunique() == 3 * majority // 10 - len(minority)
-    ranks = {(own, other): rank for own, rank, other, _ in brute_force_neighbours(list(minority.index), minority.values)}
+    neighbours = brute_force_neighbours(list(minority.index), minority.to_numpy())
+    ranks = {(own, other): rank for own, rank, other, _ in neighbours}
     assert {ranks[pair] for pair in zip(rows.base_id, rows.neighbour_id)} == {1, 2, 3, 4, 5}
     assert rows.weight.between(0, 1, "left").all() and rows.weight.mean() == pytest.approx(0.5, abs=0.06)
     assert rows.base_id.nunique() > 0.7 * len(minority)
@@ -130,10 +133,13 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, small_dir, minority):
     for span in (1, 2, 3, 4, "more"):
         rows[[f"{measure}_{span}" for measure in MEASURES]] = np.stack(rows[f"means_{span}"])
     base, neighbour = minority.loc[rows.base_id].to_numpy(), minority.loc[rows.neighbour_id].to_numpy()
-    np.testing.assert_allclose(rows[minority.columns], base + rows[["weight"]].to_numpy() * (neighbour - base), atol=1e-9)
+    expected = base + rows[["weight"]].to_numpy() * (neighbour - base)
+    np.testing.assert_allclose(rows[minority.columns], expected, atol=1e-9)
 
 
-@pytest.mark.parametrize(("sizes", "added"), [((1000, 30), 270), ((10, 3), 0), ((100, 1), 0), ((0, 0), 0), ((2, 10), 1)])
+@pytest.mark.parametrize(
+    ("sizes", "added"), [((1000, 30), 270), ((10, 3), 0), ((100, 1), 0), ((0, 0), 0), ((2, 10), 1)]
+)
 def test_shortfall(sizes, added):
     assert Oversampling().shortfall(dict(enumerate(sizes))) == added
 

@@ -44,7 +44,8 @@ def test_plain_and_gzip_files_are_read_alike(spark, tmp_path):
     # Made-up files with every null token, Windows line ends and malformed fields.
     header = "log_dt;user_id;spent"
     (tmp_path / "a.csv").write_text("\n".join([header, *[f"{token};007;{token}" for token in NULL_TOKENS]]))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{header}\r\n2019-9-1;NA;1e2\r\n2019-09-31;1e5;1\r\n;a; NA".encode()))
+    windows_text = "\r\n".join([header, "2019-9-1;NA;1e2", "2019-09-31;1e5;1", ";a; NA"])
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(windows_text.encode()))
     schema = "log_dt DATE, user_id STRING, spent DOUBLE"
     others = [(date(2019, 9, 1), None, 100.0, False), (None, "1e5", 1.0, True), (None, "a", None, True)]
     rows = read_delimited(spark, str(tmp_path), schema, flag_malformed=True)

@@ -34,7 +34,8 @@ def test_every_rank_is_found_whatever_the_values(spark, rows):
 
 def test_filled_quantiles_equal_those_of_the_filled_column(frame):
     generator, shares = np.random.default_rng(0), (0, 0.05, 0.5, 0.95, 1)
-    columns = {f"x{gaps}": np.append(generator.normal(size=101 - gaps), [np.nan] * gaps) for gaps in (0, 3, 50, 97, 100)}
+    gap_counts = (0, 3, 50, 97, 100)
+    columns = {f"x{gaps}": np.append(generator.normal(size=101 - gaps), [np.nan] * gaps) for gaps in gap_counts}
     table = frame(", ".join(f"{name} DOUBLE" for name in columns), zip(*columns.values()))
     for name, summary in summarise(table, dict.fromkeys(columns, Needs(shares, shares))).items():
         assert [summary.quantile(share) for share in shares] == pytest.approx(np.nanquantile(columns[name], shares))
@@ -52,7 +53,8 @@ def test_a_column_without_values_has_no_statistics(frame, rows, rank_error):
 
 def test_running_totals_continue_across_slices(spark, as_if_large):
     rows = spark.range(999, -1, -1, 5).select("id", (F.col("id") % 3 == 0).alias("third"))
-    assert_rows(with_total_before(rows.select("id"), "sum", F.col("id"), ["id"]), [(n, sum(range(n))) for n in range(1000)])
+    totals = [(n, sum(range(n))) for n in range(1000)]
+    assert_rows(with_total_before(rows.select("id"), "sum", F.col("id"), ["id"]), totals)
     positions = [(n, n % 3 == 0, n // 3 if n % 3 == 0 else n - n // 3 - 1) for n in range(1000)]
     assert_rows(with_position(rows, "position", ["id"], by=["third"]), positions)
 
@@ -76,6 +78,13 @@ def assert_rank_is_near(values: np.ndarray, estimate: float, share: float) -> No
     assert ((values < estimate) | equal).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_sketches_keep_their_rank_error_when_they_must_compress(spark):
+    rows = spark.range(1_000_003, numPartitions=20).selectExpr("id * 7919 % 1000003 AS x")
+    shares = (0.01, 0.3333, 0.5, 0.95)
+    summary = summarise(rows, {"x": Needs(shares)}, rank_error=0.001)["x"]
+    assert [summary.quantile(share) / 1_000_003 for share in shares] == pytest.approx(shares, abs=0.001)
+
+
 def test_estimated_quantiles_are_within_their_rank_error(spark, small_dir):
     measures = run_sql(statement("log_values"), small_dir).to_pandas().groupby("measure").value
     rows = profiling.approx_column_quantiles(spark, small_dir).collect()
@@ -89,7 +98,8 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, small_dir):
 
 def test_estimated_cleaning_statistics_are_within_their_rank_error(spark, small_dir):
     training = run_sql(expand("FROM {{numeric_values}} WHERE is_churned IS NOT NULL"), small_dir).to_pandas()
-    rows, columns = preparation.approx_cleaning_statistics(spark, small_dir).collect(), training.groupby("feature").value
+    columns = training.groupby("feature").value
+    rows = preparation.approx_cleaning_statistics(spark, small_dir).collect()
     assert len(rows) == 76
     for row in rows:
         values = columns.get_group(row.column_name)
@@ -104,5 +114,6 @@ def test_estimated_players_are_near_the_exact_count(spark, awkward_dir):
     assert {row.table_name for row in rows} == set(groups)
     for row in rows:
         ids = " UNION ALL ".join(f"SELECT user_id FROM {name}" for name in groups[row.table_name])
-        (exact,) = run_sql(f"SELECT count(*) AS n, count(DISTINCT user_id) AS ids FROM ({ids})", awkward_dir).to_pylist()
+        counts = f"SELECT count(*) AS n, count(DISTINCT user_id) AS ids FROM ({ids})"
+        (exact,) = run_sql(counts, awkward_dir).to_pylist()
         assert (row.row_count, row.approx_users) == (exact["n"], pytest.approx(exact["ids"], rel=0.05))

@@ -79,4 +79,5 @@ def test_deliveries_may_overlap_repeat_be_empty_and_come_in_any_order(spark, awk
     for number, condition in [*deliveries, (2, "event_id % 2 != 0")]:
         table.apply(events.where(condition), number)
     assert_rows(table.read().drop("last_delivery"), daily_activity(events, SESSIONS).collect())
-    assert table.read().where("last_delivery = 3").count() == daily_activity(events.where("event_id % 3 = 0"), SESSIONS).count()
+    touched_last = daily_activity(events.where("event_id % 3 = 0"), SESSIONS)
+    assert table.read().where("last_delivery = 3").count() == touched_last.count()
