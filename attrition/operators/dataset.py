@@ -47,18 +47,25 @@ def build_dataset(
     means = [lookback.means(log) for log in sources.values() if DAY in log.columns and measures_of(log)]
     if static_rows is StaticRows.FIRST:
         statics = [_first_row(source) for source in statics]
-    columns = _distinct_columns([base, *statics, *means])
+    _check_distinct_columns([base, *statics, *means])
 
+    # Each log's means travel through the joins as one struct, which keeps the generated join code small.
     dataset = base
-    for part in means:
-        dataset = dataset.join(part.hint("merge"), USER, "left")
+    for index, part in enumerate(means):
+        bundled = part.select(USER, F.expr(f"struct({', '.join(_attributes(part))}) AS _means_{index}"))
+        dataset = dataset.join(bundled.hint("merge"), USER, "left")
     for source in statics:
         if static_rows is StaticRows.FIRST:
             dataset = dataset.join(source.hint("merge"), USER, "left")
         else:
             rows = source if static_rows is StaticRows.MATCHED else _padded(source, base)
             dataset = splittable_join(rows, dataset, [USER])
-    return dataset.selectExpr(*map(quote, columns))
+    attributes = [name for part in (base, *statics) for name in _attributes(part)]
+    return dataset.selectExpr(USER, *attributes, *[f"_means_{index}.*" for index in range(len(means))])
+
+
+def _attributes(part: DataFrame) -> list[str]:
+    return [quote(name) for name in part.columns if name != USER]
 
 
 def _first_row(source: DataFrame) -> DataFrame:
@@ -72,9 +79,8 @@ def _padded(source: DataFrame, players: DataFrame) -> DataFrame:
     return source.unionByName(absent, allowMissingColumns=True)
 
 
-def _distinct_columns(parts: Sequence[DataFrame]) -> list[str]:
+def _check_distinct_columns(parts: Sequence[DataFrame]) -> None:
     columns = [name for part in parts for name in part.columns if name != USER]
     repeated = sorted(name for name, count in Counter(map(str.lower, columns)).items() if count > 1)
     if repeated:
         raise ValueError(f"More than one source provides these columns: {', '.join(repeated)}")
-    return [USER, *columns]
