@@ -22,7 +22,7 @@ from attrition.operators.lookback import regular_ranges
 from attrition.operators.oversampling import Oversampling
 from attrition.runtime import materialize
 from attrition.session import local_session, submitted_session
-from attrition.sources.delimited import read_delimited
+from attrition.sources.datasets import read_dataset
 from attrition.sources.tables import Warehouse
 
 
@@ -36,15 +36,17 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         data_window=Period(*args.data_window) if args.data_window else latest.data_window,
     )
     read_warehouse = Warehouse.from_catalog if args.catalog else Warehouse.from_folder
-    job = StagedLoad(read_warehouse(spark, args.warehouse), args.output, settings, export=args.export)
+    warehouse = read_warehouse(spark, args.warehouse)
+    job = StagedLoad(warehouse, args.output, settings, export=args.export, partition_by_day=args.partition_by_day)
     job.run(args.start_with)
     job.report().orderBy("step").show()
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the train and test datasets from folders of delimited sources."""
+    """Build the train and test datasets from folders of sources."""
     ranges = regular_ranges(args.days, args.ranges, less=args.less, more=args.more)
-    extract(spark, args.sources, args.output, ranges, strict=args.strict, multiline=args.multiline)
+    options = {"strict": args.strict, "multiline": args.multiline, "parquet": args.parquet}
+    extract(spark, args.sources, args.output, ranges, **options)
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,24 +56,26 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit cleaning, scaling and boosted trees on an uncleaned dataset, and save them."""
-    dataset = materialize(read_delimited(spark, args.dataset))
+    dataset = materialize(read_dataset(spark, args.dataset))
     train_and_save(dataset, args.model, _classifier(args), oversampling=_oversampling(args))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score an uncleaned dataset with a saved model, and write classes and probabilities."""
-    score_to_files(read_delimited(spark, args.dataset), args.model, args.output)
+    score_to_files(read_dataset(spark, args.dataset), args.model, args.output)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole chain from source folders to predictions, with validation."""
-    predict_churn(spark, args.sources, args.output, classifier=_classifier(args), oversampling=_oversampling(args))
+    options = {"classifier": _classifier(args), "oversampling": _oversampling(args), "parquet": args.parquet}
+    predict_churn(spark, args.sources, args.output, **options)
 
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the chain from stored datasets to predictions, with a parameter search."""
     grid = {name: getattr(args, name) for name in BOOSTING_GRID}
-    tune_and_predict_churn(spark, args.datasets, args.output, grid=grid, oversampling=_oversampling(args))
+    options = {"grid": grid, "oversampling": _oversampling(args), "parquet": args.parquet}
+    tune_and_predict_churn(spark, args.datasets, args.output, **options)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -96,6 +100,7 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--levels", nargs=2, type=int, default=(1, 100), metavar=("MIN", "MAX"))
     options.add_argument("--start-with", choices=TABLES, default=TABLES[0], help="resume a stopped load")
     options.add_argument("--export", **switch, help="write each table as text too")
+    options.add_argument("--partition-by-day", action="store_true", help="store each day in a folder of its own")
 
     options = command(build, "sources", "output")
     options.add_argument("--days", type=int, default=7, help="days per look-back range")
@@ -110,6 +115,8 @@ def parser() -> argparse.ArgumentParser:
     command(score, "dataset", "model", "output")
     _add_training_options(command(predict, "sources", "output"), search=False)
     _add_training_options(command(tune, "datasets", "output"), search=True)
+    for job in (build, predict, tune):
+        commands.choices[job.__name__].add_argument("--parquet", action="store_true", help="keep datasets as Parquet")
     return root
 
 

@@ -1,5 +1,7 @@
 """Strict readers of text fields. Whatever is unreadable becomes null, in ANSI mode too."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FractionalType, IntegralType, StringType
@@ -66,6 +68,13 @@ def as_measure(frame: DataFrame, name: str) -> Column:
     return parse_decimal(name) if _is_text(frame, name) else F.expr(number(name))
 
 
+def require_dates(frame: DataFrame, names: Iterable[str]) -> None:
+    """Raise an error that shows a missing or unreadable date, if any row has one in these columns."""
+    for name in names:
+        if bad := frame.where(as_date(frame, name).isNull()).select(quote(name)).take(1):
+            raise ValueError(f"Missing or malformed date in {name}: {bad[0][0]!r}")
+
+
 def _is_text(frame: DataFrame, name: str) -> bool:
     return isinstance(frame.schema[name].dataType, StringType)
 

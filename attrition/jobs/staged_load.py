@@ -116,6 +116,7 @@ class StagedLoad:
     folder: str
     settings: LoadSettings = LoadSettings()
     export: bool = True
+    partition_by_day: bool = False
     attempts: int = 100
     pause_seconds: float = 5.0
 
@@ -134,7 +135,9 @@ class StagedLoad:
         return [name for name in TABLES if not exists(self._spark, self._marker(name))]
 
     def table(self, name: str) -> StagingTable:
-        return StagingTable(self._spark, f"{self.folder}/tables/{name}", STAGING_SCHEMAS[name])
+        schema = STAGING_SCHEMAS[name]
+        partition_by = (DAY,) if self.partition_by_day and schema.startswith(DAY) else ()
+        return StagingTable(self._spark, f"{self.folder}/tables/{name}", schema, partition_by)
 
     def export_path(self, name: str) -> str:
         return f"{self.folder}/exports/{name}"

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from attrition.columns import ANCHOR, DAY, USER
 from attrition.functions.dates import day_number
@@ -32,6 +33,13 @@ class DayRange:
         upper = "true" if self.last is None else f"{_DAY_NUMBER} <= {self.last}"
         return f"({lower} AND {upper})"
 
+    def dates(self, earliest_anchor: date | None, latest_anchor: date | None) -> Column:
+        """Whether a log date lies in the range of any anchor between the two. Scans can skip days by this."""
+        earliest, latest = (F.lit(anchor).cast("date") for anchor in (earliest_anchor, latest_anchor))
+        not_too_early = F.lit(True) if self.last is None else F.col(DAY) >= F.date_sub(earliest, self.last - 1)
+        not_too_late = F.lit(True) if self.first is None else F.col(DAY) <= F.date_sub(latest, self.first - 1)
+        return not_too_early & not_too_late
+
 
 def listed_ranges(bounds: Iterable[tuple[int, int]], *, less: bool = False, more: bool = False) -> tuple[DayRange, ...]:
     """Ranges numbered from 1, which may overlap, plus optional catch-alls below and above them."""
@@ -82,10 +90,13 @@ class Lookback:
     def __init__(self, sample: DataFrame, ranges: Sequence[DayRange] = WEEKS):
         self.ranges = ranges
         self._anchors = sample.select(USER, as_date(sample, ANCHOR).alias(ANCHOR))
-        self._broadcast = fits_broadcast(self._anchors)
+        size, earliest, latest = self._anchors.agg(F.count("*"), F.min(ANCHOR), F.max(ANCHOR)).first()
+        self._broadcast = fits_broadcast(sample.sparkSession, size)
+        self._covered = _covering(ranges)
+        self._days_in_reach = self._covered.dates(earliest, latest)
 
     def means(self, log: DataFrame) -> DataFrame:
-        """One row per player in the log, with the mean of each measure in each range as `<measure>_<range>`."""
+        """One row per active player, with the mean of each measure in each range as `<measure>_<range>`."""
         mean = "avg({value}) {within}" if self._broadcast else f"try_divide({_SUM}, {_DAILY_COUNT})"
         return self._numbered(log).groupBy(USER).agg(*self._per_range(log, {"": mean}))
 
@@ -113,6 +124,8 @@ class Lookback:
         A small sample is broadcast and the log's rows are not shuffled at all. Otherwise they are first
         reduced to a sum and a count per player and day, so that no player can overload a task of the join.
         """
+        if isinstance(log.schema[DAY].dataType, DateType):
+            log = log.where(self._days_in_reach)
         values = {f"value_{index}": as_measure(log, measure) for index, measure in enumerate(measures_of(log))}
         rows = log.select(USER, as_date(log, DAY), *values.values()).toDF(USER, DAY, *values)
         if self._broadcast:
@@ -121,4 +134,9 @@ class Lookback:
             sums = [F.sum(name).alias(name) for name in values]
             counts = [F.count(name).alias(f"{name}_count") for name in values]
             joined = rows.groupBy(USER, DAY).agg(*sums, *counts).join(self._anchors, USER)
-        return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY))
+        return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY)).where(self._covered.condition)
+
+
+def _covering(ranges: Sequence[DayRange]) -> DayRange:
+    firsts, lasts = [span.first for span in ranges], [span.last for span in ranges]
+    return DayRange("all", None if None in firsts else min(firsts), None if None in lasts else max(lasts))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.columns import LABEL, feature_columns, labelled, unlabelled
+from attrition.columns import labelled, numeric_columns, unlabelled
 from attrition.operators import correlation, profiling
 from attrition.operators.lookback import regular_ranges
 from attrition.operators.records import stack_named
@@ -43,4 +43,10 @@ def activity_trend_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the cleaned features with each other and with the label."""
     features = training_features(spark, data_dir)
-    return correlation.correlation_matrix(features, [*feature_columns(features), LABEL])
+    return correlation.correlation_matrix(features, numeric_columns(features))
+
+
+def raw_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations before cleaning, each over the players who have both values: what filling gaps may blur."""
+    dataset = stored_training_dataset(spark, data_dir)
+    return correlation.correlation_matrix(dataset, numeric_columns(dataset))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrition.columns import DAY, USER
 from attrition.functions.dates import Period
 from attrition.functions.numeric import total
-from attrition.jobs.staged_load import STAGING_SCHEMAS, StagedLoad, warehouse_dataset
+from attrition.jobs.staged_load import STAGING_SCHEMAS, LoadSettings, StagedLoad, warehouse_dataset
 from attrition.operators import cohort, rollups
 from attrition.operators.audit import audit_table
 from attrition.operators.profiles import latest_personal_records
@@ -49,6 +49,11 @@ def build_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_load(spark, data_dir).fill("sample")
 
 
+def build_sample_with_non_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample with players who never paid kept at zero spend, for studying churn in the whole audience."""
+    return _new_load(spark, data_dir, LoadSettings(cohort.CohortRules(require_payment=False))).fill("sample")
+
+
 def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the static attributes of the sampled players."""
     load = _new_load(spark, data_dir)
@@ -130,5 +135,5 @@ def reload_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, audits, "step INT, action STRING, row_count BIGINT, user_count BIGINT, pay_total DOUBLE")
 
 
-def _new_load(spark: SparkSession, data_dir: str) -> StagedLoad:
-    return StagedLoad(Warehouse.from_folder(spark, data_dir), new_work_folder(spark, "staging"))
+def _new_load(spark: SparkSession, data_dir: str, settings: LoadSettings = LoadSettings()) -> StagedLoad:
+    return StagedLoad(Warehouse.from_folder(spark, data_dir), new_work_folder(spark, "staging"), settings)

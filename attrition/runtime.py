@@ -55,11 +55,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Count a frame of a few narrow columns and say whether it may be sent to every executor."""
-    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return frame.count() <= BROADCAST_ROWS
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor. A session can forbid it altogether."""
+    return rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructType
 
 from attrition.columns import ANCHOR, DAY, USER
-from attrition.functions.parsing import DECIMAL_PATTERN, is_missing, parse_as
+from attrition.functions.parsing import DECIMAL_PATTERN, is_missing, parse_as, require_dates
 from attrition.functions.sql_text import quote
 from attrition.sources.filesystem import check_replaceable, exists, require_path
 
@@ -91,24 +91,24 @@ def read_delimited(
     flag_malformed: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a delivered source into typed rows, by the given schema or one inferred from all values."""
+    """Read a delivered source into typed rows, by the given schema or one inferred from all values.
+
+    With `strict`, a missing or unreadable date in any row is an error.
+    """
     fields = read_fields(spark, path, multiline=multiline)
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else infer_types(fields)
-    return parse_fields(fields, types, strict=strict, flag_malformed=flag_malformed)
+    if strict:
+        require_dates(fields, [name for name, data_type in types.items() if data_type == DateType()])
+    return parse_fields(fields, types, flag_malformed=flag_malformed)
 
 
-def parse_fields(
-    fields: DataFrame, types: Mapping[str, DataType], *, strict: bool = False, flag_malformed: bool = False
-) -> DataFrame:
+def parse_fields(fields: DataFrame, types: Mapping[str, DataType], *, flag_malformed: bool = False) -> DataFrame:
     """Give text fields their types. Null tokens and unreadable values become null.
 
-    With `strict`, a missing or unreadable date in any row is an error. With `flag_malformed`,
-    a column `malformed` marks the rows in which something other than a null token was unreadable.
+    With `flag_malformed`, a column `malformed` marks the rows in which something other than a null
+    token was unreadable.
     """
     values = {name: parse_as(name, data_type) for name, data_type in types.items()}
-    for name, value in values.items():
-        if strict and types[name] == DateType() and (bad := fields.where(value.isNull()).first()):
-            raise ValueError(f"Missing or malformed date in {name}: {bad[name]!r}")
     columns = [value.alias(name) for name, value in values.items()]
     if flag_malformed:
         unreadable = [value.isNull() & ~is_missing(name) for name, value in values.items()]

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from attrition.runtime import small_frame
 from attrition.sources.filesystem import check_replaceable, exists
@@ -17,6 +16,7 @@ class StagingTable:
     spark: SparkSession
     path: str
     schema: str
+    partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return exists(self.spark, self.path)
@@ -35,7 +35,7 @@ class StagingTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if absent. Safe to repeat."""
-        check_replaceable(self.spark, self.path)
+        check_replaceable(self.spark, self.path, own_names=("part-", *[f"{name}=" for name in self.partition_by]))
         self._write(rows, "overwrite")
 
     def truncate(self) -> None:
@@ -43,17 +43,19 @@ class StagingTable:
         self.replace(self._no_rows())
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return conform(rows, self.schema) if self.partition_by else rows
 
     def register(self, name: str) -> None:
-        """Make the table known to the session's catalog, for SQL users."""
-        self.create()
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self.path, "parquet", StructType.fromDDL(self.schema))
-        self.spark.catalog.refreshTable(name)
+        """Make the table's current rows available to the session's SQL under a name."""
+        self.read().createOrReplaceTempView(name)
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        conform(rows, self.schema).write.mode(mode).parquet(self.path)
+        rows = conform(rows, self.schema)
+        if self.partition_by:
+            # Few files per partition, while a crowded one is still written by several tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.mode(mode).parquet(self.path, partitionBy=list(self.partition_by))

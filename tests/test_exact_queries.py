@@ -13,6 +13,7 @@ QUERIES = [
     warehouse.cohort_funnel,
     warehouse.latest_personal_record,
     warehouse.build_sample,
+    warehouse.build_sample_with_non_payers,
     warehouse.build_profiles,
     warehouse.daily_payments,
     warehouse.daily_reports,
@@ -38,6 +39,7 @@ QUERIES = [
     profiling.completeness_profile,
     profiling.activity_trend_by_label,
     profiling.correlation_matrix,
+    profiling.raw_correlation_matrix,
     preparation.impute_statistic,
     preparation.replace_iqr_outliers,
     preparation.winsorize,

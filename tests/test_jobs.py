@@ -1,5 +1,6 @@
 """The file-to-file jobs and their command line."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,7 @@ from attrition.jobs.extraction import extract
 from attrition.jobs.staged_load import TABLES, LoadSettings, StagedLoad
 from attrition.jobs.validation import validate_sources
 from attrition.operators.lookback import listed_ranges
+from attrition.plans.common import pack_means
 from attrition.plans.sql import statement
 from attrition.sources.tables import EXTRACT_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse, read_table
 from tests.support import assert_rows, assert_same_table, run_sql
@@ -141,6 +143,20 @@ def test_the_stages_run_one_by_one(spark, sources, tmp_path):
         assert (list(written), sorted(written.user_id)) == (["user_id", result], sorted(cleaned.user_id))
 
 
+def test_parquet_sources_give_parquet_datasets(spark, tiny_dir, tmp_path):
+    for part in ("train", "test"):
+        (tmp_path / "sources" / part).mkdir(parents=True)
+        for name in EXTRACT_SCHEMAS:
+            target = tmp_path / "sources" / part / f"{name.removeprefix('raw_')}.parquet"
+            shutil.copyfile(Path(tiny_dir, f"{name}.parquet"), target)
+    run(spark, "build", tmp_path / "sources", tmp_path / "datasets", "--parquet")
+    stored = pack_means(spark.read.parquet(str(tmp_path / "datasets/train.parquet")))
+    assert_same_table(stored.toArrow(), run_sql(statement("build_dataset"), tiny_dir))
+    grid = ["--n-estimators", 1, 2, "--max-depth", 1, "--learning-rate", 0.1]
+    run(spark, "tune", tmp_path / "datasets", tmp_path / "tuned", "--parquet", *grid)
+    assert len(pd.read_parquet(tmp_path / "tuned/cleaned/test.parquet")) == stored.count()
+
+
 def test_the_whole_chain_reports_every_validation(spark, sources, tmp_path):
     run(spark, "predict", sources, tmp_path, "--n-estimators", 10)
     report = read_parts(tmp_path / "validation")

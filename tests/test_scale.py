@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster, checked on small data."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +10,12 @@ from attrition import runtime
 from attrition.features.cleaning import Cleaner
 from attrition.features.evidence import Evidence
 from attrition.operators.dataset import StaticRows, build_dataset
+from attrition.operators.lookback import listed_ranges
 from attrition.operators.neighbours import nearest_neighbours
 from attrition.operators.profiles import latest_personal_records
 from attrition.operators.rollups import daily_abuser_sessions
 from attrition.plans import audits, datasets, warehouse
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
@@ -21,6 +23,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
     assert "EqualTo(event_type,login)" in plan and "note" not in plan and "server_pings" not in plan
 
 
+def test_days_out_of_every_anchors_reach_are_not_read(spark, frame, tmp_path):
+    days = [("a", date(2019, 9, day), float(day)) for day in range(1, 13)]
+    frame("user_id STRING, log_dt DATE, x DOUBLE", days).write.parquet(str(tmp_path / "log"), partitionBy="log_dt")
+    log = spark.read.parquet(str(tmp_path / "log"))
+    for day in ("03", "10"):
+        for part in tmp_path.glob(f"log/log_dt=2019-09-{day}/part-*"):
+            part.write_text("made-up damage that a scan would trip over")
+    sample = frame("user_id STRING, login_last_dt STRING", [("a", "2019-09-06"), ("b", "2019-09-10")])
+    assert_rows(build_dataset(sample, {"log": log}, listed_ranges([(2, 3)])), [("a", 4.5), ("b", None)])
+
+
 def test_the_dataset_shuffles_each_source_once_and_stays_in_the_jvm(spark, tiny_dir):
     plan = plan_of(datasets.build_dataset(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning") == 7

@@ -82,6 +82,14 @@ def test_missing_inputs_are_named(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "absent.csv"))
 
 
+def test_a_partitioned_staging_table_is_replaced_as_a_whole(spark, frame, tmp_path):
+    table = StagingTable(spark, str(tmp_path), "log_dt DATE, x INT", partition_by=("log_dt",))
+    table.replace(frame(table.schema, [(date(2019, 9, 1), 1)]))
+    table.replace(frame(table.schema, [(date(2019, 9, 2), 2)]))
+    assert_rows(table.read(), [(date(2019, 9, 2), 2)])
+    assert [path.name for path in tmp_path.glob("log_dt=*")] == ["log_dt=2019-09-02"]
+
+
 def test_a_staging_table_takes_queries_and_serves_sql(spark, tmp_path):
     table = StagingTable(spark, str(tmp_path / "table"), "user_id STRING, log_dt DATE")
     table.append_query("SELECT :day AS log_dt, id AS user_id FROM range(2)", day=date(2019, 9, 1))
