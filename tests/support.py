@@ -1,14 +1,15 @@
 """Helpers that compare Spark's results with DuckDB's or with rows written by hand."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from attrition.sources.tables import SCHEMAS
 
@@ -22,6 +23,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_side_by_side(queries: Iterable[Callable], spark: SparkSession, data_dir: str) -> Callable[[Callable], pa.Table]:
+    """Run queries a few at a time. The function returned gives a query's rows, or raises its error."""
+    with ThreadPoolExecutor(4) as pool:
+        runs = {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: runs[query].result()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     _assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))

@@ -4,7 +4,7 @@ import pytest
 
 from attrition.plans import audits, datasets, evidence, preparation, profiling, sampling, selection, warehouse
 from attrition.plans.sql import statement
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_side_by_side, run_sql
 
 QUERIES = [
     warehouse.label_cohort,
@@ -59,9 +59,14 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, awkward_dir):
+    return run_side_by_side(QUERIES, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_sql(spark, awkward_dir, query):
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(statement(query.__name__), awkward_dir))
+def test_query_matches_its_sql(rows_of, awkward_dir, query):
+    assert_same_table(rows_of(query), run_sql(statement(query.__name__), awkward_dir))
 
 
 @pytest.mark.parametrize(
