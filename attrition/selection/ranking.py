@@ -11,7 +11,7 @@ from attrition.runtime import small_frame
 
 
 def with_rank(scores: DataFrame, score: str = "score") -> DataFrame:
-    """Add `rank`, from 1 by falling score and then by feature name."""
+    """Add `rank`, from 1 by falling score and then by feature name. The window spans one row per feature."""
     return scores.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(score), "feature")))
 
 

@@ -120,8 +120,11 @@ def profile_fields(fields: DataFrame) -> dict[str, ColumnProfile]:
     """Count each column's values and find the narrowest of bigint, double and string that holds them all."""
     cells = fields.selectExpr(f"posexplode(array({', '.join(map(quote, fields.columns))})) AS (position, text)")
     widening = (LongType(), DoubleType(), StringType())
+    known = F.col("position").isin([index for index, name in enumerate(fields.columns) if name in KNOWN_TYPES])
     width = (
-        F.when(parse_as("text", LongType()).isNotNull(), 0).when(F.col("text").rlike(DECIMAL_PATTERN), 1).otherwise(2)
+        F.when(known | parse_as("text", LongType()).isNotNull(), 0)
+        .when(F.col("text").rlike(DECIMAL_PATTERN), 1)
+        .otherwise(2)
     )
     counted = cells.where(~is_missing("text")).groupBy("position").agg(F.max(width), F.count("*"))
     found = {position: (widening[widest], count) for position, widest, count in counted.collect()}
