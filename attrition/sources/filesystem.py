@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How the names of markers and of unfinished writes begin.
+_BOOKKEEPING = ("_", ".spark-staging")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -16,16 +19,13 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. Empty if it is absent."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return [name for name in _all_names(spark, folder) if not name.startswith((".", "_"))]
 
 
 def check_replaceable(spark: SparkSession, path: str, own_names: tuple[str, ...] = ("part-",)) -> None:
-    """Refuse to write over anything but an earlier output, so that a mistyped path destroys nothing."""
-    foreign = [name for name in list_names(spark, path) if not name.startswith(own_names)]
+    """Refuse to write over a path that holds anything but what an earlier output would."""
+    expected = (*own_names, *_BOOKKEEPING)
+    foreign = [name for name in _all_names(spark, path) if not name.startswith(expected) and not name.endswith(".crc")]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced; it holds {foreign[0]}")
 
@@ -36,6 +36,13 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def _all_names(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

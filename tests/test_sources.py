@@ -33,11 +33,12 @@ def test_exporting_twice_warns_and_leaves_one_copy(spark, frame, tmp_path, caplo
     assert [gzip.decompress(part.read_bytes()) for part in tmp_path.glob("export/part-*")] == [b"n;text\n1;a\n"]
 
 
-def test_a_folder_that_is_no_earlier_output_is_not_replaced(frame, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".settings"])
+def test_a_folder_that_is_no_earlier_output_is_not_replaced(frame, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
         write_delimited(frame("n INT", [(1,)]), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_plain_and_gzip_files_are_read_alike(spark, tmp_path):
