@@ -60,6 +60,12 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     return rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def broadcast_within_limit(frame: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Mark a frame of known size for broadcast if the session's limit allows it."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame.hint("broadcast") if size_in_bytes <= limit else frame
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of statistics or parameters, handed over as Arrow so that reading it needs no Python."""
     fields = StructType.fromDDL(schema)

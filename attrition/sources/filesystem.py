@@ -30,6 +30,13 @@ def check_replaceable(spark: SparkSession, path: str, own_names: tuple[str, ...]
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced; it holds {foreign[0]}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its address with scheme and host."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that something is complete."""
     system, location = _resolve(spark, path)
