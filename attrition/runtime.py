@@ -3,8 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -15,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from attrition.sources.filesystem import make_temporary_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,8 +22,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 8
 
-_checkpoint_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -32,21 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
     setting out; it gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    with _checkpoint_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="attrition-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="attrition-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts until the application ends."""
+    return f"{make_temporary_folder(spark, shared_folder(spark))}/{purpose}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder listings and marker files on whichever file system Spark reads: local, HDFS or object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # How the names of markers and of unfinished writes begin.
@@ -37,6 +39,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name, which is removed again when the application ends."""
+    path = f"{parent}/work-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that something is complete."""
     system, location = _resolve(spark, path)
