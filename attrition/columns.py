@@ -26,6 +26,11 @@ def family(column: str) -> str:
     return _RANGE_SUFFIX.sub("", column.lower())
 
 
+def by_family(columns: Sequence[str]) -> dict[str, list[str]]:
+    """The columns of each family, such as all weeks of one measure."""
+    return {name: [column for column in columns if family(column) == name] for name in map(family, columns)}
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType | BooleanType)]
 

@@ -5,11 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from attrition.columns import by_family
 from attrition.modelling.classifiers import BoostedTrees, Logistic
 from attrition.modelling.metrics import negative_brier_score
 from attrition.modelling.model import with_prediction
 from attrition.modelling.training import TrainingSet
 from attrition.modelling.validation import cross_validate, fold_holdouts
+from attrition.operators.oversampling import Oversampling
 from attrition.selection.elimination import elimination_path, recursive_elimination
 from attrition.selection.importance import PermutationImportance, model_importance
 from attrition.selection.methods import Selector
@@ -85,6 +87,13 @@ def test_importances_find_the_signal_and_ignore_a_constant(spark, training):
     assert drops.by_feature["constant"] == [0, 0, 0]
 
 
+def test_a_group_of_features_is_judged_as_one(training):
+    groups = {"signal": ["weak", "strong"], "rest": ["noise", "other noise", "constant"]}
+    drops = PermutationImportance(repeats=2).of_model(training.fit(Logistic()), training.rows, groups).by_feature
+    assert list(drops) == ["signal", "rest"] and min(drops["signal"]) > 0.1 > max(drops["rest"])
+    assert by_family(["kd_1", "age", "kd_more"]) == {"kd": ["kd_1", "kd_more"], "age": ["age"]}
+
+
 def test_importance_on_folds_lists_drops_by_fold(folds):
     drops = PermutationImportance(repeats=2, shared_donors=True).on_folds(folds, Logistic())
     assert len(drops.base_scores) == 2 and drops.by_feature["constant"] == [0] * 4
@@ -113,3 +122,8 @@ def test_selection_by_name(planted):
     assert Selector(planted).select("correlation", threshold=0.15) == ["strong", "weak"]
     with pytest.raises(ValueError, match="Unknown kind"):
         Selector(planted).select("chi2")
+
+
+def test_selection_balances_only_as_it_is_told_to(planted, monkeypatch):
+    monkeypatch.setattr("attrition.operators.oversampling.nearest_neighbours", None)
+    assert "strong" in Selector(planted, oversampling=Oversampling(ratio=0)).recursive_elimination()
