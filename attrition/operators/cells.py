@@ -1,5 +1,6 @@
 """Cutting feature space into cells around k-means centres, so that a neighbour search can skip most of it."""
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,29 +10,33 @@ from pyspark.sql import functions as F
 
 from attrition.columns import USER, VECTOR
 from attrition.functions.draws import random_bits
+from attrition.operators.distances import ROUNDING_SLACK
+from attrition.operators.records import bounded_sample
 from attrition.operators.vectors import from_matrix, sum_over_batches, to_matrix
 
+logger = logging.getLogger(__name__)
+
 # Bounds what is sent to every executor: 20 MB of centres at 77 features.
 MAX_CELLS = 32_768
-
-# Safely above the relative rounding error of a dot product of a few thousand terms.
-ROUNDING_SLACK = 1e-11
+SCOUTS = 256
 
 _DISTANCES_AT_ONCE = 1_000_000
 _CENTRE_PASSES = 3
-_SCOUTS = 256
 
 
 class Cells:
     """About `count` cells over stored `points` of `user_id` and `vector`. A point lives in its nearest cell.
 
     The centres start from players picked by hash, so the cells don't depend on the layout of the rows.
+    They are sent to every executor, so more than `max_cells` of them are refused.
     """
 
-    def __init__(self, points: DataFrame, count: int, seed: int):
+    def __init__(self, points: DataFrame, count: int, seed: int, max_cells: int = MAX_CELLS):
+        if count > max_cells:
+            raise ValueError(f"{count} cells are more than the {max_cells} allowed; raise max_cells or cell_rows")
         self._points = points.select(USER, VECTOR)
         self._seed = seed
-        centres = self._pick(min(count, MAX_CELLS), "centre")
+        centres = self._pick(count, "centre")
         for _ in range(_CENTRE_PASSES):
             centres = _moved_centres(points.select(VECTOR), centres)
         self._centres = points.sparkSession.sparkContext.broadcast(np.unique(centres, axis=0))
@@ -66,17 +71,17 @@ class Cells:
                 np.put_along_axis(in_reach, visited, False, axis=1)
                 offsets = np.append(0, in_reach.sum(axis=1).cumsum()).astype(np.int32)
                 cells = pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1].astype(np.int32))
-                yield batch.select([USER, VECTOR]).append_column("cells", cells)
+                yield batch.set_column(batch.schema.get_field_index("cells"), "cells", cells)
 
-        return routed.mapInArrow(reroute, self._routed)
+        return routed.mapInArrow(reroute, routed.schema)
 
-    def enough_to_visit(self, k: int, tolerance: float) -> int:
+    def enough_to_visit(self, k: int, tolerance: float, scout_count: int = SCOUTS) -> int:
         """How many cells a point must visit for neighbours that are on average within `tolerance` of the true ones.
 
-        One pass finds the neighbours that a few hundred scouts would get from 1, 2, 4, ... and from all
-        cells. Half of the tolerance is held back for the scouts' sampling error.
+        One pass finds the neighbours that random scouts would get from 1, 2, 4, ... and from all cells.
+        A number is enough if the scouts' error keeps the tolerance with four standard errors to spare.
         """
-        centres, scouts = self._centres, self._pick(_SCOUTS, "scout")
+        centres, scouts = self._centres, self._pick(scout_count, "scout")
         budgets = [2**power for power in range((len(centres.value) - 1).bit_length() + 1)]
 
         def scout_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +100,18 @@ class Cells:
         rank = F.row_number().over(Window.partitionBy("budget", "scout").orderBy("distance"))
         found = self._points.mapInArrow(scout_partition, "budget BIGINT, scout BIGINT, distance DOUBLE")
         neighbours = found.withColumn("rank", rank).where(F.col("rank").between(2, k + 1))
-        means = dict(neighbours.groupBy("budget").avg("distance").collect())
-        return min(budget for budget, mean in means.items() if mean <= means[budgets[-1]] * (1 + tolerance / 2))
+        means = np.full((len(budgets), len(scouts)), np.nan)
+        complete = neighbours.groupBy("budget", "scout").agg(F.avg("distance"), F.count("*").alias("found"))
+        for budget, scout, mean, _ in complete.where(F.col("found") == k).collect():
+            means[budgets.index(budget), scout] = mean
+        # Whoever finds fewer than k goes on to an exact search, and so has no error.
+        errors, exact = np.nan_to_num(means - means[-1]), np.nan_to_num(means[-1]).mean()
+        enough = (errors.mean(axis=1) + 4 * errors.std(axis=1) / len(scouts) ** 0.5 <= tolerance * exact).argmax()
+        logger.info("%d cells give neighbours %.3g beyond the true %.3g", budgets[enough], errors[enough].mean(), exact)
+        return budgets[enough]
 
     def _pick(self, count: int, purpose: str) -> np.ndarray:
-        picked = self._points.orderBy(random_bits(self._seed, purpose, USER)).limit(count)
+        picked = bounded_sample(self._points, count, random_bits(self._seed, purpose, USER))
         return to_matrix(picked.toArrow().sort_by(USER)[VECTOR])
 
 

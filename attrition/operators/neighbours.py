@@ -1,15 +1,17 @@
 """Nearest neighbours in Euclidean distance, exact or approximate.
 
-Each player first searches the cells of feature space nearest to them, which gives a radius that
-their true neighbours lie within. The exact search then visits every other cell that reaches into
-that radius; the approximate search stops after the first visit.
+Feature space is cut into cells, and crowded cells into tiles. In the exact search, each tile first
+finds neighbours within itself, which gives every player a radius that their true neighbours lie
+within. Each pair of tiles that these radii connect is then compared once, for both sides. In the
+approximate search, every player visits only their nearest cells.
 
-A task compares one bounded tile of players with one bounded tile of a cell by a matrix product and
-emits only each player's best few. Pairs never become rows.
+A task compares two bounded tiles by a matrix product and emits only each player's best few. Pairs
+of players never become rows.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 
 from attrition.columns import USER, VECTOR
 from attrition.functions.draws import DEFAULT_SEED, random_index
-from attrition.operators.cells import ROUNDING_SLACK, Cells
+from attrition.operators.cells import MAX_CELLS, SCOUTS, Cells
+from attrition.operators.distances import nearest_across, nearest_candidates
 from attrition.operators.records import splittable_join
 from attrition.operators.vectors import to_matrix
 from attrition.runtime import materialize
@@ -29,10 +32,7 @@ NEIGHBOUR, DISTANCE, RANK = "neighbour_id", "distance", "rank"
 
 TILE_ROWS = 16_384
 
-# Comparing this many points directly is quicker than finding cells for them.
-_FEW_POINTS = 8_192
 _MANY_POINTS = 5_000_000
-_QUERIES_AT_ONCE = 128
 
 
 def nearest_neighbours(
@@ -43,11 +43,15 @@ def nearest_neighbours(
     seed: int = DEFAULT_SEED,
     cell_rows: int | None = None,
     tile_rows: int = TILE_ROWS,
+    max_cells: int = MAX_CELLS,
+    scouts: int = SCOUTS,
 ) -> DataFrame:
     """Rank the `k` nearest other players of everyone in a frame of `user_id` and `vector`.
 
     Equal distances go to the smaller id. The result is exact unless `tolerance` lets the mean
-    distance exceed the exact one by that share. Either way everyone gets `k` neighbours, or all others.
+    distance exceed the exact one by that share, as measured on `scouts` random players. Either way
+    everyone gets `k` neighbours, or all others. Cells hold about `cell_rows` players, and needing more
+    than `max_cells` of them is an error.
     """
     copy = F.row_number().over(Window.partitionBy(VECTOR).orderBy(USER))
     sites = materialize(points.select(USER, VECTOR, copy.alias("copy")).where(F.col("copy") <= k + 1))
@@ -58,15 +62,18 @@ def nearest_neighbours(
 
     if cell_count <= 1 and size <= tile_rows:
         found = _search_small(sites, size, k)
+    elif tolerance:
+        cells = Cells(sites, cell_count, seed, max_cells)
+        found = _search_nearby_cells(cells, cells.enough_to_visit(k, tolerance, scouts), k, tile_rows)
     else:
-        found = _search_cells(Cells(sites, cell_count, seed), k, tolerance, tile_rows)
+        found = _search_tile_pairs(Cells(sites, cell_count, seed, max_cells), k, tile_rows)
     ranked = _keep_nearest(found, k)
     return ranked.unionByName(_surplus_copies(points, sites, k)) if size and most_copies > k else ranked
 
 
 def _cell_rows(size: int, tolerance: float) -> int:
-    """Small cells make probing cheap. Large cells make fewer copies of a player who must visit them all."""
-    return max(512, math.isqrt(size)) if tolerance and size > _FEW_POINTS else max(_FEW_POINTS, 32 * math.isqrt(size))
+    """Small cells make a few visits cheap. The exact search compares most cells anyway, so they fill half a tile."""
+    return 2 * math.isqrt(size) + 1 if tolerance else max(TILE_ROWS // 2, 16 * math.isqrt(size))
 
 
 def _surplus_copies(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -94,19 +101,50 @@ def _search_small(sites: DataFrame, size: int, k: int) -> DataFrame:
     return _compare_tiles(queries, candidates, ["tile"], k)
 
 
-def _search_cells(cells: Cells, k: int, tolerance: float, tile_rows: int) -> DataFrame:
-    routed = materialize(cells.nearest(cells.enough_to_visit(k, tolerance) if tolerance else 1))
+def _search_tile_pairs(cells: Cells, k: int, tile_rows: int) -> DataFrame:
+    routed = materialize(cells.nearest(1).withColumn("cell", F.col("cells")[0]))
+    sizes = routed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    # A tile's number has its cell in the upper half. There is one row of sizes per cell, and cells are bounded.
+    tile = F.shiftleft(F.col("cell").cast("bigint"), 32) + random_index(F.col("parts"), 0, "tile", USER)
+    placed = routed.join(F.broadcast(sizes), "cell").select(tile.alias("tile"), USER, VECTOR, "cells")
+
+    nearby = materialize(_keep_nearest(_compare_tiles(placed, placed, ["tile"], k), k))
+    placed = materialize(_with_radius(placed, nearby, k).fillna(math.inf, "radius"))
+    tiles = materialize(placed.groupBy("tile").agg(F.collect_list(F.struct(USER, VECTOR, "radius")).alias("members")))
+
+    in_reach = F.explode(F.array_append("cells", F.shiftright("tile", 32).cast("int"))).alias("cell")
+    wanted = cells.within_reach(placed).select("tile", in_reach).distinct()
+    pairs = wanted.join(tiles.selectExpr("tile AS other", "shiftright(tile, 32) AS cell"), "cell")
+    pairs = pairs.where("tile != other").selectExpr("array_sort(array(tile, other)) AS ends").distinct()
+    # One tile of each pair travels to the other. Drawing which one gives all hosts equally many guests.
+    visits = pairs.selectExpr("ends[hash(ends) & 1] AS tile", "ends[1 - (hash(ends) & 1)] AS host")
+    guests = visits.join(tiles.hint("merge"), "tile").selectExpr("host AS tile", "members AS guests")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for visiting, hosting in zip(batch["guests"], batch["members"]):
+                ids, vectors, radii = pa.concat_arrays([visiting.values, hosting.values]).flatten()
+                player, other, distance = nearest_across(to_matrix(vectors), radii.to_numpy(), len(visiting), ids, k)
+                yield pa.record_batch({USER: ids.take(player), NEIGHBOUR: ids.take(other), DISTANCE: distance})
+
+    within = nearby.drop(RANK)
+    return within.unionByName(guests.join(tiles.hint("merge"), "tile").mapInArrow(compare, within.schema))
+
+
+def _search_nearby_cells(cells: Cells, visits: int, k: int, tile_rows: int) -> DataFrame:
+    """Players whose nearest cells hold fewer than `k` others go on to visit all the rest."""
+    routed = materialize(cells.nearest(visits))
     residents = routed.select(USER, VECTOR, F.col("cells")[0].alias("cell"))
     nearby = materialize(_keep_nearest(_visit(routed, residents, k, tile_rows), k))
-
-    radii = nearby.where(F.col(RANK) == k).select(USER, F.col(DISTANCE).alias("radius"))
-    unsettled = routed.join(radii, USER, "left")
-    if tolerance:
-        unsettled = unsettled.where("radius IS NULL")
+    unsettled = _with_radius(routed, nearby, k).where("radius IS NULL")
     rerouted = materialize(cells.within_reach(unsettled.fillna(math.inf, "radius")))
     return nearby.drop(RANK).unionByName(_visit(rerouted, residents, k, tile_rows))
 
 
+def _with_radius(players: DataFrame, nearby: DataFrame, k: int) -> DataFrame:
+    return players.join(nearby.where(F.col(RANK) == k).select(USER, F.col(DISTANCE).alias("radius")), USER, "left")
+
+
 def _visit(visitors: DataFrame, residents: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Compare players with the residents of their `cells`. Crowded cells are cut into tiles on both sides."""
     visits = visitors.select(USER, VECTOR, F.explode("cells").alias("cell"))
@@ -137,7 +175,7 @@ def _compare_tiles(queries: DataFrame, candidates: DataFrame, key: list[str], k:
         others = others.sort_by(NEIGHBOUR)
         player, other, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(players) and len(others):
-            player, other, distance = _nearest(to_matrix(players[VECTOR]), to_matrix(others[VECTOR]), k + 1)
+            player, other, distance = nearest_candidates(to_matrix(players[VECTOR]), to_matrix(others[VECTOR]), k + 1)
         ids = {USER: players[USER].take(player), NEIGHBOUR: others[NEIGHBOUR].take(other)}
         return pa.table(ids | {DISTANCE: distance})
 
@@ -145,36 +183,3 @@ def _compare_tiles(queries: DataFrame, candidates: DataFrame, key: list[str], k:
     candidates = candidates.select(*key, USER, VECTOR).toDF(*key, NEIGHBOUR, VECTOR)
     tiles = queries.groupBy(*key).cogroup(candidates.groupBy(*key))
     return tiles.applyInArrow(compare, f"{USER} {id_type}, {NEIGHBOUR} {id_type}, {DISTANCE} DOUBLE")
-
-
-def _nearest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Row numbers and distances of each query's nearest candidates, the earlier candidate on a tie.
-
-    |c|^2 / 2 - q.c orders the candidates as their distance does, and is one matrix product. Since it
-    rounds, it only makes a shortlist, whose distances are then taken directly.
-    """
-    origin = candidates.mean(axis=0)
-    half_norms = ((candidates - origin) ** 2).sum(axis=1) / 2
-    factors = np.vstack([(origin - candidates).T, half_norms])
-    buffer, parts = np.empty((_QUERIES_AT_ONCE, len(candidates))), []
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = queries[start : start + _QUERIES_AT_ONCE]
-        scores = np.matmul(np.column_stack([block - origin, np.ones(len(block))]), factors, out=buffer[: len(block)])
-        slack = ROUNDING_SLACK * (half_norms.max() + ((block - origin) ** 2).sum(axis=1))
-        shortlist = np.flatnonzero(scores <= (_reached_by(scores, count) + slack)[:, None])
-        query, candidate = np.divmod(shortlist, len(candidates))
-        chunks = np.array_split(np.arange(len(shortlist)), 1 + len(shortlist) // TILE_ROWS)
-        gaps = (block[query[chunk]] - candidates[candidate[chunk]] for chunk in chunks)
-        distance = np.concatenate([np.linalg.norm(gap, axis=1) for gap in gaps])
-        order = np.lexsort((candidate, distance, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
-        parts.append((start + query[best], candidate[best], distance[best]))
-    return tuple(np.concatenate(columns) for columns in zip(*parts))
-
-
-def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, a low score that at least `count` of its scores reach: cheaper to find than the exact one."""
-    groups = min(scores.shape[1], 64 * count)
-    whole_groups = scores[:, : scores.shape[1] // groups * groups]
-    minima = whole_groups.reshape(len(scores), -1, groups).min(axis=1)
-    return np.sort(minima, axis=1)[:, min(count, groups) - 1]

@@ -1,5 +1,6 @@
-"""Joining on a key that may be hot, choosing among the rows of a key, and stacking tables."""
+"""Joining on a key that may be hot, choosing among rows, and stacking tables."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -39,6 +40,15 @@ def latest_records(frame: DataFrame, key: Sequence[str], saved_at: str) -> DataF
     return splittable_join(frame, newest, [*key, saved_at], "left_semi")
 
 
+def bounded_sample(frame: DataFrame, size: int, row_hash: Column) -> DataFrame:
+    """The `size` rows with the smallest 64-bit hash, or all if there are no more. The frame is read twice.
+
+    A threshold a little above the expected cut comes first, so only about `size` rows ever meet in one task.
+    """
+    share = min((size + 8 * math.sqrt(size) + 32) / max(frame.count(), 1), 1)
+    return frame.where(row_hash <= int(share * 2**64) - 2**63 - 1).orderBy(row_hash).limit(size)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,8 +12,7 @@ from attrition.columns import USER, VECTOR
 from attrition.functions.sql_text import quote
 from attrition.runtime import materialize
 
-_ROWS_PER_TASK = 500_000
-_SMALL_TASK_ROWS = 4_000
+ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK = "spark.attrition.fitRowsPerTask", 10_000
 
 # Up to this many partitions, their partial sums are fetched without a shuffle to add them first.
 _FEW_PARTITIONS = 16
@@ -55,9 +54,11 @@ def settle(rows: DataFrame, size: int) -> DataFrame:
     """Checkpoint `size` rows for an iterative fit, in a layout that depends on nothing but the rows.
 
     MLlib samples by partition and position, so this is what makes the same data give the same model.
-    Small inputs get few partitions, since a fit then spends more on starting tasks than in them.
+    The setting `spark.attrition.fitRowsPerTask` says how many rows a partition holds. A fit starts
+    hundreds of jobs, so raise it where the default would give more tasks than the cluster has cores.
     """
-    partitions = max(1, math.ceil(size / _ROWS_PER_TASK), min(_FEW_PARTITIONS, math.isqrt(size // _SMALL_TASK_ROWS)))
+    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    partitions = size // rows_per_task + 1
     return materialize(rows.repartition(partitions, USER).sortWithinPartitions(USER))
 
 

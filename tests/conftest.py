@@ -36,12 +36,14 @@ def settings(spark):
     originals = {}
 
     def change(name: str, value: str) -> None:
-        originals.setdefault(name, spark.conf.get(name))
+        originals.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -51,14 +53,20 @@ def as_if_large(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -74,6 +74,22 @@ def test_shuffled_copies_are_permutations(spark, small_dir):
     assert (donors["independent", "level"] == donors["independent", "donate_total"]).mean() < 0.01
 
 
+def test_nobody_keeps_their_own_value_however_many_players_there_are(spark):
+    copies = permute_columns(spark.range(200_000).selectExpr("id AS user_id", "id AS x"), ["x"]).toPandas()
+    assert copies.x.nunique() == 200_000 and not (copies.x == copies.user_id).any()
+    assert abs(copies.x.corr(copies.user_id)) < 4 / 200_000**0.5
+
+
+def test_the_columns_of_a_group_share_their_donor(frame):
+    flat = frame("user_id INT, a DOUBLE, b DOUBLE, c DOUBLE", [(n, n, n, n) for n in range(50)])
+    copies = permute_columns(flat, {"ends": ["a", "c"], "tail": ["b", "c"]})
+    for row in copies.collect():
+        own, donor = row.user_id, row.donor_id
+        assert (row.a, row.b, row.c) == {"ends": (donor, own, donor), "tail": (own, donor, donor)}[row.shuffled_column]
+    packed = permute_vector(flat.selectExpr("user_id", "array(a, b, c) AS vector"), {"ends": [0, 2], "tail": [1, 2]})
+    assert_rows(packed, copies.selectExpr("repeat", "shuffled_column", "user_id", "array(a, b, c)").collect())
+
+
 def test_vectors_shuffle_like_columns_in_any_layout(frame):
     flat = frame("user_id INT, a DOUBLE, b DOUBLE, c DOUBLE", [(n, n, -n, n / 2) for n in range(50)])
     packed = flat.selectExpr("user_id", "array(a, b, c) AS vector").repartition(5)
@@ -115,9 +131,23 @@ def minority(small_dir) -> pd.DataFrame:
     return feature_matrix(expand("FROM {{scaled_values}} WHERE is_churned = 1"), small_dir)[0]
 
 
-@pytest.mark.parametrize("query", [sampling.minority_neighbours, sampling.approx_minority_neighbours])
-def test_a_small_minority_gets_its_true_neighbours(spark, small_dir, minority, query):
-    assert_rows(query(spark, small_dir), brute_force_neighbours(list(minority.index), minority.to_numpy()))
+def test_the_minority_gets_its_true_neighbours(spark, small_dir, minority):
+    true = brute_force_neighbours(list(minority.index), minority.to_numpy())
+    assert_rows(sampling.minority_neighbours(spark, small_dir), true)
+
+
+def test_even_a_small_minority_is_searched_by_cells_within_the_tolerance(spark, small_dir, minority):
+    exact = np.mean([row[-1] for row in brute_force_neighbours(list(minority.index), minority.to_numpy())])
+    found = sampling.approx_minority_neighbours(spark, small_dir).toPandas()
+    gaps = minority.loc[found.user_id].to_numpy() - minority.loc[found.neighbour_id].to_numpy()
+    np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1))
+    assert len(found) == 5 * len(minority) and exact * 1.0001 < found.distance.mean() <= exact * 1.05
+
+
+def test_too_many_cells_are_refused(frame):
+    points = frame(POINTS, [(str(n), [float(n)]) for n in range(50)])
+    with pytest.raises(ValueError, match="10 cells"):
+        nearest_neighbours(points, cell_rows=5, max_cells=9)
 
 
 def test_synthetic_rows_lie_between_near_neighbours(spark, small_dir, minority):
