@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
 from typing import TypeVar
@@ -79,30 +79,30 @@ def sample_rows(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -
 def source_rows(
     name: str, warehouse: Warehouse, sample: DataFrame, settings: LoadSettings = LoadSettings()
 ) -> DataFrame:
-    """The rows of one of the eight other tables, for the sampled players."""
+    """The rows of the profiles, the payments or the abusers, for the sampled players."""
     if name == "profiles":
         project = settings.cohort.project
         return build_profiles(sample, warehouse.accounts, warehouse.personal_data, settings.as_of, project=project)
     if name == "payments":
         daily = rollups.daily_payments(warehouse.payment_log, settings.cohort.billing_projects)
-    elif name == "abusers":
-        daily = rollups.daily_abuser_sessions(warehouse.game_events)
     else:
-        daily = rollups.daily_activity(warehouse.game_events, _EVENT_ROLLUPS[name])
-    return _in_scope(daily, sample, settings)
+        daily = rollups.daily_abuser_sessions(warehouse.game_events)
+    return restrict_to_players(daily.where(settings.data_window.contains(DAY)), sample)
+
+
+def activity_rows(warehouse: Warehouse, sample: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """The rows of the five event roll-ups by `event_type`, from one scan that first drops other days and players."""
+    events = warehouse.game_events.where(settings.data_window.contains("event_ts"))
+    facts = restrict_to_players(rollups.event_facts(events, _EVENT_ROLLUPS.values()), sample)
+    return rollups.daily_activity_by_type(facts, _EVENT_ROLLUPS.values())
 
 
 def warehouse_dataset(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    """The wide dataset that the nine tables would give, without storing them. Five of them share one scan."""
+    """The wide dataset that the nine tables would give, without storing them."""
     sample = materialize(sample_rows(warehouse, settings))
     separate = [name for name in TABLES[1:] if name not in _EVENT_ROLLUPS]
     sources = {name: source_rows(name, warehouse, sample, settings) for name in separate}
-    activity = rollups.daily_activity(warehouse.game_events, *_EVENT_ROLLUPS.values())
-    return build_dataset(sample, sources | {"activity": _in_scope(activity, sample, settings)})
-
-
-def _in_scope(daily: DataFrame, sample: DataFrame, settings: LoadSettings) -> DataFrame:
-    return restrict_to_players(daily.where(settings.data_window.contains(DAY)), sample)
+    return build_dataset(sample, sources | {"activity": activity_rows(warehouse, sample, settings).drop("event_type")})
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,7 @@ class StagedLoad:
     """Keeps the tables under `<folder>/tables` and their text exports under `<folder>/exports`.
 
     Every step replaces its table and its export, so reruns, retries and restarts double nothing.
+    The five event roll-ups of a run are computed together, when the first of them is due.
     """
 
     warehouse: Warehouse
@@ -119,6 +120,7 @@ class StagedLoad:
     partition_by_day: bool = False
     attempts: int = 100
     pause_seconds: float = 5.0
+    _shared: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def run(self, start_with: str = TABLES[0]) -> dict[str, Row]:
         """Load the tables from the named one on, leaving earlier ones untouched. Returns their audits."""
@@ -128,6 +130,7 @@ class StagedLoad:
         skipped = [name for name in self.unfinished() if name in TABLES[:first]]
         if skipped:
             raise FileNotFoundError(f"Cannot start with {start_with}; not yet loaded: {', '.join(skipped)}")
+        self._shared.clear()
         return {name: self._step(name) for name in TABLES[first:]}
 
     def unfinished(self) -> list[str]:
@@ -148,7 +151,10 @@ class StagedLoad:
     def fill(self, name: str) -> DataFrame:
         """Create or replace one table and return its stored rows. Later tables read the stored sample."""
         if name == "sample":
+            self._shared.clear()
             rows = sample_rows(self.warehouse, self.settings)
+        elif name in _EVENT_ROLLUPS:
+            rows = self._activity().where(F.col("event_type") == _EVENT_ROLLUPS[name].event_type)
         else:
             rows = source_rows(name, self.warehouse, self.table("sample").read(), self.settings)
         table = self.table(name)
@@ -170,6 +176,12 @@ class StagedLoad:
     def _spark(self) -> SparkSession:
         return self.warehouse.accounts.sparkSession
 
+    def _activity(self) -> DataFrame:
+        if "activity" not in self._shared:
+            rows = activity_rows(self.warehouse, self.table("sample").read(), self.settings)
+            self._shared["activity"] = materialize(rows)
+        return self._shared["activity"]
+
     def _marker(self, name: str) -> str:
         """It lies inside the table's folder, so it vanishes as soon as the table is being replaced."""
         return f"{self.table(name).path}/_LOADED"

@@ -10,6 +10,7 @@ from attrition.columns import ANCHOR, DAY, LABEL, USER
 from attrition.functions.dates import Period
 from attrition.functions.draws import DEFAULT_SEED, portable_uniform
 from attrition.functions.numeric import total
+from attrition.operators.records import splittable_join
 from attrition.operators.rollups import BILLING_PROJECTS, daily_payments
 
 GAME_PROJECT = 1234
@@ -110,7 +111,7 @@ def cohort_funnel(
 def restrict_to_players(frame: DataFrame, players: DataFrame) -> DataFrame:
     """Keep the rows of the given players, whose ids may be stored as text."""
     ids = players.select(F.col(USER).try_cast(frame.schema[USER].dataType).alias(USER))
-    return frame.join(ids, USER, "left_semi").select(*frame.columns)
+    return splittable_join(frame, ids.dropna(), [USER], "left_semi")
 
 
 def _standing(accounts: DataFrame, snapshots: DataFrame, payments: DataFrame, rules: CohortRules) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql.types import DateType
 from attrition.columns import ANCHOR, DAY, USER
 from attrition.functions.dates import day_number
 from attrition.functions.parsing import as_date, as_measure
-from attrition.functions.sql_text import quote
-from attrition.runtime import fits_broadcast
+from attrition.operators.records import splittable_join
+from attrition.runtime import broadcast_within_limit
 
 _DAY_NUMBER = "_day_number"
-_SUM = "sum({value}) {within}"
-_DAILY_COUNT = "sum({value}_count) {within}"
+
+# What an anchor's row takes in a broadcast table, apart from the player's id.
+_ANCHOR_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -89,51 +90,42 @@ class Lookback:
 
     def __init__(self, sample: DataFrame, ranges: Sequence[DayRange] = WEEKS):
         self.ranges = ranges
-        self._anchors = sample.select(USER, as_date(sample, ANCHOR).alias(ANCHOR))
-        size, earliest, latest = self._anchors.agg(F.count("*"), F.min(ANCHOR), F.max(ANCHOR)).first()
-        self._broadcast = fits_broadcast(sample.sparkSession, size)
+        anchors = sample.select(USER, as_date(sample, ANCHOR).alias(ANCHOR)).where(f"{USER} IS NOT NULL")
+        row_bytes = F.octet_length(F.col(USER).cast("string")) + _ANCHOR_BYTES
+        size, earliest, latest = anchors.agg(F.sum(row_bytes), F.min(ANCHOR), F.max(ANCHOR)).first()
+        self._anchors = broadcast_within_limit(anchors, size or 0)
         self._covered = _covering(ranges)
         self._days_in_reach = self._covered.dates(earliest, latest)
 
     def means(self, log: DataFrame) -> DataFrame:
         """One row per active player, with the mean of each measure in each range as `<measure>_<range>`."""
-        mean = "avg({value}) {within}" if self._broadcast else f"try_divide({_SUM}, {_DAILY_COUNT})"
-        return self._numbered(log).groupBy(USER).agg(*self._per_range(log, {"": mean}))
+        return self._numbered(log).groupBy(USER).agg(*self._per_range(log, {"": "avg"}))
 
     def totals(self, log: DataFrame) -> DataFrame:
         """For players with a dated row, the `_sum` and `_count` behind each mean. They add up across batches."""
-        aggregates = {"_sum": _SUM, "_count": "count({value}) {within}" if self._broadcast else _DAILY_COUNT}
         dated = self._numbered(log).where(f"{_DAY_NUMBER} IS NOT NULL")
-        return dated.groupBy(USER).agg(*self._per_range(log, aggregates))
+        return dated.groupBy(USER).agg(*self._per_range(log, {"_sum": "sum", "_count": "count"}))
 
-    def _per_range(self, log: DataFrame, templates: Mapping[str, str]) -> list[Column]:
-        """Each aggregate template for every measure and range, named with the template's suffix."""
+    def _per_range(self, log: DataFrame, aggregates: Mapping[str, str]) -> list[Column]:
+        """Each aggregate function for every measure and range, named with its suffix."""
         return [
-            F.expr(
-                template.format(value=f"value_{index}", within=f"FILTER (WHERE {span.condition})")
-                + f" AS {quote(f'{measure}_{span.name}{suffix}')}"
-            )
+            F.expr(f"{function}(value_{index}) FILTER (WHERE {span.condition})").alias(f"{measure}_{span.name}{suffix}")
             for index, measure in enumerate(measures_of(log))
             for span in self.ranges
-            for suffix, template in templates.items()
+            for suffix, function in aggregates.items()
         ]
 
     def _numbered(self, log: DataFrame) -> DataFrame:
         """The log's values with their day number.
 
-        A small sample is broadcast and the log's rows are not shuffled at all. Otherwise they are first
-        reduced to a sum and a count per player and day, so that no player can overload a task of the join.
+        A small sample is broadcast and the log's rows are not shuffled at all. Otherwise they are shuffled
+        once, into a join in which Spark can split a hot player. Only per-player totals move after that.
         """
         if isinstance(log.schema[DAY].dataType, DateType):
             log = log.where(self._days_in_reach)
         values = {f"value_{index}": as_measure(log, measure) for index, measure in enumerate(measures_of(log))}
         rows = log.select(USER, as_date(log, DAY), *values.values()).toDF(USER, DAY, *values)
-        if self._broadcast:
-            joined = rows.join(F.broadcast(self._anchors), USER)
-        else:
-            sums = [F.sum(name).alias(name) for name in values]
-            counts = [F.count(name).alias(f"{name}_count") for name in values]
-            joined = rows.groupBy(USER, DAY).agg(*sums, *counts).join(self._anchors, USER)
+        joined = splittable_join(rows.where(f"{USER} IS NOT NULL"), self._anchors, [USER])
         return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY)).where(self._covered.condition)
 
 

@@ -94,6 +94,11 @@ def daily_activity(events: DataFrame, *rollups: Rollup) -> DataFrame:
     return event_facts(events, rollups).distinct().groupBy(DAY, USER).agg(*measure_columns(rollups))
 
 
+def daily_activity_by_type(facts: DataFrame, rollups: Collection[Rollup]) -> DataFrame:
+    """From `event_facts`, the rows of all roll-ups at once: those of one `event_type` are that roll-up's own."""
+    return facts.distinct().groupBy("event_type", DAY, USER).agg(*measure_columns(rollups))
+
+
 def daily_payments(payments: DataFrame, projects: Collection[int] = BILLING_PROJECTS) -> DataFrame:
     """Money paid and transactions. Payments have no id, so equal rows all count."""
     return (

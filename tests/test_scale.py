@@ -1,20 +1,26 @@
 """Properties of the plans that matter on a cluster, checked on small data."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from attrition import runtime
 from attrition.features.cleaning import Cleaner
 from attrition.features.evidence import Evidence
+from attrition.jobs.staged_load import StagedLoad, activity_rows
 from attrition.operators.dataset import StaticRows, build_dataset
-from attrition.operators.lookback import listed_ranges
+from attrition.operators.lookback import Lookback, listed_ranges
 from attrition.operators.neighbours import nearest_neighbours
 from attrition.operators.profiles import latest_personal_records
+from attrition.operators.records import bounded_sample
 from attrition.operators.rollups import daily_abuser_sessions
+from attrition.operators.vectors import ROWS_PER_TASK_SETTING, settle
 from attrition.plans import audits, datasets, warehouse
+from attrition.sources.tables import Warehouse
 from tests.support import assert_rows, plan_of
 
 
@@ -40,12 +46,32 @@ def test_the_dataset_shuffles_each_source_once_and_stays_in_the_jvm(spark, tiny_
     assert not re.search("Python|Arrow", plan)
 
 
-def test_a_sample_too_large_to_broadcast_is_joined_with_daily_totals(spark, tiny_dir, monkeypatch, settings):
+def test_a_sample_too_large_to_broadcast_costs_each_log_one_shuffle_of_its_rows(spark, tiny_dir, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "1")
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 10)
     plan = plan_of(datasets.build_dataset(spark, tiny_dir))
-    assert "Broadcast" not in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, log_dt", plan)) == 5
+    assert "Broadcast" not in plan and not re.search(r"Exchange hashpartitioning\([^)]*log_dt", plan)
+    assert plan.count("Exchange hashpartitioning(user_id") == 7
+
+
+def test_the_five_event_tables_are_loaded_from_one_scan(spark, tiny_dir, tmp_path):
+    tables, rows_read = Warehouse.from_folder(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    events = tables.game_events.mapInArrow(counted, tables.game_events.schema)
+    load = StagedLoad(replace(tables, game_events=events), str(tmp_path))
+    for name in ("sample", "reports", "logins", "pings", "sessions", "shop"):
+        assert not load.fill(name).isEmpty()
+    assert rows_read.value == tables.game_events.count()
+
+
+def test_events_are_narrowed_to_the_window_and_the_sample_before_they_are_rolled_up(spark, tiny_dir, frame, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(activity_rows(Warehouse.from_folder(spark, tiny_dir), frame("user_id STRING", [("1",)])))
+    assert "GreaterThanOrEqual(event_ts" in plan and plan.rindex("HashAggregate") < plan.index("LeftSemi")
 
 
 @pytest.mark.parametrize(
@@ -78,6 +104,13 @@ def test_tied_versions_of_a_hot_player_are_split_over_tasks(hot_rows):
     assert sizes.sum() == 60_000 and sizes.max() < 6_000
 
 
+def test_the_log_of_a_hot_player_is_split(hot_rows):
+    sample = hot_rows.selectExpr("id AS user_id", "'2019-09-30' AS login_last_dt")
+    means = Lookback(sample).means(hot_rows.selectExpr("user_id", "'2019-09-30' AS log_dt", "id AS x"))
+    assert split_joins(means) == 1
+    assert (means.count(), means.where("user_id = 0").first().x_1) == (40_001, 29_998.5)
+
+
 def test_a_hot_player_and_a_hot_match_are_split(hot_rows):
     events = hot_rows.selectExpr(
         "xxhash64(user_id) AS user_id",
@@ -90,13 +123,13 @@ def test_a_hot_player_and_a_hot_match_are_split(hot_rows):
 
 
 @pytest.mark.parametrize("static_rows", [StaticRows.EVERY, StaticRows.MATCHED])
-def test_the_many_profiles_of_a_hot_player_are_split(hot_rows, static_rows):
+def test_both_the_profiles_and_the_log_of_a_hot_player_are_split(hot_rows, static_rows):
     sample = hot_rows.selectExpr("id AS user_id", "'2019-09-30' AS login_last_dt")
     sources = {
         "profiles": hot_rows.selectExpr("user_id", "md5(string(id)) AS line_no"),
         "log": hot_rows.selectExpr("user_id", "'2019-09-30' AS log_dt", "id AS x"),
     }
-    assert split_joins(build_dataset(sample, sources, static_rows=static_rows)) == 1
+    assert split_joins(build_dataset(sample, sources, static_rows=static_rows)) == 2
 
 
 def test_many_players_with_equal_features_are_split(hot_rows):
@@ -116,6 +149,19 @@ def test_more_columns_take_no_more_jobs(spark, fit):
     assert 0 < jobs(40) <= jobs(2) + 1
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(99, 1), (250, 3), (4050, 41)])
+def test_a_fit_has_as_many_tasks_as_its_rows_need(spark, settings, rows, tasks):
+    settings(ROWS_PER_TASK_SETTING, "100")
+    assert settle(spark.range(rows).toDF("user_id"), rows).rdd.getNumPartitions() == tasks
+
+
+def test_a_bounded_sample_is_thinned_before_it_is_gathered(spark):
+    rows = spark.range(100_000, numPartitions=50)
+    sample = bounded_sample(rows, 100, F.xxhash64("id"))
+    assert sample.collect() == rows.orderBy(F.xxhash64("id")).take(100)
+    assert plan_of(sample).index("TakeOrdered") < plan_of(sample).index("Filter")
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     stored = runtime.materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert spark.conf.get("spark.checkpoint.dir") in stored.getCheckpointFile().get()
