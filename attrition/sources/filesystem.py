@@ -1,6 +1,7 @@
 """Folder listings and marker files on whichever file system Spark reads: local, HDFS or object store."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,29 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which becomes visible only when it is complete."""
+    system, location = _resolve(spark, path)
+    _, unfinished = _resolve(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")
+    with closing(system.create(unfinished)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not system.rename(unfinished, location):
+        raise FileExistsError(f"{path} could not be created")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def _all_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):

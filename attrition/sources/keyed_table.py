@@ -1,73 +1,105 @@
-"""Upserts on plain Parquet.
+"""Upserts on partitioned Parquet.
 
-Each upsert writes only its changed rows, as a numbered folder that counts once its marker file
-exists. Nothing stored is rewritten, so a job that is stopped at any moment loses nothing, and an
-upsert costs what it changes rather than what the table holds.
+Each upsert writes only its changed rows, as a numbered folder that counts once its commit file
+exists. Nothing stored is overwritten, so a job that is stopped at any moment loses nothing. Reading
+or changing some keys touches only the partitions that they fall in.
 """
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators.records import first_per_key, latest_records, splittable_join
-from attrition.runtime import small_frame
-from attrition.sources.filesystem import list_names, write_marker
+from attrition.runtime import materialize, small_frame
+from attrition.sources.filesystem import list_names, read_text, write_text
 from attrition.sources.tables import conform
 
-_VERSION = "version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_VERSION, _PART = "version", "part"
+
+
+def by_bucket(column: str, buckets: int) -> str:
+    """Partitions by a hash of a key column."""
+    return f"pmod(xxhash64(string({column})), {buckets})"
+
+
+def by_day(column: str) -> str:
+    """Partitions by a date among the key columns, as yyyyMMdd."""
+    return f"coalesce(year({column}) * 10000L + month({column}) * 100 + day({column}), 0)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the newest version of a key replaces all of that key's older rows.
 
-    `unique` promises one row per key and version. After `compact_after` upserts the next one writes
-    the whole table as a snapshot, which bounds the number of folders that a reader merges. Folders older
-    than the newest snapshot are no longer read; removing them is left to the storage's retention rules.
+    `partition` is SQL for an integer that follows from the key, and must never change for a table.
+    `unique` promises one row per key and version. A partition with `compact_after` versions is merged
+    into one by the next upsert that touches it. Removing the folders that are then no longer read is
+    left to the storage's retention rules. One job at a time may write.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
+    partition: str = "0"
     unique: bool = True
     compact_after: int = 16
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose key occurs in `keys`."""
-        return self._newest(self._stored(keys))
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace the keys in `rows`. A version that is already stored is skipped."""
-        live = self._live_versions()
-        last = max(live, default=-1)
-        version = last + 1 if version is None else version
-        if version <= last:
+        """The current rows, or only those that match `keys`: the key columns, or some that fix the partition."""
+        live = self._live()
+        if keys is None or not live:
+            return self._newest(self._stored(live, live))
+        stored = self._stored(live, self._parts_of(keys))
+        return self._newest(splittable_join(stored, keys.distinct(), keys.columns, "left_semi"))
+
+    def batches(self) -> set[int]:
+        """The numbers of the batches that have been applied."""
+        return {int(batch) for name in self._commits() for batch in name.split("_")[1:]}
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or replace the keys in `rows`. Batches may come in any order; one that was applied is skipped."""
+        if batch in self.batches():
             return
-        rows, kind = conform(rows, self.schema), _CHANGES
-        if len(live) >= self.compact_after:
-            rows = self._newest(self._stored().unionByName(rows.withColumn(_VERSION, F.lit(version))))
-            kind = _SNAPSHOT
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        write_marker(self.spark, f"{self.path}/_commits/{version}.{kind}")
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
-
-    def _live_versions(self) -> list[int]:
-        markers = [name.split(".") for name in list_names(self.spark, f"{self.path}/_commits")]
-        base = max((int(version) for version, kind in markers if kind == _SNAPSHOT), default=0)
-        return [int(version) for version, _ in markers if int(version) >= base]
-
-    def _stored(self, keys: DataFrame | None = None) -> DataFrame:
+        live, version, rows = self._live(), len(self._commits()), conform(rows, self.schema)
+        due = {part for part, versions in live.items() if len(versions) >= self.compact_after}
+        if due:
+            rows = materialize(rows)
+            due &= self._parts_of(rows)
+            rows = self._newest(self._stored(live, due).unionByName(rows.withColumn(_VERSION, F.lit(version))))
+
+        folder = f"{self.path}/{_VERSION}={version}"
+        placed = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder, partitionBy=_PART)
+        for part in (name.removeprefix(f"{_PART}=") for name in list_names(self.spark, folder)):
+            live[part] = [version] if part in due else [*live.get(part, ()), version]
+        name = f"{version:012}" if batch is None else f"{version:012}_{batch}"
+        write_text(self.spark, f"{self.path}/_commits/{name}", json.dumps({"partition": self.partition, "live": live}))
+
+    def _commits(self) -> list[str]:
+        return list_names(self.spark, f"{self.path}/_commits")
+
+    def _live(self) -> dict[str, list[int]]:
+        """The versions that make up each partition."""
+        if not (commits := self._commits()):
+            return {}
+        commit = json.loads(read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+        if commit["partition"] != self.partition:
+            raise ValueError(f"{self.path} is partitioned by {commit['partition']}, not by {self.partition}")
+        return commit["live"]
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.selectExpr(f"string({self.partition})").distinct().collect()}
+
+    def _stored(self, live: dict[str, list[int]], parts: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, {_VERSION} BIGINT"
-        folders = [self._folder(version) for version in self._live_versions()]
+        folders = [f"{self.path}/{_VERSION}={number}/{_PART}={part}" for part in parts for number in live.get(part, ())]
         if not folders:
             return small_frame(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored if keys is None else splittable_join(stored, keys, self.key, "left_semi")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(_PART)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         if self.unique:

@@ -2,44 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.columns import DAY, USER
-from attrition.operators.records import splittable_join
 from attrition.operators.rollups import ALL_ACTIVITY, Rollup, event_facts, measure_columns
-from attrition.runtime import small_frame, together
-from attrition.sources.keyed_table import KeyedTable
-from attrition.sources.staging import StagingTable
+from attrition.runtime import materialize, small_frame
+from attrition.sources.keyed_table import KeyedTable, by_day
 from attrition.sources.tables import SCHEMAS
 
 
 class DailyActivityTable:
     """One row per player and day, with the roll-ups' measures and the `last_delivery` that touched it.
 
-    Ratios can't be corrected from their old value, so the few facts of every event are kept in a
-    ledger. A delivery is appended to it, and only the player-days that it touches are rolled up
-    again. Copies count once in a roll-up, so repeating a delivery, whole or in part, is harmless.
+    Ratios can't be corrected from their old value, so the few facts of every event are kept, once,
+    in a ledger. Only the player-days that a delivery changes are rolled up again. Both tables are
+    partitioned by day, and a delivery that brings nothing new writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rollups: Sequence[Rollup] = ALL_ACTIVITY):
         self._rollups = rollups
         no_facts = self._facts(small_frame(spark, [], SCHEMAS["game_events"]), 0)
-        self._ledger = StagingTable(spark, f"{folder}/ledger", no_facts.schema.toDDL())
-        self._days = KeyedTable(spark, f"{folder}/days", self._roll_up(no_facts).schema.toDDL(), (DAY, USER))
+        self._event = tuple(no_facts.drop("delivery").columns)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", no_facts.schema.toDDL(), self._event, by_day(DAY))
+        day_schema = self._roll_up(no_facts).schema.toDDL()
+        self._days = KeyedTable(spark, f"{folder}/days", day_schema, (DAY, USER), by_day(DAY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a delivery of game events. Deliveries may come in any order."""
-        facts = self._facts(batch, batch_id)
-        # Sorted by day, the ledger's row groups can be skipped for all the days that a delivery leaves alone.
-        _, days = together(
-            lambda: self._ledger.append(facts.sortWithinPartitions(DAY)),
-            lambda: [day for (day,) in facts.select(DAY).distinct().collect()],
-        )
-        if days:
-            on_those_days = self._ledger.read().where(F.col(DAY).isin(days))
-            touched = splittable_join(on_those_days, facts.select(DAY, USER).distinct(), [DAY, USER], "left_semi")
-            self._days.upsert(self._roll_up(touched))
+        delivered = self._facts(batch, batch_id)
+        known = self._ledger.read(delivered.select(DAY, USER)).withColumn("stored", F.col("delivery"))
+        is_news = F.expr("max(delivery) IS DISTINCT FROM max(stored) AS is_news")
+        merged = known.unionByName(delivered, allowMissingColumns=True).groupBy(*self._event)
+        facts = materialize(merged.agg(F.max("delivery").alias("delivery"), is_news))
+        if not facts.where("is_news").isEmpty():
+            # The ledger comes last: until it is written, a repeated delivery still counts as news.
+            self._days.upsert(self._roll_up(facts, F.bool_or("is_news").alias("changed")).where("changed"))
+            self._ledger.upsert(facts.where("is_news"))
+
+    def batches(self) -> set[int]:
+        """None is ever skipped by its number, since events are recognised by their content."""
+        return set()
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -47,6 +50,6 @@ class DailyActivityTable:
     def _facts(self, events: DataFrame, delivery: int) -> DataFrame:
         return event_facts(events, self._rollups).withColumn("delivery", F.lit(delivery).cast("int"))
 
-    def _roll_up(self, facts: DataFrame) -> DataFrame:
-        once = facts.groupBy(*facts.drop("delivery").columns).agg(F.max("delivery").alias("delivery"))
-        return once.groupBy(DAY, USER).agg(*measure_columns(self._rollups), F.max("delivery").alias("last_delivery"))
+    def _roll_up(self, facts: DataFrame, *extra: Column) -> DataFrame:
+        last_delivery = F.max("delivery").alias("last_delivery")
+        return facts.groupBy(DAY, USER).agg(*measure_columns(self._rollups), last_delivery, *extra)

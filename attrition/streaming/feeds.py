@@ -10,13 +10,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from attrition.sources.filesystem import list_names
 from attrition.sources.tables import SCHEMAS
 
+# Tables of players are cut into this many partitions unless told otherwise. Aim for a gigabyte or so in each.
+BUCKETS = 8
+
 
 class LiveTable(Protocol):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take a batch in. Taking it again changes nothing."""
 
+    def batches(self) -> set[int]:
+        """The batch numbers that the table would skip, because it has taken them."""
+
     def read(self) -> DataFrame:
         """The current rows."""
 
@@ -31,7 +38,10 @@ def keep_current(stream: DataFrame, table: LiveTable, checkpoint: str, every: st
     """Start feeding a table: until the stream has nothing more, or for good at an interval such as "1 hour".
 
     A table and its checkpoint belong together. Starting again with both resumes where the last run stopped.
+    A new checkpoint would number its batches from 0 again, so it is refused for a table that has some.
     """
+    if table.batches() and not list_names(stream.sparkSession, f"{checkpoint}/offsets"):
+        raise ValueError(f"The table has taken batches that the checkpoint {checkpoint} does not know of")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(table.apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

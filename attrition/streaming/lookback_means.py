@@ -8,28 +8,39 @@ from pyspark.sql import functions as F
 from attrition.columns import DAY, USER
 from attrition.functions.sql_text import quote
 from attrition.operators.lookback import WEEKS, DayRange, Lookback
-from attrition.sources.keyed_table import KeyedTable
+from attrition.sources.keyed_table import KeyedTable, by_bucket
+from attrition.streaming.feeds import BUCKETS
 
 
 class LookbackTable:
     """One row per active sampled player. Each mean is stored as a sum and a count, to which a batch adds."""
 
-    def __init__(self, sample: DataFrame, folder: str, measures: Sequence[str], ranges: Sequence[DayRange] = WEEKS):
+    def __init__(
+        self,
+        sample: DataFrame,
+        folder: str,
+        measures: Sequence[str],
+        ranges: Sequence[DayRange] = WEEKS,
+        buckets: int = BUCKETS,
+    ):
         self._lookback = Lookback(sample, ranges)
         self._measures = measures
         self._means = [f"{measure}_{span.name}" for measure in measures for span in ranges]
         self._totals = [quote(name + part) for name in self._means for part in ("_sum", "_count")]
         id_type = sample.schema[USER].dataType.simpleString()
         schema = ", ".join([f"{USER} {id_type}", *[f"{name} DOUBLE" for name in self._totals]])
-        self._table = KeyedTable(sample.sparkSession, folder, schema, (USER,))
+        self._table = KeyedTable(sample.sparkSession, folder, schema, (USER,), by_bucket(USER, buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch of log rows. Batch ids must rise; one that was already added is skipped."""
+        """Add a batch of log rows. Batches may come in any order; one that was already added is skipped."""
         added = self._lookback.totals(batch.select(USER, DAY, *self._measures))
-        stored = self._table.read(batch.select(USER).distinct())
+        stored = self._table.read(batch.select(USER))
         sums = [F.expr(f"sum({name}) AS {name}") for name in self._totals]
         self._table.upsert(stored.unionByName(added).groupBy(USER).agg(*sums), batch_id)
 
+    def batches(self) -> set[int]:
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
             USER,

@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrition.columns import USER
 from attrition.operators.profiles import latest_personal_records
-from attrition.sources.keyed_table import KeyedTable
+from attrition.sources.keyed_table import KeyedTable, by_bucket
 from attrition.sources.tables import SCHEMAS
+from attrition.streaming.feeds import BUCKETS
 
 
 class PersonalRecordTable:
     """The newest versions of each player, with ties and repeated rows, however the input was cut."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, SCHEMAS["personal_data"], (USER,), unique=False)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        schema = SCHEMAS["personal_data"]
+        self._table = KeyedTable(spark, folder, schema, (USER,), by_bucket(USER, buckets), unique=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Let a batch compete with its players' stored rows. A batch id that was already merged is skipped."""
-        stored = self._table.read(batch.select(USER).distinct())
+        stored = self._table.read(batch.select(USER))
         self._table.upsert(latest_personal_records(stored.unionByName(batch)), batch_id)
 
+    def batches(self) -> set[int]:
+        return self._table.batches()
+
     def read(self) -> DataFrame:
         return self._table.read()

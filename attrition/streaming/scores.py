@@ -4,19 +4,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.columns import LABEL, USER, unlabelled
+from attrition.columns import DAY, LABEL, USER, unlabelled
 from attrition.jobs.scoring import CHURN_PROBABILITY, predictions
 from attrition.modelling.model import ChurnModel
+from attrition.operators.cohort import restrict_to_players
 from attrition.operators.dataset import build_dataset
 from attrition.operators.lookback import WEEKS, DayRange
-from attrition.sources.keyed_table import KeyedTable
+from attrition.runtime import materialize
+from attrition.sources.keyed_table import KeyedTable, by_bucket
+from attrition.streaming.feeds import BUCKETS
 
 
 class ScoreTable:
     """The latest score of each unlabelled player, by a model that was saved with its cleaning stage.
 
-    Nothing is refitted, so a score is the same however the stream is cut. Every batch scans the
-    static `sources` for its players' features, so batches should be large and few.
+    Nothing is refitted, so a score is the same however the stream is cut. Only the batch's players
+    are ranked and aggregated, but finding them scans the `sources`, so batches should be large and few.
     """
 
     def __init__(
@@ -26,16 +29,28 @@ class ScoreTable:
         model_folder: str,
         sources: Mapping[str, DataFrame],
         ranges: Sequence[DayRange] = WEEKS,
+        buckets: int = BUCKETS,
     ):
         self._model = ChurnModel.load(spark, model_folder)
         self._sources = sources
         self._ranges = ranges
-        self._table = KeyedTable(spark, folder, f"{USER} STRING, {LABEL} INT, {CHURN_PROBABILITY} DOUBLE", (USER,))
+        schema = f"{USER} STRING, {LABEL} INT, {CHURN_PROBABILITY} DOUBLE"
+        self._table = KeyedTable(spark, folder, schema, (USER,), by_bucket(USER, buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Score a batch of sample rows. A batch id that was already stored is skipped."""
+        if batch_id in self.batches():
+            return
         players = unlabelled(batch) if LABEL in batch.columns else batch
-        self._table.upsert(predictions(self._model, build_dataset(players, self._sources, self._ranges)), batch_id)
+        sources = {
+            name: source if DAY in source.columns else restrict_to_players(source, players)
+            for name, source in self._sources.items()
+        }
+        dataset = materialize(build_dataset(players, sources, self._ranges))
+        self._table.upsert(predictions(self._model, dataset), batch_id)
+
+    def batches(self) -> set[int]:
+        return self._table.batches()
 
     def read(self) -> DataFrame:
         return self._table.read()

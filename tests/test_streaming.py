@@ -1,12 +1,16 @@
 """The live tables against their batch counterparts, with late data, repeats and a crash between batches."""
 
+from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from attrition.columns import unlabelled
+from attrition.columns import ANCHOR, DAY, unlabelled
+from attrition.functions.parsing import parse_date
 from attrition.jobs.scoring import predictions, train_and_save
 from attrition.modelling.classifiers import BoostedTrees
 from attrition.operators.lookback import Lookback, measures_of
@@ -34,9 +38,29 @@ class CrashAfterSecondBatch:
         if batch_id == 1:
             raise RuntimeError("made-up crash")
 
+    def batches(self) -> set[int]:
+        return self.table.batches()
+
+
+@contextmanager
+def unreadable(files: list[Path]):
+    """Replaces files, for a while, by made-up damage that a scan would trip over."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_text("damage")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+@pytest.fixture(params=["streamed", "numbered backwards"])
+def stream_into(spark, awkward_dir, tmp_path, request):
+    def deliver_backwards(table: LiveTable, name: str) -> DataFrame:
+        rows = read_table(spark, awkward_dir, name)
+        for number in (1, 0, 1):
+            table.apply(rows.where(F.pmod(F.hash(*rows.columns), 2) == number), number)
+        return table.read()
 
-@pytest.fixture
-def stream_into(spark, awkward_dir, tmp_path):
     def stream(table: LiveTable, name: str) -> DataFrame:
         files, checkpoint = str(tmp_path / "files"), str(tmp_path / "checkpoint")
         read_table(spark, awkward_dir, name).repartition(3).write.parquet(files)
@@ -46,7 +70,7 @@ def stream_into(spark, awkward_dir, tmp_path):
         keep_current(feed, table, checkpoint).awaitTermination()
         return table.read()
 
-    return stream
+    return stream if request.param == "streamed" else deliver_backwards
 
 
 def test_daily_activity(spark, awkward_dir, tmp_path, stream_into):
@@ -58,7 +82,10 @@ def test_daily_activity(spark, awkward_dir, tmp_path, stream_into):
 def test_lookback_means(spark, awkward_dir, tmp_path, stream_into):
     sample, log = (read_table(spark, awkward_dir, name) for name in ("raw_sample", "raw_sessions"))
     streamed = stream_into(LookbackTable(sample, str(tmp_path / "table"), measures_of(log)), "raw_sessions")
-    assert_rows(streamed.dropna(thresh=2), Lookback(sample).means(log).dropna(thresh=2).collect())
+    anchored, dated = (rows.where(parse_date(day).isNotNull()) for rows, day in ((sample, ANCHOR), (log, DAY)))
+    expected = Lookback(anchored).means(dated).collect()
+    assert {row.user_id for row in expected} == {row.user_id for row in anchored.join(dated, "user_id").collect()}
+    assert_rows(streamed, expected)
 
 
 def test_personal_records(spark, awkward_dir, tmp_path, stream_into):
@@ -81,3 +108,37 @@ def test_deliveries_may_overlap_repeat_be_empty_and_come_in_any_order(spark, awk
     assert_rows(table.read().drop("last_delivery"), daily_activity(events, SESSIONS).collect())
     touched_last = daily_activity(events.where("event_id % 3 = 0"), SESSIONS)
     assert table.read().where("last_delivery = 3").count() == touched_last.count()
+
+
+def test_a_delivery_leaves_other_days_alone_and_a_repeated_one_writes_nothing(spark, tiny_dir, tmp_path):
+    events, table = read_table(spark, tiny_dir, "game_events"), DailyActivityTable(spark, str(tmp_path), [SESSIONS])
+    is_late = F.expr("date(event_ts) = '2019-09-05' AND event_id % 2 = 0")
+    table.apply(events.where(~is_late), 1)
+    earlier = set(tmp_path.rglob("*.parquet"))
+    with unreadable([file for file in earlier if file.parent.name != "part=20190905"]):
+        table.apply(events.where(is_late), 2)
+        files = set(tmp_path.rglob("*"))
+        table.apply(events.where(is_late), 2)
+    assert set(tmp_path.rglob("*")) == files
+    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - earlier} == {"part=20190905"}
+    assert_rows(table.read().drop("last_delivery"), daily_activity(events, SESSIONS).collect())
+
+
+def test_a_batch_leaves_the_buckets_of_other_players_alone(spark, tiny_dir, tmp_path):
+    versions, table = read_table(spark, tiny_dir, "personal_data"), PersonalRecordTable(spark, str(tmp_path))
+    one_player = versions.where(F.col("user_id") == versions.first().user_id)
+    table.apply(one_player, 0)
+    (own,) = {file.parent.name for file in tmp_path.rglob("*.parquet")}
+    table.apply(versions, 1)
+    earlier = set(tmp_path.rglob("*.parquet"))
+    with unreadable([file for file in earlier if file.parent.name != own]):
+        table.apply(one_player, 2)
+    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - earlier} == {own}
+    assert_rows(table.read(), latest_personal_records(versions.union(one_player).union(one_player)).collect())
+
+
+def test_a_new_checkpoint_is_refused_for_a_table_with_batches(spark, tiny_dir, tmp_path):
+    table = PersonalRecordTable(spark, str(tmp_path / "table"))
+    table.apply(read_table(spark, tiny_dir, "personal_data"), 0)
+    with pytest.raises(ValueError, match="does not know"):
+        keep_current(read_feed(spark, str(tmp_path), "personal_data"), table, str(tmp_path / "checkpoint"))
