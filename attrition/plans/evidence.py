@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrition.columns import labelled
 from attrition.features.binning import MAX_BINS, edge_table
 from attrition.features.encoding import EvidenceEncoder
-from attrition.features.evidence import Evidence, information_values
+from attrition.features.evidence import Evidence
 from attrition.plans.common import pack_means, profiled, raw_dataset
 from attrition.runtime import materialize
 from attrition.selection.ranking import select_by_information_value
@@ -34,7 +34,7 @@ def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's information value, and whether it is useful without being suspiciously strong."""
-    return select_by_information_value(information_values(_evidence(spark, data_dir).all_bins()))
+    return select_by_information_value(_evidence(spark, data_dir).information_values())
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
