@@ -1,7 +1,8 @@
 """Semicolon-separated UTF-8 text with a header, plain or gzip.
 
 A path is one file or a folder of parts. Writers always produce a folder, so that writing and
-reading stay parallel although a gzip file cannot be split.
+reading stay parallel although a gzip file cannot be split. A large delivered file is split where
+that is safe; otherwise one task cuts it into fields, and these are spread before they are typed.
 """
 
 import logging
@@ -9,6 +10,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from attrition.columns import ANCHOR, DAY, USER
 from attrition.functions.parsing import DECIMAL_PATTERN, is_missing, parse_as, require_dates
 from attrition.functions.sql_text import quote
-from attrition.sources.filesystem import check_replaceable, exists, require_path
+from attrition.sources.filesystem import check_replaceable, exists, require_path, stored_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line on which every quoted field also ends.
+_FIELD = r'''(?:"(?:[^"]++|"")*+"|(?!")[^;]*+)'''
+_WHOLE_ROW = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+
 _WRITING = {
     "zlib.compress.level": "BEST_SPEED",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -66,20 +72,36 @@ def export_table(spark: SparkSession, table: DataFrame | str, folder: str, compr
     return read_export(spark, folder, frame.schema)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str, *, separator: str = ";") -> DataFrame:
-    """Read what `write_delimited` wrote without loss: only `\\N` is null, and damage is an error."""
-    options = _DIALECT | {"sep": separator, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | str, *, separator: str = ";", multiline: bool = True
+) -> DataFrame:
+    """Read what `write_delimited` wrote without loss: only `\\N` is null, and damage is an error.
+
+    Each part is read by one task, as it was written. Without `multiline`, plain parts can be split further.
+    """
+    options = _DIALECT | {"sep": separator, "multiLine": multiline, "lineSep": "\n", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_fields(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read every field as text, under the names in the header.
+def read_fields(
+    spark: SparkSession, path: str, *, multiline: bool | None = None, position: str | None = None
+) -> DataFrame:
+    """Read every field as text, under the names in the header. A column `position` sorts the rows as the files do.
 
-    Turn `multiline` off for large plain files without quoted line breaks; Spark can then split them.
+    `multiline` says whether quoted fields may hold line breaks, which keeps plain files from being
+    split. By default, a source with too few files for its size is scanned to find out.
     """
     require_path(spark, path, "Delimited source")
-    options = _DIALECT | {"multiLine": multiline, "enforceSchema": False, "recursiveFileLookup": True}
-    return spark.read.options(**options).csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, recursiveFileLookup=True)
+    fields = reader.csv(path, multiLine=multiline is not False)
+    tasks = stored_bytes(spark, path) // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_crowded = tasks > 1 and tasks > fields.rdd.getNumPartitions()
+    if is_crowded and multiline is None and _can_be_split(fields):
+        fields = reader.csv(path, multiLine=False)
+    if position and position not in fields.columns:
+        place = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+        fields = fields.withColumn(position, F.format_string("%s %020d %020d", *place))
+    return fields.repartition(tasks) if is_crowded and tasks > fields.rdd.getNumPartitions() else fields
 
 
 def read_delimited(
@@ -89,26 +111,31 @@ def read_delimited(
     *,
     strict: bool = False,
     flag_malformed: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
+    verbatim_text: bool = False,
 ) -> DataFrame:
     """Read a delivered source into typed rows, by the given schema or one inferred from all values.
 
-    With `strict`, a missing or unreadable date in any row is an error.
+    With `strict`, a missing or unreadable date in any row is an error. See `parse_fields` for the rest.
     """
     fields = read_fields(spark, path, multiline=multiline)
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else infer_types(fields)
     if strict:
         require_dates(fields, [name for name, data_type in types.items() if data_type == DateType()])
-    return parse_fields(fields, types, flag_malformed=flag_malformed)
+    return parse_fields(fields, types, flag_malformed=flag_malformed, verbatim_text=verbatim_text)
 
 
-def parse_fields(fields: DataFrame, types: Mapping[str, DataType], *, flag_malformed: bool = False) -> DataFrame:
+def parse_fields(
+    fields: DataFrame, types: Mapping[str, DataType], *, flag_malformed: bool = False, verbatim_text: bool = False
+) -> DataFrame:
     """Give text fields their types. Null tokens and unreadable values become null.
 
     With `flag_malformed`, a column `malformed` marks the rows in which something other than a null
-    token was unreadable.
+    token was unreadable. With `verbatim_text`, only `\\N` and the empty string are null in text columns.
     """
     values = {name: parse_as(name, data_type) for name, data_type in types.items()}
+    if verbatim_text:
+        values |= {name: F.nullif(F.col(quote(name)), F.lit("")) for name in types if types[name] == StringType()}
     columns = [value.alias(name) for name, value in values.items()]
     if flag_malformed:
         unreadable = [value.isNull() & ~is_missing(name) for name, value in values.items()]
@@ -138,3 +165,12 @@ def profile_fields(fields: DataFrame) -> dict[str, ColumnProfile]:
 def infer_types(fields: DataFrame) -> dict[str, DataType]:
     """The type of each text column, judged by all of its values."""
     return {name: profile.data_type for name, profile in profile_fields(fields).items()}
+
+
+def _can_be_split(fields: DataFrame) -> bool:
+    """Whether all files are plain and none has a line break within a field. The scan itself is split."""
+    files = fields.inputFiles()
+    if any(file.endswith(".gz") for file in files):
+        return False
+    lines = fields.sparkSession.read.text([unquote(file) for file in files])
+    return lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_ROW)).isEmpty()

@@ -8,11 +8,11 @@ import pytest
 
 from attrition.functions.parsing import NULL_TOKENS
 from attrition.sources import keyed_table
-from attrition.sources.delimited import export_table, read_delimited, write_delimited
+from attrition.sources.delimited import export_table, read_delimited, read_fields, write_delimited
 from attrition.sources.folders import SourceFolder
-from attrition.sources.keyed_table import KeyedTable
+from attrition.sources.keyed_table import KeyedTable, by_bucket
 from attrition.sources.staging import StagingTable
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_an_export_reads_back_without_loss(spark, frame, tmp_path, settings):
@@ -55,6 +55,21 @@ def test_plain_and_gzip_files_are_read_alike(spark, tmp_path):
         read_delimited(spark, str(tmp_path), schema, strict=True)
 
 
+@pytest.mark.parametrize(
+    ("name", "note", "is_split"), [("a b.csv", 'x;"y', True), ("a.csv", 'x\n"y', False), ("a.csv.gz", "x", False)]
+)
+def test_a_large_file_is_typed_by_several_tasks(spark, tmp_path, settings, name, note, is_split):
+    settings("spark.sql.files.maxPartitionBytes", "2000")
+    quoted = '"' + note.replace('"', '""') + '"'
+    text = "\n".join(["n;note", *[f"{n};{quoted if n % 700 == 0 else 'plain'}" for n in range(5000)]]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    rows = read_delimited(spark, str(tmp_path / name), "n INT, note STRING")
+    assert rows.rdd.getNumPartitions() > 4 and ("Exchange" not in plan_of(rows)) == is_split
+    assert_rows(rows, [(n, note if n % 700 == 0 else "plain") for n in range(5000)])
+    in_order = read_fields(spark, str(tmp_path / name), position="place").orderBy("place")
+    assert [int(row.n) for row in in_order.collect()] == list(range(5000))
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     lines = ["1;1;1;1;"] * 500 + ["2;+2;9223372036854775808;x;None"]
     (tmp_path / "sample.csv").write_text("\n".join(["user_id;whole;huge;stray;empty", *lines]))
@@ -116,9 +131,24 @@ def test_an_unfinished_upsert_is_invisible_and_a_finished_one_is_not_repeated(sp
     table = KeyedTable(spark, str(tmp_path), "k INT, v INT", ("k",))
     table.upsert(frame("k INT, v INT", [(1, 1)]), 0)
     with monkeypatch.context() as crash:
-        crash.setattr(keyed_table, "write_marker", lambda *_: None)
+        crash.setattr(keyed_table, "write_text", lambda *_: None)
         table.upsert(frame("k INT, v INT", [(1, 2), (2, 2)]), 1)
     assert_rows(table.read(), [(1, 1)])
     table.upsert(frame("k INT, v INT", [(1, 3)]), 1)
     table.upsert(frame("k INT, v INT", [(1, 4)]), 1)
     assert_rows(table.read(), [(1, 3)])
+
+
+def test_a_table_keeps_its_partitioning(spark, frame, tmp_path):
+    KeyedTable(spark, str(tmp_path), "k INT", ("k",), by_bucket("k", 4)).upsert(frame("k INT", [(1,)]))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        KeyedTable(spark, str(tmp_path), "k INT", ("k",), by_bucket("k", 5)).read()
+
+
+def test_only_the_touched_partitions_are_compacted(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k INT, v INT", ("k",), "k % 2", compact_after=2)
+    for changes in ([(0, 0), (1, 0)], [(2, 1), (3, 1)], [(3, 2)]):
+        table.upsert(frame("k INT, v INT", changes))
+    assert_rows(table.read(), [(0, 0), (1, 0), (2, 1), (3, 2)])
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"version=0/part=0", "version=1/part=0", "version=2/part=1"}
