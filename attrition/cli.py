@@ -3,26 +3,30 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from attrition.features.cleaning import light_cleaner
+from attrition.features.cleaning import Cleaner, light_cleaner
+from attrition.features.preparation import Preparation
 from attrition.functions.dates import Period
 from attrition.jobs.cleaning import clean_file
 from attrition.jobs.end_to_end import predict_churn, tune_and_predict_churn
-from attrition.jobs.extraction import extract
+from attrition.jobs.extraction import Ranges, extract, extract_folder
 from attrition.jobs.scoring import score_to_files, train_and_save
 from attrition.jobs.staged_load import TABLES, LoadSettings, StagedLoad
 from attrition.modelling.classifiers import BoostedTrees
 from attrition.modelling.search import BOOSTING_GRID
 from attrition.operators.cohort import CohortRules
-from attrition.operators.lookback import regular_ranges
+from attrition.operators.dataset import StaticRows
+from attrition.operators.lookback import DayRange, anchor_span, listed_ranges, period_ranges, regular_ranges
 from attrition.operators.oversampling import Oversampling
 from attrition.runtime import materialize
+from attrition.selection.methods import KINDS, MOST_INFORMATIVE, Selector
 from attrition.session import local_session, submitted_session
-from attrition.sources.datasets import read_dataset
+from attrition.sources.datasets import PARQUET, read_dataset
+from attrition.sources.folders import SAMPLE
 from attrition.sources.tables import Warehouse
 
 
@@ -43,10 +47,13 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the train and test datasets from folders of sources."""
-    ranges = regular_ranges(args.days, args.ranges, less=args.less, more=args.more)
-    options = {"strict": args.strict, "multiline": args.multiline, "parquet": args.parquet}
-    extract(spark, args.sources, args.output, ranges, **options)
+    """Build datasets from the train and test folders of sources, or one dataset from one folder."""
+    options = {name: getattr(args, name) for name in ("sample", "static_rows", "strict", "multiline")}
+    if args.one_folder:
+        output = args.output.rstrip("/").removesuffix(PARQUET) + PARQUET if args.parquet else args.output
+        extract_folder(spark, args.sources, output, _ranges(args), **options)
+    else:
+        extract(spark, args.sources, args.output, _ranges(args), parquet=args.parquet, **options)
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,9 +62,15 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit cleaning, scaling and boosted trees on an uncleaned dataset, and save them."""
+    """Prepare an uncleaned dataset, select features, fit boosted trees, and save it all as one model."""
+
+    def selected(players: DataFrame) -> list[str]:
+        options = {"correlation": {"threshold": args.threshold}, "mutual_information": {"count": args.top}}
+        return Selector(players, oversampling=_oversampling(args)).select(args.select, **options.get(args.select, {}))
+
     dataset = materialize(read_dataset(spark, args.dataset))
-    train_and_save(dataset, args.model, _classifier(args), oversampling=_oversampling(args))
+    options = {"preparation": _preparation(args), "oversampling": _oversampling(args)}
+    train_and_save(dataset, args.model, _classifier(args), features=args.select and selected, **options)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,15 +80,13 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole chain from source folders to predictions, with validation."""
-    options = {"classifier": _classifier(args), "oversampling": _oversampling(args), "parquet": args.parquet}
-    predict_churn(spark, args.sources, args.output, **options)
+    options = {"classifier": _classifier(args), "preparation": _preparation(args)}
+    predict_churn(spark, args.sources, args.output, **options, **_chain_options(args))
 
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the chain from stored datasets to predictions, with a parameter search."""
-    grid = {name: getattr(args, name) for name in BOOSTING_GRID}
-    options = {"grid": grid, "oversampling": _oversampling(args), "parquet": args.parquet}
-    tune_and_predict_churn(spark, args.datasets, args.output, **options)
+    tune_and_predict_churn(spark, args.datasets, args.output, grid=_model_parameters(args), **_chain_options(args))
 
 
 def parser() -> argparse.ArgumentParser:
@@ -103,18 +114,35 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--partition-by-day", action="store_true", help="store each day in a folder of its own")
 
     options = command(build, "sources", "output")
-    options.add_argument("--days", type=int, default=7, help="days per look-back range")
+    options.add_argument("--one-folder", action="store_true", help="`sources` holds the files, not train and test")
+    options.add_argument("--sample", default=SAMPLE, help="the name of the source that lists the players")
+    options.add_argument("--static-rows", type=StaticRows, default=StaticRows.FIRST, metavar="{first,every,matched}")
+    spans = options.add_mutually_exclusive_group()
+    spans.add_argument("--days", type=int, default=7, help="days per look-back range")
+    spans.add_argument("--listed", nargs="+", type=day_span, metavar="FIRST:LAST", help="ranges; the anchor is day 1")
+    spans.add_argument("--period", **window, help="share out the days of this period, both ends included")
+    spans.add_argument("--anchor-period", action="store_true", help="share out the period that the anchors span")
     options.add_argument("--ranges", type=int, default=4, help="number of look-back ranges")
-    options.add_argument("--less", **switch, help="add the means of the days after the anchor")
+    options.add_argument("--less", **switch, help="add the means of the days after all ranges")
     options.add_argument("--more", **switch, help="add the means of the days before all ranges")
     options.add_argument("--strict", action="store_true", help="fail on a missing or malformed date")
-    options.add_argument("--multiline", **switch, help="allow line breaks in fields; plain files then can't be split")
+    options.add_argument("--multiline", **switch | {"default": None}, help="fields hold line breaks; default: find out")
 
     command(clean, "dataset", "output").add_argument("--round-missing-age", **switch)
-    _add_training_options(command(train, "dataset", "model"), search=False)
+
+    options = command(train, "dataset", "model")
+    options.add_argument("--select", choices=KINDS, help="how to select features; default: keep all")
+    options.add_argument("--top", type=int, default=MOST_INFORMATIVE, help="features kept by mutual information")
+    _add_preparation_options(options, clusters=0, components=0)
+    _add_training_options(options, threshold=0.01)
+
     command(score, "dataset", "model", "output")
-    _add_training_options(command(predict, "sources", "output"), search=False)
-    _add_training_options(command(tune, "datasets", "output"), search=True)
+
+    options = command(predict, "sources", "output")
+    _add_preparation_options(options, clusters=4, components=3)
+    _add_training_options(options, threshold=0.02)
+
+    _add_training_options(command(tune, "datasets", "output"), threshold=0.01, search=True)
     for job in (build, predict, tune):
         commands.choices[job.__name__].add_argument("--parquet", action="store_true", help="keep datasets as Parquet")
     return root
@@ -128,16 +156,54 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.job(spark, args)
 
 
-def _add_training_options(options: argparse.ArgumentParser, *, search: bool) -> None:
-    for name, values in BOOSTING_GRID.items():
-        how = {"nargs": "+", "default": values} if search else {"default": getattr(BoostedTrees, name)}
-        options.add_argument(f"--{name.replace('_', '-')}", type=type(values[0]), **how)
+def day_span(text: str) -> tuple[int, int]:
+    first, last = map(int, text.split(":"))
+    return first, last
+
+
+def _add_preparation_options(options: argparse.ArgumentParser, *, clusters: int, components: int) -> None:
+    options.add_argument("--clusters", type=int, default=clusters, help="k-means flags to add")
+    options.add_argument("--components", type=int, default=components, help="components of the weak features to add")
+    options.add_argument("--weak-threshold", type=float, default=0.05, help="a weak feature correlates by less")
+    options.add_argument("--exclude", nargs="+", default=(), metavar="NAME", help="columns or families not to clean")
+
+
+def _add_training_options(options: argparse.ArgumentParser, *, threshold: float, search: bool = False) -> None:
+    for name, default in asdict(BoostedTrees()).items():
+        how = {"nargs": "+", "default": BOOSTING_GRID.get(name, (default,))} if search else {"default": default}
+        options.add_argument(f"--{name.replace('_', '-')}", type=type(default), **how, help="default: %(default)s")
+    options.add_argument("--threshold", type=float, default=threshold, help="least correlation of a selected feature")
     options.add_argument("--ratio", type=float, default=Oversampling.ratio, help="minority to majority, once balanced")
     options.add_argument("--tolerance", type=float, default=0.0, help="allow approximate neighbours, such as 0.05")
 
 
+def _ranges(args: argparse.Namespace) -> Ranges:
+    def of_sample(sample: DataFrame) -> Sequence[DayRange]:
+        if args.period or args.anchor_period:
+            spans = period_ranges(*args.period or anchor_span(sample), args.ranges)
+        else:
+            spans = regular_ranges(args.days, args.ranges, less=False, more=False)
+        bounds = args.listed or [(span.first, span.last) for span in spans]
+        return listed_ranges(bounds, less=args.less, more=args.more)
+
+    return of_sample
+
+
+def _preparation(args: argparse.Namespace) -> Preparation:
+    counts = {"clusters": args.clusters, "components": args.components}
+    return Preparation(Cleaner(exclude=args.exclude), **counts, weak_threshold=args.weak_threshold, seed=args.seed)
+
+
+def _chain_options(args: argparse.Namespace) -> dict:
+    return {"threshold": args.threshold, "oversampling": _oversampling(args), "parquet": args.parquet}
+
+
+def _model_parameters(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in asdict(BoostedTrees())}
+
+
 def _classifier(args: argparse.Namespace) -> BoostedTrees:
-    return BoostedTrees(**{name: getattr(args, name) for name in BOOSTING_GRID})
+    return BoostedTrees(**_model_parameters(args))
 
 
 def _oversampling(args: argparse.Namespace) -> Oversampling:

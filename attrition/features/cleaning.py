@@ -54,6 +54,11 @@ class CleaningModel(FittedStage):
             fill_value DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE"""
         return small_frame(spark, self.learned["statistics"], schema)
 
+    def narrowed(self, features: Collection[str]) -> "CleaningModel":
+        """The part of the cleaning that yields these features. It needs and changes no other columns."""
+        outputs = {name: made for name, made in self.learned["outputs"].items() if made.keys() & set(features)}
+        return CleaningModel(**self.learned | {"outputs": outputs})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.learned["outputs"], "cleaning")
         return rewrite_columns(dataset, self.learned["outputs"])

@@ -11,12 +11,15 @@ import pytest
 from attrition import cli
 from attrition.functions.dates import Period
 from attrition.jobs import staged_load
+from attrition.jobs.cleaning import clean_file
 from attrition.jobs.extraction import extract
 from attrition.jobs.staged_load import TABLES, LoadSettings, StagedLoad
 from attrition.jobs.validation import validate_sources
+from attrition.modelling.model import ChurnModel
 from attrition.operators.lookback import listed_ranges
 from attrition.plans.common import pack_means
 from attrition.plans.sql import statement
+from attrition.sources.datasets import write_dataset
 from attrition.sources.tables import EXTRACT_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse, read_table
 from tests.support import assert_rows, assert_same_table, run_sql
 
@@ -143,6 +146,47 @@ def test_the_stages_run_one_by_one(spark, sources, tmp_path):
         assert (list(written), sorted(written.user_id)) == (["user_id", result], sorted(cleaned.user_id))
 
 
+def test_a_tuned_model_scores_a_folder_that_is_built_later(spark, sources, tmp_path):
+    ranges, grid = ["--listed", "1:7", "1:28"], ["--n-estimators", 2, 5, "--max-depth", 2, "--learning-rate", 0.3]
+    run(spark, "build", sources, tmp_path / "datasets", *ranges)
+    run(spark, "tune", tmp_path / "datasets", tmp_path / "tuned", *grid, "--threshold", 0.05)
+    run(spark, "build", sources / "test", tmp_path / "later", "--one-folder", *ranges, "--no-less", "--no-more")
+    run(spark, "score", tmp_path / "later", tmp_path / "tuned/model", tmp_path / "scores")
+    tuned, later = (read_parts(tmp_path / name / "probabilities", ",") for name in ("tuned/predictions", "scores"))
+    both = tuned.merge(later, on="user_id", how="outer")
+    assert both.notna().all(axis=None) and both.is_churned_proba_x.corr(both.is_churned_proba_y) > 0.95
+
+
+def test_training_can_prepare_select_and_set_every_parameter(spark, sources, tmp_path):
+    ranges = ["--anchor-period", "--ranges", 2]
+    run(spark, "build", sources / "train", tmp_path / "train", "--one-folder", "--parquet", *ranges)
+    preparation = ["--clusters", 2, "--components", 1, "--select", "correlation", "--threshold", 0.1]
+    parameters = ["--n-estimators", 2, "--row-share", 0.8, "--feature-share", 0.7, "--min-leaf-rows", 9, "--seed", 5]
+    run(spark, "train", tmp_path / "train.parquet", tmp_path / "model", *preparation, *parameters)
+    model, dataset = ChurnModel.load(spark, str(tmp_path / "model")), spark.read.parquet(f"{tmp_path}/train.parquet")
+    names = ("subsamplingRate", "featureSubsetStrategy", "minInstancesPerNode", "seed")
+    assert [model.classifier.getOrDefault(name) for name in names] == [0.8, "0.7", 9, 5]
+    assert model.preparation[0].transform(dataset).columns[-3:] == ["cluster_0", "cluster_1", "pca_0"]
+    assert 0 < len(model.features) < 30 and model.score(dataset).count() == dataset.count()
+
+
+def test_one_folder_may_name_its_sample_and_its_period(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/players.csv").write_text("user_id;login_last_dt\na;2019-09-20\n")
+    (tmp_path / "in/log.csv").write_text("user_id;log_dt;x\na;2019-09-15;1\na;2019-09-14;2\na;2019-09-08;4\n")
+    period = ["--period", "2019-09-01", "2019-09-10", "--ranges", 2, "--no-less"]
+    run(spark, "build", tmp_path / "in", tmp_path / "out", "--one-folder", "--sample", "players", *period)
+    assert read_parts(tmp_path / "out").to_dict("records") == [{"user_id": "a", "x_1": 1, "x_2": 2, "x_more": 4}]
+
+
+@pytest.mark.parametrize(("unknown", "becomes"), [("zz", 0.0), ("NA", 0.0), ("None", 0.0), ("", 1.0), (None, 1.0)])
+def test_a_stored_category_that_looks_like_a_null_token_counts_for_the_mode(spark, frame, tmp_path, unknown, becomes):
+    players = frame("user_id STRING, gender STRING", zip("abcdef", ["M", "M", "F", unknown, unknown, unknown]))
+    write_dataset(players, str(tmp_path / "raw"))
+    cleaned = clean_file(spark, str(tmp_path / "raw"), str(tmp_path / "clean")).rows
+    assert_rows(cleaned, zip("abcdef", [1.0, 1.0, 0.0, becomes, becomes, becomes]))
+
+
 def test_parquet_sources_give_parquet_datasets(spark, tiny_dir, tmp_path):
     for part in ("train", "test"):
         (tmp_path / "sources" / part).mkdir(parents=True)

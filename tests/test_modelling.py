@@ -141,3 +141,9 @@ def test_search_scores_each_point_as_cross_validation_does(spark, folds):
     assert column(search.table(spark), "is_best", order="n_estimators") == [False, True]
     with pytest.raises(TypeError, match="reg_alpha"):
         random_search(folds, {"reg_alpha": (0.1,)})
+
+
+def test_search_varies_the_params_of_an_mllib_classifier(spark, folds):
+    search = random_search(folds, {"maxDepth": (0, 3)}, DecisionTreeClassifier())
+    assert search.best.getMaxDepth() == 3
+    assert column(search.table(spark), "is_best", order="maxDepth") == [False, True]
