@@ -40,7 +40,7 @@ class MTreeSearch:
         members = in_blocks(self._quantised(corpus), "members", shards)
         trees = with_computed(members, "members", "tree BINARY", self._build, keep_source=False)
         blocks = in_blocks(self._quantised(queries), "queries", queries.count() // QUERY_BLOCK_ROWS + 1)
-        to_every_shard = blocks.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("members_block"))
+        to_every_shard = blocks.selectExpr("queries", f"explode(sequence(0L, {shards - 1})) AS members_block")
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

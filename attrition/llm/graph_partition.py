@@ -1,6 +1,7 @@
 """Balanced partitioning of a neighbour graph."""
 
 import numpy as np
+from numpy.random import Generator
 
 from attrition.llm.arrays import run_lengths, run_starts
 
@@ -33,7 +34,7 @@ def balanced_partition(
     return labels
 
 
-def _bisect(nodes: int, sources: np.ndarray, targets: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
+def _bisect(nodes: int, sources: np.ndarray, targets: np.ndarray, parts: int, random: Generator) -> np.ndarray:
     """Each node is left with the parts from `first` to `first + count`, a range that is halved until it holds one."""
     first, count = np.zeros(nodes, np.int64), np.full(nodes, parts)
     while count.max(initial=1) > 1:

@@ -46,7 +46,7 @@ class MTree(NamedTuple):
     @classmethod
     def build(cls, vectors: Block, page_size: int) -> "MTree":
         """Load the tree from the top: spread-out pivots take their nearest vectors until these fit a page."""
-        squares = np.square(vectors.matrix, dtype=float).sum(axis=1)
+        squares = _squared_lengths(vectors.matrix)
         points = np.column_stack((vectors.matrix, np.sqrt(squares.max() - squares)))
         pages, waiting = [], deque([(np.arange(len(points)), np.zeros(len(points)))])
         while waiting:
@@ -78,7 +78,7 @@ class MTree(NamedTuple):
         its k-th hit. All queries of the block take one such step together.
         """
         matrix, count = with_width(queries.matrix, self.vectors.matrix.shape[1]), len(queries.ids)
-        spans = np.square(matrix, dtype=float).sum(axis=1) + np.square(self.vectors.matrix, dtype=float).sum(axis=1).max()
+        spans = _squared_lengths(matrix) + _squared_lengths(self.vectors.matrix).max()
         nobody = len(self.vectors.ids)
         best_objects, best_scores = np.full((count, k), nobody), np.full((count, k), _LEAST)
         reach = np.full(count, np.finfo(float).max)
@@ -110,7 +110,8 @@ class MTree(NamedTuple):
 
             hits = ~routing & (scores >= best_scores[asking, -1]) & ~queries.is_same_row(asking, self.vectors, objects)
             improved = np.unique(asking[hits])
-            objects, scores = np.append(best_objects[improved], objects[hits]), np.append(best_scores[improved], scores[hits])
+            objects = np.append(best_objects[improved], objects[hits])
+            scores = np.append(best_scores[improved], scores[hits])
             kept = best_pairs(np.append(np.repeat(improved, k), asking[hits]), objects, scores, k).reshape(-1, k)
             best_objects[improved], best_scores[improved] = objects[kept], scores[kept]
             full = improved[best_scores[improved, -1] > _LEAST]
@@ -122,7 +123,7 @@ class MTree(NamedTuple):
 
 def _split(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` pivots, each the point farthest from those before it, and every point's pivot."""
-    squares = np.square(points).sum(axis=1)
+    squares = _squared_lengths(points)
     pivots, owners, nearest = [], np.zeros(len(points), np.int64), np.full(len(points), np.inf)
     while len(pivots) < count and nearest.max() > 0:
         pivots.append(pivot := nearest.argmax())
@@ -146,5 +147,9 @@ def _compare(queries: np.ndarray, stored: np.ndarray, spans: np.ndarray) -> tupl
     return np.clip(unlimited, _LEAST, _MOST).astype(np.int64), _distances(unlimited.astype(float), spans)
 
 
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.square(matrix, dtype=float).sum(axis=1)
+
+
 def _distances(scores: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(spans - 2.0 * scores, 0))

@@ -76,12 +76,13 @@ class SequencePacker:
         )
 
     def sequences(self, pieces: DataFrame, padding: int = 0) -> DataFrame:
-        """One row per sequence: its packed `token_ids` padded to the capacity, its `length`, and its pieces' `offsets`."""
+        """One row per sequence: its padded `token_ids`, its `length` without padding, and its pieces' `offsets`."""
         parts = F.array_sort(F.collect_list(F.struct("offset", "token_ids"))).alias("parts")
         joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
         padded = F.rpad(joined, self.capacity * PACKED_ID.itemsize, F.lit(np.array(padding, PACKED_ID).tobytes()))
         gathered = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
-        return gathered.select("sequence_id", padded.alias("token_ids"), "length", F.col("parts.offset").alias("offsets"))
+        offsets = F.col("parts.offset").alias("offsets")
+        return gathered.select("sequence_id", padded.alias("token_ids"), "length", offsets)
 
     def _cut(self, documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         """Whole windows and remainders, each with its `number` among the task's pieces of its length."""

@@ -37,7 +37,7 @@ _STRIPE_SLOTS = 8
 
 
 class Words(NamedTuple):
-    """The words of several texts: the distinct ones, each occurrence's number among them, and where each text begins."""
+    """The distinct words of several texts, each occurrence's number among them, and where each text begins."""
 
     distinct: pa.Array
     codes: np.ndarray

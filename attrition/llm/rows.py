@@ -1,8 +1,6 @@
-"""Carrying a caller's rows through joins, whatever their columns are called, and sampling them."""
+"""Carrying a caller's rows through joins, whatever their columns are called."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Identifies a text even where `doc_id` is null or shared.
@@ -21,12 +19,3 @@ def unused_name(frame: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted = f"_{wanted}"
     return wanted
-
-
-def bounded_sample(frame: DataFrame, size: int, row_hash: Column) -> DataFrame:
-    """The `size` rows with the smallest 64-bit hash, or all if there are no more. The frame is read twice.
-
-    A threshold a little above the expected cut comes first, so only about `size` rows ever meet.
-    """
-    share = min((size + 8 * math.sqrt(size) + 32) / max(frame.count(), 1), 1)
-    return frame.where(row_hash <= int(share * 2**64) - 2**63 - 1).orderBy(row_hash).limit(size)

@@ -23,7 +23,9 @@ from attrition.operators.records import splittable_join
 # A sentence ends at a line break, at a full-width stop, or at white space after a stop and at most one closer.
 STOPS, CLOSERS, WIDE_STOPS = b".!?", b"\"')]", "。！？"
 
-_SPANS = Layout(doc_id="int64", text_hash="int64", span="int64", size="int32", start="int32", length="int32", again="bool")
+_SPANS = Layout(
+    doc_id="int64", text_hash="int64", span="int64", size="int32", start="int32", length="int32", again="bool"
+)
 
 
 @dataclass(frozen=True)

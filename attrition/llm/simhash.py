@@ -132,8 +132,8 @@ class SimHashDedup:
 
     def _search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["members"], batch["tree"])
-            found = [self._forest(members.values.to_numpy(), BKTree.from_bytes(tree.as_py())) for members, tree in pairs]
+            trees = map(BKTree.from_bytes, batch["tree"].to_pylist())
+            found = [self._forest(members.values.to_numpy(), tree) for members, tree in zip(batch["members"], trees)]
             if found:
                 yield _LINKS.batch(*map(np.concatenate, zip(*found)))
 

@@ -54,7 +54,8 @@ class TokenFiles:
             F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("documents_before"),
             F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("end_before"),
         )
-        bounds = F.arrays_zip(F.array_prepend("ends", F.col("end_before")).alias("previous"), F.col("ends").alias("end"))
+        previous = F.array_prepend("ends", F.col("end_before")).alias("previous")
+        bounds = F.arrays_zip(previous, F.col("ends").alias("end"))
         documents = scanned.join(carried, ["path", "block"]).select("*", F.posexplode(bounds).alias("place", "bounds"))
         return documents.where("bounds.end IS NOT NULL").selectExpr(
             "path",
@@ -97,5 +98,7 @@ class TokenFiles:
                 with open_file(path) as file:
                     ids = np.frombuffer(file.read_at(count * width, start * width), self.dtype, count)
                 ends = start + np.flatnonzero(ids == self.separator)
-                is_open = start + count == tokens and ids[-1] != self.separator
-                yield _SCANNED.from_rows([(path, block, np.append(ends, tokens), tokens) if is_open else (path, block, ends, None)])
+                if start + count == tokens and ids[-1] != self.separator:
+                    yield _SCANNED.batch([path], [block], [np.append(ends, tokens)], [tokens])
+                else:
+                    yield _SCANNED.batch([path], [block], [ends], [None])

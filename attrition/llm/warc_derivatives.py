@@ -53,27 +53,53 @@ def derive(raw: bytes) -> list[Derivative]:
         source = parse_record(raw)
     except ValueError as error:
         return [Derivative(problem=str(error))]
-    headers = source.by_name()
-    if headers.get("warc-type", "").lower() != "response":
+    if source.by_name().get("warc-type", "").lower() != "response":
         return []
+    capture = _Capture(source)
+    metadata = json.dumps({"Envelope": capture.envelope()}, ensure_ascii=False, separators=(",", ":"))
+    if capture.page is None:
+        return [capture.derivative("metadata", "application/json", metadata)]
+    text = capture.derivative("conversion", "text/plain; charset=utf-8", capture.page.text)
+    return [capture.derivative("metadata", "application/json", metadata, concurrent=text.record_id), text]
+
+
+class _Capture:
+    """A response record taken apart. A digest that it does not declare is computed."""
+
+    def __init__(self, record: Message):
+        self.record, self.headers = record, record.by_name()
+        self.response = Message.parse(record.body) if record.body.startswith(b"HTTP/") else None
+        self.payload = (self.response or record).body
+        self.digests, self.holds = {}, {}
+        for part, data in (("block", record.body), ("payload", self.payload)):
+            declared = self.headers.get(f"warc-{part}-digest")
+            self.digests[part], self.holds[part] = declared or digest(data), digest_holds(declared, data)
+        self.problems = [f"the {part} digest does not hold" for part, holds in self.holds.items() if holds is False]
+        try:
+            self.page = self.response and page_of(self.response)
+        except ValueError as error:
+            self.page = None
+            self.problems.append(str(error))
+
+    def envelope(self) -> dict:
+        return {
+            "Format": self.record.first_line,
+            "WARC-Header-Metadata": _headers(self.record),
+            "Payload-Metadata": {
+                "Actual-Content-Length": len(self.record.body),
+                "Block-Digest": self.digests["block"],
+                "Block-Digest-Holds": self.holds["block"],
+                "Entity-Length": len(self.payload),
+                "Entity-Digest": self.digests["payload"],
+                "Entity-Digest-Holds": self.holds["payload"],
+                "HTTP-Response-Metadata": self.response and _response_metadata(self.response, self.page),
+            },
+        }
 
-    response = Message.parse(source.body) if source.body.startswith(b"HTTP/") else None
-    payload = response.body if response else source.body
-    block_digest, payload_digest = headers.get("warc-block-digest"), headers.get("warc-payload-digest")
-    checks = {"block": digest_holds(block_digest, source.body), "payload": digest_holds(payload_digest, payload)}
-    problems = [f"the {part} digest does not hold" for part, holds in checks.items() if holds is False]
-    digests = block_digest or digest(source.body), payload_digest or digest(payload)
-    try:
-        page = response and page_of(response)
-    except ValueError as error:
-        page = None
-        problems.append(str(error))
-
-    source_id, target, date = map(headers.get, ("warc-record-id", "warc-target-uri", "warc-date"))
-
-    def derivative(kind: str, content_type: str, content: str, concurrent: str | None = None) -> Derivative:
-        block = content.encode(errors="replace")
-        record_id, own_digest = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id or digest(raw)}#{kind}').urn}>", digest(block)
+    def derivative(self, kind: str, content_type: str, content: str, concurrent: str | None = None) -> Derivative:
+        source_id, target, date = map(self.headers.get, ("warc-record-id", "warc-target-uri", "warc-date"))
+        name = f"{source_id} {target} {date} {self.digests['block']} {kind}"
+        record_id, block = f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>", content.encode(errors="replace")
         fields = {
             "WARC-Type": kind,
             "WARC-Record-ID": record_id,
@@ -81,30 +107,13 @@ def derive(raw: bytes) -> list[Derivative]:
             "WARC-Target-URI": target,
             "WARC-Refers-To": source_id,
             "WARC-Concurrent-To": concurrent,
-            "WARC-Block-Digest": own_digest,
-            "WARC-Refers-To-Block-Digest": digests[0],
-            "WARC-Refers-To-Payload-Digest": digests[1],
+            "WARC-Block-Digest": digest(block),
+            "WARC-Refers-To-Block-Digest": self.digests["block"],
+            "WARC-Refers-To-Payload-Digest": self.digests["payload"],
             "Content-Type": content_type,
         }
-        problem = "; ".join(problems) or None
-        return Derivative(kind, record_id, source_id, target, own_digest, *digests, problem, format_record(fields, block))
-
-    envelope = {
-        "Format": source.first_line,
-        "WARC-Header-Metadata": _headers(source),
-        "Payload-Metadata": {
-            "Actual-Content-Length": len(source.body),
-            "Block-Digest": digests[0],
-            "Block-Digest-Holds": checks["block"],
-            "Entity-Length": len(payload),
-            "Entity-Digest": digests[1],
-            "Entity-Digest-Holds": checks["payload"],
-            "HTTP-Response-Metadata": response and _response_metadata(response, page),
-        },
-    }
-    conversions = [derivative("conversion", "text/plain; charset=utf-8", page.text)] if page else []
-    content = json.dumps({"Envelope": envelope}, ensure_ascii=False, separators=(",", ":"))
-    return [derivative("metadata", "application/json", content, *(text.record_id for text in conversions)), *conversions]
+        digests, problem = (fields["WARC-Block-Digest"], *self.digests.values()), "; ".join(self.problems) or None
+        return Derivative(kind, record_id, source_id, target, *digests, problem, format_record(fields, block))
 
 
 def _response_metadata(response: Message, page: Page | None) -> dict:

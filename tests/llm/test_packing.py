@@ -41,9 +41,9 @@ def test_the_subset_sum_beats_taking_the_longest_first():
 
 @given(HISTOGRAMS, st.sampled_from([0, 3, 40]))
 def test_a_plan_places_every_token_once(histogram, max_slack):
-    parts = [(step, placement) for placement in plan_windows(histogram, 40, max_slack) for step in range(placement.count)]
+    parts = [(step, part) for part in plan_windows(histogram, 40, max_slack) for step in range(part.count)]
     tokens = [(part.whole, part.first + step, part.skip + at) for step, part in parts for at in range(part.length)]
-    wanted = [(length, number, at) for length, count in histogram.items() for number in range(count) for at in range(length)]
+    wanted = [(size, nth, at) for size, count in histogram.items() for nth in range(count) for at in range(size)]
     assert sorted(tokens) == sorted(wanted)
     lengths = sequence_lengths((part.window + step, part.offset, part.length) for step, part in parts)
     assert all(length <= 40 for length in lengths) and all(length >= 40 - max_slack for length in lengths[:-1])
@@ -93,7 +93,7 @@ def test_the_query(spark, tiny_dir, given_rows, tokenizer):
     for doc_id, text in given_rows:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         own = [piece for piece in pieces if piece.doc_id == doc_id]
-        assert list(accumulate((piece.length for piece in own), initial=0)) == [*(piece.start for piece in own), len(ids)]
+        assert [0, *accumulate(piece.length for piece in own)] == [*(piece.start for piece in own), len(ids)]
         assert all(piece.ids_crc32 == zlib.crc32(ids[piece.start :][: piece.length]) for piece in own)
     lengths = sequence_lengths((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     assert max(lengths) == 1024 and sum(lengths) > 0.99 * 1024 * len(lengths)

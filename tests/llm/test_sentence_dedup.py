@@ -42,7 +42,7 @@ def brute_force(rows, dedup=SentenceSpanDedup()):
 @pytest.fixture
 def cut(frame):
     def texts_left(*texts):
-        return [row.text for row in sorted(SentenceSpanDedup().apply(frame(DOCUMENTS, list(enumerate(texts)))).collect())]
+        return [row.text for row in sorted(SentenceSpanDedup().apply(frame(DOCUMENTS, enumerate(texts))).collect())]
 
     return texts_left
 

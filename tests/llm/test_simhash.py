@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -49,7 +50,8 @@ def drifting_fingerprints(seed: int, count: int, bits: int = 64) -> list[int]:
     generator = random.Random(seed)
     values = [generator.getrandbits(64) for _ in range(5)]
     while len(values) < count:
-        values.append(generator.choice(values) ^ sum(1 << bit for bit in generator.sample(range(bits), generator.randint(1, 5))))
+        flipped = generator.sample(range(bits), generator.randint(1, 5))
+        values.append(generator.choice(values) ^ sum(1 << bit for bit in flipped))
     return np.array(sorted(set(values)), np.uint64).view(np.int64).tolist()
 
 
@@ -94,7 +96,7 @@ def test_trees_are_broadcast_while_they_fit_the_limit(frame):
 
 
 def test_components_of_a_chain_a_star_and_a_pair(frame):
-    links = [*((node, node + 1) for node in range(300)), *((1000, node) for node in range(1001, 1300)), (-1, -2), (-2, -1)]
+    links = [*pairwise(range(301)), *((1000, node) for node in range(1001, 1300)), (-1, -2), (-2, -1)]
     roots = connected_components(frame("a BIGINT, b BIGINT", links)).collect()
     assert len(roots) == 603 and groups_of(roots) == groups_of(links) and len({root for _, root in roots}) == 3
 
@@ -105,7 +107,8 @@ def test_awkward_rows(awkward, awkward_rows, as_if_large):
     assert bag((doc_id, value % 2**64, component) for doc_id, value, component in found) == bag(wanted)
 
     kept = SimHashDedup().apply(documents).collect()
-    assert bag((row.doc_id,) for row in kept) == bag((doc_id,) for doc_id, *_ in {row for row in wanted if row[0] == row[2]})
+    firsts = {(doc_id, value) for doc_id, value, component in wanted if doc_id == component}
+    assert bag(row[:1] for row in kept) == bag(row[:1] for row in firsts)
     assert all((row.doc_id, row.text) in awkward_rows and row[2:] == CLASHING for row in kept)
 
 

@@ -15,7 +15,8 @@ from attrition.llm.suffix_dedup import SuffixArrayDedup
 from tests.llm.corpus import DOCUMENTS, bag, prose, with_clashing_columns
 from tests.support import plan_of
 
-TEXTS = st.binary(max_size=40) | st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0"]), max_size=120).map(b"".join)
+PARTS = st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0"])
+TEXTS = st.binary(max_size=40) | st.lists(PARTS, max_size=120).map(b"".join)
 
 
 def brute_force(rows, length=50):

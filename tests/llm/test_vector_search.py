@@ -27,7 +27,8 @@ def block_of(matrix) -> Block:
 
 def clustered(count: int, width: int, clusters: int) -> np.ndarray:
     generator = np.random.default_rng(3)
-    points = generator.normal(size=(clusters, width))[np.arange(count) % clusters] + generator.normal(0, 0.1, (count, width))
+    points = generator.normal(size=(clusters, width))[np.arange(count) % clusters]
+    points += generator.normal(0, 0.1, points.shape)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -66,7 +67,8 @@ def awkward_vectors():
 def test_a_tree_is_exact_among_ties(vectors, scale, page_size, k):
     block = block_of(np.array(vectors) * scale)
     hits = MTree.from_bytes(MTree.build(block, page_size).to_bytes()).search(block, k)
-    wanted = [(query, vec_id, score) for query, _, vec_id, score in brute_force(list(enumerate(block.matrix.tolist())), k)]
+    rows = list(enumerate(block.matrix.tolist()))
+    wanted = [(query, vec_id, score) for query, _, vec_id, score in brute_force(rows, k)]
     assert list(zip(*(values.tolist() for values in hits[:3]))) == wanted
 
 
@@ -88,7 +90,8 @@ def test_exact_search_of_awkward_rows(frame, awkward_vectors, as_if_large, k):
     usable, rows = awkward_vectors
     corpus = usable_vectors(with_clashing_columns(frame(EMBEDDINGS, rows)))
     quantised = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]
-    assert bag(MTreeSearch(shard_size=30, page_size=4).top_k(corpus, corpus, k).collect()) == bag(brute_force(quantised, k))
+    found = MTreeSearch(shard_size=30, page_size=4).top_k(corpus, corpus, k)
+    assert bag(found.collect()) == bag(brute_force(quantised, k))
 
 
 @pytest.mark.parametrize(("k", "probes"), [(5, 100), (500, 1)])
@@ -111,7 +114,8 @@ def test_parts_are_balanced_and_cut_few_edges():
 def test_clustered_vectors_need_few_probes(frame):
     rows = list(enumerate(clustered(2000, 16, 40).tolist()))
     corpus = usable_vectors(frame(EMBEDDINGS, rows))
-    index, asking = LearnedPartitions(sample_size=1000, sample_per_partition=50).fit(corpus), corpus.where("vec_id < 80")
+    index = LearnedPartitions(sample_size=1000, sample_per_partition=50).fit(corpus)
+    asking = corpus.where("vec_id < 80")
     probes = index.probes_for(asking, 10)
     found = {(row.query_id, row.vec_id) for row in index.search(asking, 10, probes).collect()}
     true = {(query, vec_id) for query, _, vec_id, _ in brute_force(rows, 10, lambda vec_id: vec_id < 80)}
@@ -134,7 +138,8 @@ def test_the_exact_query(spark, small_dir):
 
 
 def test_the_approximate_query(spark, small_dir):
-    rows = list(zip(*pq.read_table(f"{small_dir}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values()))
+    table = pq.read_table(f"{small_dir}/embeddings.parquet", columns=["vec_id", "embedding"])
+    rows = list(zip(*table.to_pydict().values()))
     found, vectors = queries.approximate_neighbours(spark, small_dir).collect(), dict(rows)
     true = {(query, vec_id) for query, _, vec_id, _ in brute_force(rows, 20, lambda vec_id: vec_id % 20 == 0)}
     assert len(found) == len(true) and len({(row.query_id, row.vec_id) for row in found} & true) >= 0.9 * len(true)

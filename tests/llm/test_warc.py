@@ -53,7 +53,8 @@ class VisibleText(HTMLParser):
 
 
 def test_both_records_are_linked_and_keep_the_source_headers():
-    source = response(PAGE.encode(), "Content-Type: text/html", "Vary: a", "Vary: b,\r\n c", WARC_IP_Address="192.0.2.1")
+    http = ["Content-Type: text/html", "Vary: a", "Vary: b,\r\n c"]
+    source = response(PAGE.encode(), *http, WARC_IP_Address="192.0.2.1")
     original = parse_record(source)
     metadata, conversion = (parse_record(derivative.record) for derivative in derive(source))
     for kind, record in (("metadata", metadata), ("conversion", conversion)):
@@ -74,7 +75,10 @@ def test_both_records_are_linked_and_keep_the_source_headers():
         "Headers": {"Content-Type": "text/html", "Vary": ["a", "b, c"]},
         "HTML-Metadata": {
             "Head": {"Title": "Café", "Metas": [{"name": "author", "content": "A & B"}]},
-            "Links": [{"path": "A@/href", "url": "/next?a=1&b=2", "text": "Go on"}, {"path": "IMG@/src", "url": "x.png"}],
+            "Links": [
+                {"path": "A@/href", "url": "/next?a=1&b=2", "text": "Go on"},
+                {"path": "IMG@/src", "url": "x.png"},
+            ],
         },
     }
 
@@ -103,7 +107,8 @@ def test_responses_without_text_and_with_problems():
 
     assert outcome(response(b"\x89PNG", "Content-Type: image/png")) == [("metadata", None)]
     assert outcome(response(b"?", "Content-Encoding: br")) == [("metadata", "the body cannot be unpacked as br")]
-    assert outcome(response(b"a", WARC_Payload_Digest=digest(b"b")))[1] == ("conversion", "the payload digest does not hold")
+    altered = response(b"a", WARC_Payload_Digest=digest(b"b"))
+    assert outcome(altered)[1] == ("conversion", "the payload digest does not hold")
     assert outcome(response(b"a", WARC_Type="request")) == []
     assert outcome(response(b"a long body")[:-8]) == [(None, "the record is shorter than its Content-Length")]
     assert derive(response(b"a", WARC_Payload_Digest=None))[0].source_payload_digest == digest(b"a")
