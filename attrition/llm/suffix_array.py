@@ -17,6 +17,7 @@ from attrition.llm.arrays import eight_bytes, offsets_of, run_lengths, run_start
 
 # How many slots a step looks at for independent groups. The upper bound keeps sort keys within 64 bits.
 _REACH = (64, 1 << 15)
+_SMALL_GROUP, _SMALL_STRETCH = 24, 64
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -61,6 +62,7 @@ class LyndonGroups:
         # `repeats` times its Lyndon prefix and then the smaller suffix `after`.
         self.before, self.after = np.roll(positions, 1), np.roll(positions, -1)
         self.repeats = np.ones_like(positions)
+        self._views = list(map(memoryview, (self.order, self.slot, self.group, self.size, self.before, self.after)))
 
     def refine(self) -> None:
         """Phase one: finish all groups, from the largest down."""
@@ -104,7 +106,30 @@ class LyndonGroups:
                 groups, neighbours = self.group[members], self.group[self.before[members]]
                 bottom = max(bottom, self._end((np.minimum(groups, neighbours) * (groups != neighbours)).max()))
             yield bottom, np.sort(self.order[bottom:top]).astype(np.intp)
-            top, reach = bottom, _next_reach(reach, top - bottom)
+            reach = _next_reach(reach, top - bottom)
+            top = self._finish_small_groups(bottom)
+
+    def _finish_small_groups(self, top: int) -> int:
+        """The same step for one group at a time, while they are too small for arrays to pay. Returns the new top."""
+        order, slot, group, size, before, after = self._views
+        stop = max(top - _SMALL_STRETCH, 1)
+        while top > stop and top - (bottom := group[order[top - 1]]) <= _SMALL_GROUP:
+            members, by_group = order[bottom:top].tolist(), {}
+            for member in members:
+                by_group.setdefault(group[before[member]], []).append(member)
+            if bottom in by_group:
+                break
+            for old, children in by_group.items():
+                size[old] -= len(children)
+                new = old + size[old]
+                size[new] = len(children)
+                for target, member in enumerate(children, new):
+                    parent, following, occupant = before[member], after[member], order[target]
+                    after[parent], before[following] = following, parent
+                    order[slot[parent]], slot[occupant] = occupant, slot[parent]
+                    order[target], slot[parent], group[parent] = parent, target, new
+            top = bottom
+        return top
 
     def _move_up(self, parents: np.ndarray, extensions: np.ndarray) -> None:
         """Move suffixes to the top of their groups, into one new group for each extension of their prefix."""
