@@ -16,13 +16,13 @@ from attrition.llm.arrays import eight_bytes, run_lengths, run_starts, scramble
 from attrition.llm.batches import Layout, binaries, flat_bytes
 
 # Anchors that first occur within one tile of a document share their home, so a copied passage stays in one piece.
-TILE_BYTES = 1024
+TILE_BYTES = 512
 
 # The lowest bit of a home says that it is one of several over which a crowded anchor is spread.
 SPREAD = 1
 
-# Both travel as packed arrays: 32 bits of each anchor (the bucket holds the rest), 32-bit homes and 16-bit tallies.
-SIGHTINGS = Layout(bucket="int32", block="int32", anchors="binary", homes="binary", tallies="binary")
+# Both travel as packed arrays: 32 bits of an anchor (its bucket is the rest) or a home, and 16 of a tile or a tally.
+SIGHTINGS = Layout(bucket="int32", block="int32", anchors="binary", tiles="binary", tallies="binary")
 SHARED = Layout(block="int32", bucket="int32", anchors="binary", homes="binary")
 
 _STRIDE = 1 << 16
@@ -63,7 +63,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, buckets: int
 
 
 def sightings(block: int, runs: Runs, offsets: np.ndarray) -> pa.Table:
-    """A block's distinct anchors by bucket, each with the home it proposes.
+    """A block's distinct anchors by bucket, each with the number of the tile that has it first.
 
     The tally is twice the anchor's number of runs, plus one if they lie in several documents.
     """
@@ -72,24 +72,24 @@ def sightings(block: int, runs: Runs, offsets: np.ndarray) -> pa.Table:
     documents = runs.documents[firsts]
     tallies = 2 * np.minimum(np.bincount(codes), 0x7FFF)
     tallies[codes[runs.documents != documents[codes]]] |= 1
-    tiles = runs.starts[firsts] - (runs.starts[firsts] - offsets[documents]) % TILE_BYTES
-    homes = scramble(block << 32 | tiles).astype(np.uint32) & ~np.uint32(SPREAD)
-    return SIGHTINGS.table(*_packed(anchors >> 32, block, anchors.astype(np.uint32), homes, tallies.astype(np.uint16)))
+    tiles = ((runs.starts[firsts] - offsets[documents] % TILE_BYTES) // TILE_BYTES + documents).astype(np.uint16)
+    return SIGHTINGS.table(*_packed(anchors >> 32, block, anchors.astype(np.uint32), tiles, tallies.astype(np.uint16)))
 
 
 def shared_anchors(seen: pa.Table, crowd: int) -> pa.Table:
     """From all sightings of one bucket, each block's anchors that occur in several documents, with their homes.
 
-    The home is the one that the first block proposed. An anchor with more than `crowd` runs gets one
-    home for every `crowd` of them, and the blocks are dealt over these.
+    The home stands for the anchor's tile in the first block. An anchor with more than `crowd` runs gets
+    one home for every `crowd` of them, and the blocks are dealt over these.
     """
     seen = seen.sort_by("block")
     anchors, blocks = _unpacked(seen, "anchors", np.uint32, "block")
-    proposed, tallies = flat_bytes(seen["homes"])[0].view(np.uint32), flat_bytes(seen["tallies"])[0].view(np.uint16)
+    tiles, tallies = (flat_bytes(seen[name])[0].view(np.uint16) for name in ("tiles", "tallies"))
     codes, _ = pd.factorize(anchors)
     shared = np.flatnonzero((np.bincount(codes)[codes] > 1) | (tallies & 1 == 1))
     runs = np.bincount(codes, tallies >> 1).astype(np.int64)[codes[shared]]
-    homes = proposed[run_starts(np.maximum.accumulate(codes))][codes[shared]]
+    firsts = run_starts(np.maximum.accumulate(codes))[codes[shared]]
+    homes = scramble(blocks[firsts].astype(np.int64) << 16 | tiles[firsts]).astype(np.uint32) & ~np.uint32(SPREAD)
     blocks = blocks[shared]
 
     crowded = np.flatnonzero(runs > crowd)

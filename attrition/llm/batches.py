@@ -35,7 +35,7 @@ class Layout:
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices that hold about `limit` bytes or list items of one column. No value is ever cut."""
+    """Slices in which the bytes, list items or numbers of one column add up to about `limit`. No value is cut."""
     for batch in batches:
         sizes = _sizes(batch[column])
         starts = run_starts((np.cumsum(sizes) - sizes) // limit)
@@ -92,6 +92,8 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(values.type):
+        return values.to_numpy()
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

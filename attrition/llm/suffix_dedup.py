@@ -17,21 +17,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.llm import anchors
-from attrition.llm.arrays import ranges, run_lengths, run_starts
-from attrition.llm.batches import Layout, bounded, byte_strings, flat_bytes
+from attrition.llm.arrays import offsets_of, ranges, run_lengths, run_starts
+from attrition.llm.batches import Layout, binaries, bounded, byte_strings, flat_bytes
 from attrition.llm.spans import SPANS, cut_out, merge_spans
 from attrition.llm.suffix_array import equal_prefix_runs, suffix_array
 
-# A bucket's anchors take about as much memory as this many blocks' share of them.
+# A bucket gets about as many anchors as this many blocks have.
 BLOCKS_PER_BUCKET = 4
 
-# Positions count from the start of the block. A mark that carries its `string` is only a nominee.
-_PASSAGES = Layout(home="int64", doc_id="int64", block="int32", start="int64", passage="binary")
-_MARKS = Layout(block="int32", start="int64", end="int64", doc_id="int64", string="binary")
+# Even a long text of one repeated letter, all of whose windows have the same home, travels in parts.
+MAX_PASSAGE_WINDOWS = 8 * anchors.TILE_BYTES
+
+# Positions count from the start of the block. A block sends equal passages as one, with all their places.
+# A mark that carries its `string` is only a nominee.
+_NUMBERS = pa.list_(pa.int64())
+_PASSAGES = Layout(home="int64", block="int32", passage="binary", doc_ids=_NUMBERS, starts=_NUMBERS)
+_MARKS = Layout(block="int32", starts=_NUMBERS, length="int64", doc_id="int64", string="binary")
 _CUT = Layout(doc_id="int64", n_bytes="int64", spans=SPANS, kept="binary", copies="int64")
 
 
@@ -47,7 +54,7 @@ class SuffixArrayDedup:
     length: int = 50
     block_bytes: int = 4 << 20
     shard_bytes: int = 2 << 20
-    crowd: int = 4096
+    crowd: int = 1024
 
     def __post_init__(self):
         if self.length < 8:
@@ -95,56 +102,60 @@ class SuffixArrayDedup:
         data, offsets = flat_bytes(block["text"])
         runs = anchors.anchor_runs(data, offsets, self.length, buckets)
         homes = anchors.homes_of(runs.anchors, shared)
-        sections = (runs.starts - offsets[runs.documents]) // (8 * anchors.TILE_BYTES)
+        sections = (runs.starts - offsets[runs.documents]) // MAX_PASSAGE_WINDOWS
         firsts = run_starts(runs.documents, sections, homes)
         lasts = firsts + run_lengths(firsts, len(homes)) - 1
         firsts, lasts = firsts[homes[firsts] >= 0], lasts[homes[firsts] >= 0]
         starts, ends = runs.starts[firsts], runs.starts[lasts] + runs.counts[lasts] + self.length - 1
-        owners = block.select(["doc_id", "block"]).take(runs.documents[firsts])
-        passages = [data[start:end].tobytes() for start, end in zip(starts, ends)]
-        return _PASSAGES.table(homes[firsts], owners["doc_id"].to_numpy(), owners["block"].to_numpy(), starts, passages)
+        passages = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
+        owners = {name: block[name].take(runs.documents[firsts]) for name in ("doc_id", "block")}
+        found = pa.table({"home": homes[firsts], "passage": passages, "start": starts, **owners})
+        equal = found.group_by(["home", "block", "passage"], use_threads=False)
+        return equal.aggregate([("doc_id", "list"), ("start", "list")]).rename_columns(_PASSAGES.schema.names)
 
     def _mark(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_homes(bounded(batches, "passage", self.shard_bytes)):
+        for shard in _whole_homes(bounded(map(_with_volume, batches), "volume", self.shard_bytes)):
             yield from self._mark_shard(shard)
 
     def _mark_shard(self, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        homes, doc_ids, blocks, starts = (shard[name].to_numpy() for name in ("home", "doc_id", "block", "start"))
+        copies = shard["starts"].value_lengths().to_numpy()
         distinct = shard["passage"].dictionary_encode()
-        codes, (data, offsets) = distinct.indices.to_numpy(), flat_bytes(distinct.dictionary)
+        homes, blocks, codes = (np.repeat(part, copies) for part in (shard["home"], shard["block"], distinct.indices))
+        doc_ids, starts = (shard[name].flatten().to_numpy() for name in ("doc_ids", "starts"))
+        data, offsets = flat_bytes(distinct.dictionary)
         owners = np.full(len(offsets) - 1, doc_ids.max())
         np.minimum.at(owners, codes, doc_ids)
-        earliest = earliest_owners(data, offsets, owners, self.length)
+        strings, earliest = distinct_strings(data, offsets, owners, self.length)
 
         counts = np.diff(offsets)[codes] - self.length + 1
-        rows, windows = np.repeat(np.arange(len(shard)), counts), ranges(offsets[codes], counts)
-        shifts = starts - offsets[codes]
-        repeated = earliest[windows] < doc_ids[rows]
-
-        firsts = run_starts(rows, repeated)
-        lengths = run_lengths(firsts, len(rows))[repeated[firsts]] + self.length - 1
-        firsts = firsts[repeated[firsts]]
-        places, nothing = windows[firsts] + shifts[rows[firsts]], pa.nulls(len(firsts))
-        yield _MARKS.batch(blocks[rows[firsts]], places, places + lengths, nothing, nothing)
-
-        nominated = ~repeated & (homes & anchors.SPREAD > 0)[rows]
-        rows, windows = rows[nominated], windows[nominated]
-        places, text = windows + shifts[rows], data.tobytes()
-        strings = [text[window : window + self.length] for window in windows.tolist()]
-        yield _MARKS.batch(blocks[rows], places, places + self.length, doc_ids[rows], strings)
-
-
-def earliest_owners(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each position with `length` bytes of its passage ahead, the smallest owner of a passage with those bytes."""
+        rows, windows = np.repeat(np.arange(len(codes)), counts), ranges(offsets[codes], counts)
+        places, strings = ranges(starts, counts), strings[windows]
+        repeated = earliest[strings] < doc_ids[rows]
+
+        runs = run_starts(rows, repeated)
+        lengths, runs = run_lengths(runs, len(rows))[repeated[runs]] + self.length - 1, runs[repeated[runs]]
+        singly, nothing = pa.ListArray.from_arrays(np.arange(len(runs) + 1), places[runs]), pa.nulls(len(runs))
+        yield _MARKS.batch(blocks[rows[runs]], singly, lengths, nothing, nothing)
+
+        nominees = np.flatnonzero(~repeated & (homes & anchors.SPREAD > 0)[rows])
+        nominees = nominees[np.lexsort((blocks[rows[nominees]], strings[nominees]))]
+        runs = run_starts(strings[nominees], blocks[rows[nominees]])
+        everywhere, firsts = pa.ListArray.from_arrays(np.append(runs, len(nominees)), places[nominees]), nominees[runs]
+        lengths = np.full(len(firsts), self.length)
+        spelled = binaries(sliding_window_view(data, self.length)[windows[firsts]].ravel(), offsets_of(lengths))
+        yield _MARKS.batch(blocks[rows[firsts]], everywhere, lengths, doc_ids[rows[firsts]], spelled)
+
+
+def distinct_strings(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The number of the string of `length` bytes at each position in a passage, and each string's smallest owner."""
     passage_at = np.repeat(np.arange(len(owners), dtype=np.int32), np.diff(offsets))
     passage_at[ranges(offsets[1:] - length + 1, np.full(len(owners), length - 1))] = -1
     suffixes = suffix_array(data)
     passages = passage_at[suffixes]
     suffixes, passages = suffixes[passages >= 0], passages[passages >= 0]
-    runs = equal_prefix_runs(data, suffixes, length)
-    earliest = np.zeros(len(data), np.int64)
-    earliest[suffixes] = np.repeat(np.minimum.reduceat(owners[passages], runs), run_lengths(runs, len(suffixes)))
-    return earliest
+    runs, strings = equal_prefix_runs(data, suffixes, length), np.zeros(len(data), np.int32)
+    strings[suffixes] = np.repeat(np.arange(len(runs)), run_lengths(runs, len(suffixes)))
+    return strings, np.minimum.reduceat(owners[passages], runs)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -152,6 +163,12 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _with_volume(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """Adds the bytes of all copies of each passage."""
+    copies = passages["starts"].value_lengths().cast(pa.int64())
+    return passages.append_column("volume", pc.multiply(pc.binary_length(passages["passage"]), copies))
+
+
 def _whole_homes(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Moves the cuts between slices of sorted passages back to where the home changes."""
     held = []
@@ -168,15 +185,17 @@ def _whole_homes(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settle_nominees(marks: DataFrame) -> DataFrame:
     """The marks that hold: all definite ones, and each nominee that another shard has an earlier copy of."""
     is_definite = F.col("string").isNull()
-    same_string = Window.partitionBy("string", F.when(is_definite, F.col("block") + F.col("start")))
+    same_string = Window.partitionBy("string", F.when(is_definite, F.xxhash64("block", "starts")))
     ranked = marks.withColumn("earliest", F.min("doc_id").over(same_string))
-    return ranked.where(is_definite | (F.col("doc_id") > F.col("earliest"))).select("block", "start", "end")
+    return ranked.where(is_definite | (F.col("doc_id") > F.col("earliest"))).select("block", "starts", "length")
 
 
 def _cut(block: pa.Table, marks: pa.Table) -> pa.Table:
-    block, marks = _in_order(block), marks.sort_by("start")
-    texts, starts, ends = byte_strings(block["text"]), marks["start"].to_numpy(), marks["end"].to_numpy()
-    offsets = flat_bytes(block["text"])[1]
+    block, (places, lengths) = _in_order(block), (marks[name].combine_chunks() for name in ("starts", "length"))
+    texts, offsets = byte_strings(block["text"]), flat_bytes(block["text"])[1]
+    starts, lengths = places.flatten().to_numpy(), np.repeat(lengths, places.value_lengths())
+    order = np.argsort(starts)
+    starts, ends = starts[order], (starts + lengths)[order]
     spans = []
     for base, (first, last) in zip(offsets, pairwise(np.searchsorted(starts, offsets))):
         runs = merge_spans(starts[first:last] - base, ends[first:last] - base) if last > first else ()

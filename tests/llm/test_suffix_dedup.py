@@ -86,6 +86,11 @@ def test_frequent_passages_are_spread_without_losing_a_match(frame, as_if_large,
     assert result_of(dedup, frame(DOCUMENTS, rows)) == bag(brute_force(rows, length))
 
 
+def test_periodic_texts_in_different_blocks(frame, as_if_large):
+    rows = [(nth, "ha " * size + prose(nth, 5) + "a" * size) for nth, size in enumerate([900, 20, 30_000, 4000])]
+    assert result_of(SuffixArrayDedup(block_bytes=5000, crowd=2), frame(DOCUMENTS, rows)) == bag(brute_force(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "short"), (2, "short")], [(1, prose(1, 50))]])
 def test_tables_without_anything_to_compare(frame, rows):
     assert result_of(SuffixArrayDedup(), frame(DOCUMENTS, rows)) == bag(brute_force(rows))
