@@ -19,10 +19,11 @@ from attrition.llm.bin_slack import Placement, plan_windows
 from attrition.llm.bpe import PACKED_ID
 from attrition.llm.speculation import encode_bytes
 from attrition.llm.vocabulary import Vocabulary
-from attrition.runtime import fits_broadcast, materialize, small_frame
+from attrition.runtime import broadcast_within_limit, materialize, small_frame
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
 
+_SLICE_KEY, _START_BYTES = ["length", "slice"], 48
 _CUT = Layout(doc_id="int64", start="int64", length="int64", doc_tokens="int64", number="int64", token_ids="binary")
 
 
@@ -53,17 +54,23 @@ class SequencePacker:
         # The checkpoint fixes each piece's slice and its number within it.
         cut = self._cut(documents, vocabulary)
         pieces = materialize(cut.withColumn("slice", F.spark_partition_id()))
-        counts = materialize(pieces.groupBy("length", "slice").agg(F.count("*").alias("count")))
+        counts = materialize(pieces.groupBy(*_SLICE_KEY).agg(F.count("*").alias("count")))
         histogram = dict(counts.groupBy("length").agg(F.sum("count")).collect())
         placements = plan_windows(histogram, self.capacity, self.max_slack)
 
         earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        starts = counts.select("length", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
-        numbered = pieces.join(_small_if_possible(starts, counts.count()), ["length", "slice"])
+        starts = counts.select(*_SLICE_KEY, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
+
+        # Whole windows hold most of the tokens and need only one start per slice, so they can stay where they are.
+        is_whole = F.col("length") == self.capacity
+        whole_starts = broadcast_within_limit(starts.where(is_whole), _START_BYTES * pieces.rdd.getNumPartitions())
+        remainders = pieces.where(~is_whole).join(starts.hint("merge"), _SLICE_KEY)
+        numbered = pieces.where(is_whole).join(whole_starts, _SLICE_KEY).union(remainders)
         numbered = numbered.withColumn("number", F.expr("earlier + number")).withColumnRenamed("length", "whole")
 
+        # The plan's size depends on the capacity, not on the corpus.
         schema = ", ".join(f"{name} BIGINT" for name in Placement._fields)
-        plan = _small_if_possible(small_frame(documents.sparkSession, placements, schema), len(placements))
+        plan = F.broadcast(small_frame(documents.sparkSession, placements, schema))
         placed = numbered.join(plan, "whole").where("number >= first AND number < first + count")
         return placed.selectExpr(
             "doc_id",
@@ -106,7 +113,3 @@ class SequencePacker:
 
         texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
         return texts.mapInArrow(cut, _CUT.schema)
-
-
-def _small_if_possible(frame: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, rows) else frame
