@@ -34,7 +34,8 @@ class SentenceSpanDedup:
 
     A span is a run of `sentences` consecutive sentences. It is lengthened until it has `min_bytes`,
     because shorter runs repeat by chance. A run of fewer sentences is a span too once it has
-    `long_bytes`, so a passage cannot escape by having few stops. White space between sentences is ignored.
+    `long_bytes`, so a passage cannot escape by having few stops. Sentences are compared regardless
+    of their spacing and of the case of A to Z, by a 64-bit hash and their length.
     """
 
     sentences: int = 3
@@ -70,12 +71,11 @@ class SentenceSpanDedup:
     def spans_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """All spans of texts that lie end to end: text number, hash, bytes of sentences, start and end in the text."""
         starts, ends = split_sentences(data, offsets)
-        text = data.tobytes()
-        hashes = np.fromiter(
-            (xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())), np.uint64
-        )
+        text = data.tobytes().lower()
+        plain = [b" ".join(text[start:end].split()) for start, end in zip(starts.tolist(), ends.tolist())]
+        hashes = np.fromiter(map(xxh3_64_intdigest, plain), np.uint64)
         owners = np.searchsorted(offsets, starts, "right") - 1
-        limits, sizes = np.searchsorted(starts, offsets[owners + 1]), offsets_of(ends - starts)
+        limits, sizes = np.searchsorted(starts, offsets[owners + 1]), offsets_of(list(map(len, plain)))
 
         numbers = np.arange(len(starts))
         stops = np.maximum(numbers + self.sentences, np.searchsorted(sizes, sizes[:-1] + self.min_bytes))

@@ -18,8 +18,8 @@ SENTENCE = re.compile(r"""(\S.*?(?:(?<=[.!?])["')\]]?(?=\s)|(?<=[。！？])|(?=
 def runs_of(sentences, dedup):
     for first in range(len(sentences)):
         for stop in range(first + 1, len(sentences) + 1):
-            run = tuple(sentence[1] for sentence in sentences[first:stop])
-            size, is_full = len("".join(run).encode()), len(run) >= dedup.sentences
+            run = tuple(b" ".join(sentence[1].encode().lower().split()) for sentence in sentences[first:stop])
+            size, is_full = sum(map(len, run)), len(run) >= dedup.sentences
             if size >= (dedup.min_bytes if is_full else dedup.long_bytes):
                 yield run, range(first, stop)
                 if is_full:
@@ -61,6 +61,11 @@ def test_later_copies_of_three_sentences_go_and_two_stay(cut):
     assert cut(first, f"Start.\n{one}\n{two}  {three} End.", pair) == [first, "Start.\nEnd.", pair]
 
 
+def test_spacing_and_case_do_not_hide_a_copy(cut):
+    passage = prose(1, 54)
+    assert cut(passage, passage.replace(" ", " \t").replace("a", "A")) == [passage, ""]
+
+
 def test_short_runs_are_no_evidence_of_copying(cut):
     texts = [f"{prose(seed, 9)} Yes. No. Why? {prose(seed + 5, 9)}" for seed in (1, 2)]
     assert cut(*texts) == texts
