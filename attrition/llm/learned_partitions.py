@@ -23,7 +23,7 @@ from attrition.llm.vectors import QUERY_BLOCK_ROWS, Block, as_matrix, best_pairs
 from attrition.operators.records import bounded_sample
 from attrition.runtime import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 _FOUND = Layout(query_id="int64", query_row="int64", vec_id="int64", score="double", partition="int32")
 _QUERIES_AT_ONCE = 128
@@ -60,7 +60,7 @@ class PartitionIndex:
         """The fewest probes that reach this recall in `recall_by_probes`."""
         measured = self.recall_by_probes(queries, k)
         probes = int(np.searchsorted(measured, min(recall, 1))) + 1
-        log.info("%d of %d partitions give a recall of %.3f", probes, len(measured), measured[probes - 1])
+        logger.info("%d of %d partitions give a recall of %.3f", probes, len(measured), measured[probes - 1])
         return probes
 
     def _routes(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -120,7 +120,7 @@ class LearnedPartitions:
     def learn_router(self, sample: pa.Table) -> Network:
         """A network that gives, for a vector's direction, the share of its neighbourhood in each part."""
         if not len(sample):
-            return Network(np.zeros((1, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
+            return Network.constant(1, [0.0])
         points = Block.of(sample.to_struct_array().combine_chunks())
         parts = -(-len(sample) // self.sample_per_partition)
         sources, targets, _ = nearest(points, points, self.graph_neighbours)

@@ -1,6 +1,6 @@
 """A two-layer network in NumPy, for models that are fitted on a bounded sample and applied inside tasks."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,6 +19,11 @@ class Network:
     output_biases: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def constant(cls, width: int, logits: list[float]) -> "Network":
+        """A network that gives the same logits for any `width` features."""
+        return cls(np.zeros((width, 1)), np.zeros(1), np.zeros((1, len(logits))), np.array(logits))
+
     @classmethod
     def fit(
         cls,
@@ -60,12 +65,6 @@ class Network:
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return np.exp(_log_softmax(self.logits(features) / self.temperature))
 
-    def calibrated(self, features: np.ndarray, targets: np.ndarray) -> "Network":
-        """The network with the temperature that gives the least cross-entropy on rows it was not fitted on."""
-        logits = self.logits(features)
-        losses = [-(targets * _log_softmax(logits / temperature)).sum() for temperature in _TEMPERATURES]
-        return replace(self, temperature=float(_TEMPERATURES[np.argmin(losses)])) if len(features) else self
-
     def _hidden(self, features: np.ndarray) -> np.ndarray:
         return np.maximum(features @ self.hidden_weights + self.hidden_biases, 0)
 
@@ -81,6 +80,12 @@ class Network:
         ]
 
 
+def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
+    """The temperature of least cross-entropy, for the logits of rows that a network was not fitted on."""
+    losses = [-(targets * _log_softmax(logits / temperature)).sum() for temperature in _TEMPERATURES]
+    return float(_TEMPERATURES[np.argmin(losses)])
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

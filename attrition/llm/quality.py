@@ -1,6 +1,7 @@
 """A quality classifier for documents: pooled random-indexing vectors, a two-layer network and a temperature."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.llm.batches import binaries, flat_bytes, share, with_computed
-from attrition.llm.network import Network
+from attrition.llm.network import Network, best_temperature
 from attrition.llm.random_indexing import RandomIndexing, WordVectors
 from attrition.llm.rows import unused_name
 from attrition.operators.records import bounded_sample
 from attrition.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -45,12 +48,12 @@ class QualityModel:
 class QualityClassifier:
     """Word vectors are learned from all documents, and the network from at most `max_examples` labelled ones.
 
-    One example in `calibration_step` of each class is kept from the network to set its temperature.
+    The network learns from all of these. Its temperature comes from cross-validation over `folds`.
     """
 
     indexing: RandomIndexing = RandomIndexing()
     max_examples: int = 50_000
-    calibration_step: int = 5
+    folds: int = 4
     hidden_units: int = 32
     steps: int = 2000
     penalty: float = 1e-3
@@ -60,27 +63,28 @@ class QualityClassifier:
         """Learn from `labels`, which marks some `doc_id`s with a `quality` of 1 or 0.
 
         Other labels, and labels without a document, are ignored. A document with several labels gets
-        the more frequent, or 1 in a tie. Without any example, every text with words scores one half.
+        the more frequent, or 1 in a tie. Without any example, nothing speaks against a text that has
+        words, and it scores 1.
         """
         vectors = self.indexing.fit(documents)
         features, classes = self._examples(documents, labels, vectors)
         if not len(classes):
-            undecided = Network(np.zeros((features.shape[1], 1)), np.zeros(1), np.zeros((1, 2)), np.zeros(2))
-            return QualityModel(vectors, undecided)
+            logger.warning("No document has a label to learn from, so none with words will be rejected")
+            return QualityModel(vectors, Network.constant(features.shape[1], [-np.inf, 0.0]))
+        return QualityModel(vectors, self._calibrated_network(features, classes))
 
+    def _calibrated_network(self, features: np.ndarray, classes: np.ndarray) -> Network:
         targets = np.eye(2)[classes]
-        spared = targets.cumsum(axis=0)[np.arange(len(classes)), classes] % self.calibration_step == 0
-        network = Network.fit(
-            features[~spared],
-            targets[~spared],
-            hidden_units=self.hidden_units,
-            steps=self.steps,
-            penalty=self.penalty,
-            seed=self.seed,
-        )
-        # Softened targets keep the temperature above zero even if no spared example is misjudged.
-        doubt = 1 / (spared.sum() + 2)
-        return QualityModel(vectors, network.calibrated(features[spared], targets[spared] * (1 - 2 * doubt) + doubt))
+        settings = {"hidden_units": self.hidden_units, "steps": self.steps, "penalty": self.penalty, "seed": self.seed}
+        network = Network.fit(features, targets, **settings)
+        if len(classes) < self.folds:
+            return network
+        logits, fold_of = np.empty_like(targets), np.argsort(np.argsort(classes, kind="stable")) % self.folds
+        for spared in (fold_of == fold for fold in range(self.folds)):
+            logits[spared] = Network.fit(features[~spared], targets[~spared], **settings).logits(features[spared])
+        # Softened targets keep the temperature above zero even if no example is misjudged.
+        doubt = 1 / (len(classes) + 2)
+        return replace(network, temperature=best_temperature(logits, targets * (1 - 2 * doubt) + doubt))
 
     def _examples(self, documents: DataFrame, labels: DataFrame, vectors: WordVectors) -> tuple[np.ndarray, np.ndarray]:
         valid = labels.select("doc_id", "quality").where("quality IN (0, 1)")

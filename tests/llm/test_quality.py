@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh3_64_intdigest
 
 from attrition.llm import queries
-from attrition.llm.network import Network
+from attrition.llm.network import Network, best_temperature
 from attrition.llm.quality import QualityClassifier
 from attrition.llm.random_indexing import RandomIndexing
 from attrition.llm.tables import read_table
@@ -54,8 +54,8 @@ def test_the_temperature_undoes_overconfidence():
     generator = np.random.default_rng(2)
     odds = generator.normal(0, 2, (20_000, 1))
     classes = (generator.random(20_000) < 1 / (1 + np.exp(-odds[:, 0]))).astype(int)
-    three_times_too_sure = Network(np.array([[1.0, -1.0]]), np.zeros(2), np.array([[0, 3.0], [3.0, 0]]), np.zeros(2))
-    assert three_times_too_sure.calibrated(odds, np.eye(2)[classes]).temperature == pytest.approx(3, rel=0.1)
+    three_times_too_sure = np.hstack([0 * odds, 3 * odds])
+    assert best_temperature(three_times_too_sure, np.eye(2)[classes]) == pytest.approx(3, rel=0.1)
 
 
 def test_awkward_rows_and_labels(frame, awkward, awkward_rows):
@@ -75,7 +75,7 @@ def test_awkward_rows_and_labels(frame, awkward, awkward_rows):
 
 def test_tables_with_little_to_learn_from(frame):
     documents, nothing = frame(DOCUMENTS, [(1, "some words")]), frame(DOCUMENTS, [])
-    assert SMALL.fit(documents, frame(LABELS, [])).score(documents).first().score == 0.5
+    assert SMALL.fit(documents, frame(LABELS, [])).score(documents).first().score == 1
     assert SMALL.fit(documents, frame(LABELS, [(1, 1)])).score(documents).first().score > 0.7
     assert SMALL.fit(nothing, frame(LABELS, [(1, 1)])).score(nothing).collect() == []
 
