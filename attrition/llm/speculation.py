@@ -6,6 +6,7 @@ of its own bytes. That makes a greedy guess cheap to verify.
 
 import heapq
 import re
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -122,12 +123,12 @@ def _merge_short_words(vocabulary: Vocabulary, tokens: np.ndarray, starts: np.nd
 def _merge_long_word(vocabulary: Vocabulary, tokens: list[int]) -> list[int]:
     """Merge one word of single bytes, with a heap of the merges on offer."""
     ranks, end = vocabulary.ranks, len(tokens)
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    offers = [(ranks[pair], place) for place, pair in enumerate(pairwise(tokens)) if pair in ranks]
+    before, after = array("i", range(-1, end)), array("i", range(1, end + 2))
+    offers = [ranks[pair] * end + place for place, pair in enumerate(pairwise(tokens)) if pair in ranks]
     heapq.heapify(offers)
     tokens = [*tokens, _INSIDE]
     while offers:
-        rank, place = heapq.heappop(offers)
+        rank, place = divmod(heapq.heappop(offers), end)
         right = after[place]
         if ranks.get((tokens[place], tokens[right])) != rank:
             continue
@@ -136,7 +137,7 @@ def _merge_long_word(vocabulary: Vocabulary, tokens: list[int]) -> list[int]:
         before[after[right]] = place
         for left, right in ((before[place], place), (place, after[place])):
             if (pair := (tokens[left], tokens[right])) in ranks:
-                heapq.heappush(offers, (ranks[pair], left))
+                heapq.heappush(offers, ranks[pair] * end + left)
     return tokens[:end]
 
 
