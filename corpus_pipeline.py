@@ -5,6 +5,8 @@ return the columns of `documents`. Results are handed on as Parquet in the share
 executor never repeats more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from attrition.llm.simhash import SimHashDedup
 from attrition.llm.tables import read_table
 from attrition.llm.vocabulary import load_vocabulary
 from attrition.runtime import new_work_folder
+from attrition.session import submitted_session
+from attrition.sources.filesystem import exists
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{folder}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    with submitted_session("corpus pipeline") as spark:
+        if exists(spark, args.output):
+            parser.error(f"{args.output} exists already")
+        SequencePacker().sequences(run(spark, args.corpus)).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
