@@ -1,6 +1,5 @@
 """Rows with a feature array: their layout for fitting, and their use as NumPy matrices inside tasks."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np

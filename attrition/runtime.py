@@ -19,7 +19,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 8
 
 
@@ -52,11 +51,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether this many narrow rows may be sent to every executor. A session can forbid it altogether."""
-    return rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
 def broadcast_within_limit(frame: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a frame of known size for broadcast if the session's limit allows it."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
