@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.columns import DAY, LABEL, USER, unlabelled
 from attrition.jobs.scoring import CHURN_PROBABILITY, predictions
@@ -12,14 +13,26 @@ from attrition.operators.dataset import build_dataset
 from attrition.operators.lookback import WEEKS, DayRange
 from attrition.runtime import materialize
 from attrition.sources.keyed_table import KeyedTable, by_bucket
+from attrition.sources.staging import StagingTable
 from attrition.streaming.feeds import BUCKETS
 
+_BUCKET_OF = "bucket_of_"
+
+
+def store_by_bucket(source: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Store a source so that a `ScoreTable` with as many buckets reads only those of a batch, and return a reader."""
+    column = _bucket_column(buckets)
+    rows = source.withColumn(column, F.expr(by_bucket(USER, buckets)))
+    table = StagingTable(source.sparkSession, path, rows.schema.toDDL(), partition_by=(column,))
+    table.replace(rows)
+    return table.read()
+
 
 class ScoreTable:
     """The latest score of each unlabelled player, by a model that was saved with its cleaning stage.
 
     Nothing is refitted, so a score is the same however the stream is cut. Only the batch's players
-    are ranked and aggregated, but finding them scans the `sources`, so batches should be large and few.
+    are ranked and aggregated. Finding them scans all of a source, unless it comes from `store_by_bucket`.
     """
 
     def __init__(
@@ -31,9 +44,13 @@ class ScoreTable:
         ranges: Sequence[DayRange] = WEEKS,
         buckets: int = BUCKETS,
     ):
+        layouts = {name for source in sources.values() for name in source.columns if name.startswith(_BUCKET_OF)}
+        if layouts - {_bucket_column(buckets)}:
+            raise ValueError(f"The sources are stored by {', '.join(sorted(layouts))}, not in {buckets} buckets")
         self._model = ChurnModel.load(spark, model_folder)
         self._sources = sources
         self._ranges = ranges
+        self._buckets = buckets
         schema = f"{USER} STRING, {LABEL} INT, {CHURN_PROBABILITY} DOUBLE"
         self._table = KeyedTable(spark, folder, schema, (USER,), by_bucket(USER, buckets))
 
@@ -42,11 +59,7 @@ class ScoreTable:
         if batch_id in self.batches():
             return
         players = unlabelled(batch) if LABEL in batch.columns else batch
-        sources = {
-            name: source if DAY in source.columns else restrict_to_players(source, players)
-            for name, source in self._sources.items()
-        }
-        dataset = materialize(build_dataset(players, sources, self._ranges))
+        dataset = materialize(build_dataset(players, self._sources_of(players), self._ranges))
         self._table.upsert(predictions(self._model, dataset), batch_id)
 
     def batches(self) -> set[int]:
@@ -54,3 +67,15 @@ class ScoreTable:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _sources_of(self, players: DataFrame) -> dict[str, DataFrame]:
+        column, narrowed = _bucket_column(self._buckets), {}
+        touched = [bucket for (bucket,) in players.selectExpr(by_bucket(USER, self._buckets)).distinct().collect()]
+        for name, source in self._sources.items():
+            rows = source.where(F.col(column).isin(touched)).drop(column) if column in source.columns else source
+            narrowed[name] = rows if DAY in rows.columns else restrict_to_players(rows, players)
+        return narrowed
+
+
+def _bucket_column(buckets: int) -> str:
+    return f"{_BUCKET_OF}{buckets}"

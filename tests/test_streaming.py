@@ -18,12 +18,13 @@ from attrition.operators.profiles import latest_personal_records
 from attrition.operators.rollups import ALL_ACTIVITY, SESSIONS, daily_activity
 from attrition.plans.common import raw_dataset
 from attrition.runtime import materialize
+from attrition.sources.keyed_table import by_bucket
 from attrition.sources.tables import read_feature_sources, read_table
 from attrition.streaming.daily_activity import DailyActivityTable
 from attrition.streaming.feeds import LiveTable, keep_current, read_feed
 from attrition.streaming.lookback_means import LookbackTable
 from attrition.streaming.personal_records import PersonalRecordTable
-from attrition.streaming.scores import ScoreTable
+from attrition.streaming.scores import ScoreTable, store_by_bucket
 from tests.support import assert_rows
 
 
@@ -93,11 +94,31 @@ def test_personal_records(spark, awkward_dir, tmp_path, stream_into):
     assert_rows(streamed, latest_personal_records(read_table(spark, awkward_dir, "personal_data")).collect())
 
 
-def test_scores(spark, awkward_dir, tmp_path, stream_into):
-    dataset, model_folder = materialize(raw_dataset(spark, awkward_dir)), str(tmp_path / "model")
-    model = train_and_save(dataset, model_folder, BoostedTrees(n_estimators=3))
+@pytest.fixture(scope="module")
+def trained(spark, awkward_dir, tmp_path_factory) -> tuple[str, list]:
+    """The folder of a saved model, and its scores of all unlabelled players in one batch."""
+    dataset, folder = materialize(raw_dataset(spark, awkward_dir)), str(tmp_path_factory.mktemp("model"))
+    model = train_and_save(dataset, folder, BoostedTrees(n_estimators=3))
+    return folder, predictions(model, unlabelled(dataset)).collect()
+
+
+def test_scores(spark, awkward_dir, tmp_path, stream_into, trained):
+    model_folder, scores = trained
     table = ScoreTable(spark, str(tmp_path / "table"), model_folder, read_feature_sources(spark, awkward_dir))
-    assert_rows(stream_into(table, "raw_sample"), predictions(model, unlabelled(dataset)).collect())
+    assert_rows(stream_into(table, "raw_sample"), scores)
+
+
+def test_scoring_reads_only_the_batchs_buckets_of_the_sources(spark, awkward_dir, tmp_path, trained):
+    (model_folder, scores), given = trained, read_feature_sources(spark, awkward_dir)
+    sources = {name: store_by_bucket(rows, str(tmp_path / name), 4) for name, rows in given.items()}
+    table = ScoreTable(spark, str(tmp_path / "table"), model_folder, sources, buckets=4)
+    batch = read_table(spark, awkward_dir, "raw_sample").where(F.col("user_id") == scores[0].user_id)
+    (own,) = batch.selectExpr(by_bucket("user_id", 4)).first()
+    with unreadable([file for file in tmp_path.rglob("*.parquet") if not file.parent.name.endswith(f"={own}")]):
+        table.apply(batch, 0)
+    assert_rows(table.read(), scores[:1])
+    with pytest.raises(ValueError, match="not in 5 buckets"):
+        ScoreTable(spark, str(tmp_path / "other"), model_folder, sources, buckets=5)
 
 
 def test_deliveries_may_overlap_repeat_be_empty_and_come_in_any_order(spark, awkward_dir, tmp_path):
