@@ -39,11 +39,16 @@ def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Ar
     One product serves both sides, and a radius shrinks as soon as `count` points are found within it.
     """
     centred, precedence = points - points.mean(axis=0), pc.rank(ids).to_numpy()
-    norms, ones = (centred**2).sum(axis=1), np.ones(len(points))
-    left = np.column_stack([centred, norms, ones])[:split]
-    right = np.vstack([-2 * centred[split:].T, ones[split:], norms[split:]])
-    slack = ROUNDING_SLACK * 4 * norms.max()
-    limits, buffer, parts, waiting = radii**2 + slack, np.empty((_QUERIES_AT_ONCE, len(points) - split)), [], 0
+    unit = np.abs(centred).max() or 1.0
+    # Single precision is twice as fast. Norms that are understated by more than it can round make it a lower bound.
+    norms = ((centred / unit) ** 2).sum(axis=1) * (1 - (points.shape[1] + 8) * 2.0**-22)
+    left = np.column_stack([centred / unit, norms, np.ones(len(points))])[:split].astype(np.float32)
+    right = np.vstack([-2 * centred.T / unit, np.ones(len(points)), norms])[:, split:].astype(np.float32)
+
+    def limit(radius: np.ndarray) -> np.ndarray:
+        return (np.minimum(radius / unit, 1e15) ** 2 * (1 + 2.0**-20) + 1e-30).astype(np.float32)
+
+    limits, buffer, parts, waiting = limit(radii), np.empty((_QUERIES_AT_ONCE, right.shape[1]), np.float32), [], 0
     for start in range(0, split, _QUERIES_AT_ONCE):
         block = left[start : start + _QUERIES_AT_ONCE]
         squared = np.matmul(block, right, out=buffer[: len(block)])
@@ -55,7 +60,7 @@ def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Ar
         if waiting > count * len(points):
             own, _, distance = best = _best(_joined(parts), precedence, count)
             last = _places(own) == count - 1
-            limits[own[last]], parts, waiting = distance[last] ** 2 + slack, [best], 0
+            limits[own[last]], parts, waiting = limit(distance[last]), [best], 0
     return _best(_joined(parts), precedence, count)
 
 

@@ -23,14 +23,14 @@ from attrition.functions.draws import DEFAULT_SEED, random_index
 from attrition.operators.cells import MAX_CELLS, SCOUTS, Cells
 from attrition.operators.distances import nearest_across, nearest_candidates
 from attrition.operators.records import splittable_join
-from attrition.operators.vectors import to_matrix
+from attrition.operators.vectors import from_matrix, to_matrix
 from attrition.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
 NEIGHBOUR, DISTANCE, RANK = "neighbour_id", "distance", "rank"
 
-TILE_ROWS = 16_384
+TILE_ROWS = 32_768
 
 _MANY_POINTS = 5_000_000
 
@@ -72,8 +72,8 @@ def nearest_neighbours(
 
 
 def _cell_rows(size: int, tolerance: float) -> int:
-    """Small cells make a few visits cheap. The exact search compares most cells anyway, so they fill half a tile."""
-    return 2 * math.isqrt(size) + 1 if tolerance else max(TILE_ROWS // 2, 16 * math.isqrt(size))
+    """Small cells make a few visits cheap. Large cells make fewer copies of tiles that must meet most others."""
+    return 2 * math.isqrt(size) + 1 if tolerance else max(TILE_ROWS // 4, 32 * math.isqrt(size))
 
 
 def _surplus_copies(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -107,9 +107,7 @@ def _search_tile_pairs(cells: Cells, k: int, tile_rows: int) -> DataFrame:
     # A tile's number has its cell in the upper half. There is one row of sizes per cell, and cells are bounded.
     tile = F.shiftleft(F.col("cell").cast("bigint"), 32) + random_index(F.col("parts"), 0, "tile", USER)
     placed = routed.join(F.broadcast(sizes), "cell").select(tile.alias("tile"), USER, VECTOR, "cells")
-
-    nearby = materialize(_keep_nearest(_compare_tiles(placed, placed, ["tile"], k), k))
-    placed = materialize(_with_radius(placed, nearby, k).fillna(math.inf, "radius"))
+    placed = materialize(_search_own_tile(placed, k))
     tiles = materialize(placed.groupBy("tile").agg(F.collect_list(F.struct(USER, VECTOR, "radius")).alias("members")))
 
     in_reach = F.explode(F.array_append("cells", F.shiftright("tile", 32).cast("int"))).alias("cell")
@@ -127,24 +125,37 @@ def _search_tile_pairs(cells: Cells, k: int, tile_rows: int) -> DataFrame:
                 player, other, distance = nearest_across(to_matrix(vectors), radii.to_numpy(), len(visiting), ids, k)
                 yield pa.record_batch({USER: ids.take(player), NEIGHBOUR: ids.take(other), DISTANCE: distance})
 
-    within = nearby.drop(RANK)
+    within = placed.select(USER, F.inline(F.arrays_zip(NEIGHBOUR, DISTANCE)))
     return within.unionByName(guests.join(tiles.hint("merge"), "tile").mapInArrow(compare, within.schema))
 
 
+def _search_own_tile(placed: DataFrame, k: int) -> DataFrame:
+    """Add the arrays of each player's `k` + 1 nearest in their tile, themselves included, and the `radius` of these."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by(USER)
+        matrix = to_matrix(tile[VECTOR])
+        _, other, distance = nearest_candidates(matrix, matrix, k + 1)
+        distances = from_matrix(distance.reshape(len(tile), -1))
+        neighbours = pa.ListArray.from_arrays(distances.offsets, tile[USER].take(other).combine_chunks())
+        radii = distance[k :: k + 1] if len(tile) > k else np.full(len(tile), np.inf)
+        return pa.table([*tile.columns, neighbours, distances, radii], names=schema.names)
+
+    added = [f"array({USER}) AS {NEIGHBOUR}", f"array(0D) AS {DISTANCE}", "0D AS radius"]
+    schema = placed.selectExpr("*", *added).schema.toNullable()
+    return placed.groupBy("tile").applyInArrow(search, schema)
+
+
 def _search_nearby_cells(cells: Cells, visits: int, k: int, tile_rows: int) -> DataFrame:
     """Players whose nearest cells hold fewer than `k` others go on to visit all the rest."""
     routed = materialize(cells.nearest(visits))
     residents = routed.select(USER, VECTOR, F.col("cells")[0].alias("cell"))
     nearby = materialize(_keep_nearest(_visit(routed, residents, k, tile_rows), k))
-    unsettled = _with_radius(routed, nearby, k).where("radius IS NULL")
-    rerouted = materialize(cells.within_reach(unsettled.fillna(math.inf, "radius")))
+    unsettled = routed.join(nearby.where(F.col(RANK) == k), USER, "left_anti")
+    rerouted = materialize(cells.within_reach(unsettled.withColumn("radius", F.lit(math.inf))))
     return nearby.drop(RANK).unionByName(_visit(rerouted, residents, k, tile_rows))
 
 
-def _with_radius(players: DataFrame, nearby: DataFrame, k: int) -> DataFrame:
-    return players.join(nearby.where(F.col(RANK) == k).select(USER, F.col(DISTANCE).alias("radius")), USER, "left")
-
-
 def _visit(visitors: DataFrame, residents: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Compare players with the residents of their `cells`. Crowded cells are cut into tiles on both sides."""
     visits = visitors.select(USER, VECTOR, F.explode("cells").alias("cell"))

@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from attrition.operators.distances import nearest_across
 from attrition.operators.neighbours import nearest_neighbours
 from attrition.operators.oversampling import Oversampling, balance, synthetic_rows
 from attrition.operators.permutation import permute_columns, permute_vector
@@ -107,6 +109,17 @@ def test_exact_neighbours_with_ties_copies_and_outliers(frame, layout):
     assert_rows(nearest_neighbours(frame(POINTS, zip(ids, matrix)), **layout), brute_force_neighbours(ids, matrix))
 
 
+@pytest.mark.parametrize("spread", [1e-30, 1e-7, 1.0])
+def test_one_product_finds_the_nearest_on_both_sides_at_any_scale(spread):
+    generator = np.random.default_rng(4)
+    points = generator.integers(0, 2, (700, 1)) * 1e3 + generator.normal(size=(700, 40)) * spread
+    gaps = np.linalg.norm(points[:, None] - points, axis=2)
+    gaps[:400, :400] = gaps[400:, 400:] = np.inf
+    expected = np.argsort(gaps, axis=1, kind="stable")[:, :3]
+    for radii in (np.full(700, np.inf), gaps[np.arange(700), expected[:, -1]]):
+        assert nearest_across(points, radii, 400, pa.array(range(700)), 3)[1].tolist() == expected.ravel().tolist()
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_players_than_neighbours(frame, size):
     ids, matrix = list("abc"[:size]), np.arange(size, dtype=float)[:, None]
