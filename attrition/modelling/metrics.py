@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrition.columns import LABEL, PREDICTED, PROBABILITY
+from attrition.columns import LABEL, PREDICTED, PROBABILITY, labelled
 from attrition.functions.numeric import ratio_or_zero, total
-from attrition.operators.running_totals import with_total_before
+from attrition.operators.running_totals import with_total_before, with_totals_before
 from attrition.runtime import materialize
 
 Metric = Callable[[Column, Column, Column], Column]
@@ -62,7 +62,6 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
     clipped = F.least(F.greatest(F.col(PROBABILITY), F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY))
     loss = -churned * F.log(clipped) - retained * F.log(1 - clipped)
-    pairs_won = churned * (F.col("retained_below") + retained / 2)
     totals = (
         with_total_before(per_score, "retained_below", retained, [PROBABILITY], by)
         .groupBy(*by)
@@ -72,13 +71,51 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
             total(churned - F.col("hits")).alias("fn"),
             total(retained - F.col("false_alarms")).alias("tn"),
             F.try_divide(F.sum(loss), F.sum(churned + retained)).alias("log_loss"),
-            F.try_divide(F.sum(pairs_won), F.sum(churned).cast("double") * F.sum(retained)).alias("roc_auc"),
+            _roc_auc(churned, retained, F.col("retained_below")).alias("roc_auc"),
         )
     )
+    ratios = _confusion_ratios()
+    return totals.withColumns(ratios).select(*by, "tp", "fp", "fn", "tn", *ratios, "log_loss", "roc_auc")
+
+
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """The precision-recall and ROC curves: a row per distinct probability, with churn predicted at or above it.
+
+    `is_best` marks the greatest F1, at the highest threshold among ties. `roc_auc` and `average_precision`
+    sum the curves up; they are null without the classes they need. Players without a label are ignored.
+    There may be a threshold per player, so the counts are distributed running totals.
+    """
+    churned, retained = F.col("churned"), F.col("players") - F.col("churned")
+    per_score = labelled(scored).groupBy(F.col(PROBABILITY).alias("threshold"))
+    counts = per_score.agg(F.count("*").alias("players"), F.count_if(F.col(LABEL) == 1).alias("churned"))
+    below = materialize(with_totals_before(counts, {"fn": churned, "tn": retained}, ["threshold"]))
+    all_churned, all_retained = below.agg(total(churned), total(retained)).first()
+    curve = below.selectExpr(*counts.columns, f"{all_churned} - fn AS tp", f"{all_retained} - tn AS fp", "fn", "tn")
+    false_positive_rate = ratio_or_zero(F.col("fp"), F.lit(all_retained))
+    curve = curve.withColumns(_confusion_ratios() | {"false_positive_rate": false_positive_rate})
+    best, roc_auc, average_precision = curve.agg(
+        F.max(F.struct("f1", "threshold"))["threshold"],
+        _roc_auc(churned, retained, F.col("tn")),
+        F.try_divide(F.sum(churned * F.col("precision")), F.sum(churned)),
+    ).first()
+    return curve.select(
+        "*",
+        (F.col("threshold") == F.lit(best)).alias("is_best"),
+        F.lit(roc_auc).cast("double").alias("roc_auc"),
+        F.lit(average_precision).cast("double").alias("average_precision"),
+    )
+
+
+def _roc_auc(churned: Column, retained: Column, retained_below: Column) -> Column:
+    """An aggregate over the class counts of each distinct probability."""
+    pairs_won = churned * (retained_below + retained / 2)
+    return F.try_divide(F.sum(pairs_won), F.sum(churned).cast("double") * F.sum(retained))
+
+
+def _confusion_ratios() -> dict[str, Column]:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    ratios = {
+    return {
         "precision": ratio_or_zero(tp, tp + fp),
         "recall": ratio_or_zero(tp, tp + fn),
         "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
     }
-    return totals.withColumns(ratios).select(*by, "tp", "fp", "fn", "tn", *ratios, "log_loss", "roc_auc")

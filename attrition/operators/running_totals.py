@@ -1,6 +1,6 @@
 """Running totals and ranks over groups that are far too large for one window task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from attrition.runtime import materialize
 
 
-def with_total_before(
-    frame: DataFrame, name: str, weight: Column, order: Sequence[str], by: Sequence[str] = ()
+def with_totals_before(
+    frame: DataFrame, weights: Mapping[str, Column], order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `weight` over the rows that precede each row in its group.
+    """Add, under its name, the sum of each weight over the rows that precede each row in its group.
 
     The rows are cut into even slices along the order, and the checkpoint fixes which slice each row
     is in. The window then runs per slice and starts from the total of the slices before it.
     """
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*by, "_slice"]
-    totals = sliced.groupBy(*slice_key).agg(F.sum(weight).alias("_total"))
-    starts = totals.select(*slice_key, _sum_before(F.col("_total"), by, ["_slice"]).alias("_start"))
-    total_before = F.col("_start") + _sum_before(weight, slice_key, order)
-    return sliced.join(starts, slice_key).select(*frame.columns, total_before.alias(name))
+    carried = {name: f"_carried_{index}" for index, name in enumerate(weights)}
+    totals = sliced.groupBy(*slice_key).agg(*[F.sum(weights[name]).alias(carried[name]) for name in weights])
+    starts = totals.withColumns({total: _sum_before(F.col(total), by, ["_slice"]) for total in carried.values()})
+    before = [(F.col(carried[name]) + _sum_before(weights[name], slice_key, order)).alias(name) for name in weights]
+    return sliced.join(starts, slice_key).select(*frame.columns, *before)
+
+
+def with_total_before(
+    frame: DataFrame, name: str, weight: Column, order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """`with_totals_before` for a single weight."""
+    return with_totals_before(frame, {name: weight}, order, by)
 
 
 def with_position(frame: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
