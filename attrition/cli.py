@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from attrition.features.cleaning import Cleaner, light_cleaner
 from attrition.features.preparation import Preparation
 from attrition.functions.dates import Period
+from attrition.jobs.active_players import score_active_players
 from attrition.jobs.cleaning import clean_file
 from attrition.jobs.end_to_end import predict_churn, tune_and_predict_churn
 from attrition.jobs.extraction import Ranges, extract, extract_folder
-from attrition.jobs.scoring import score_to_files, train_and_save
+from attrition.jobs.scoring import score_to_files, train_from_file
 from attrition.jobs.staged_load import TABLES, LoadSettings, StagedLoad
-from attrition.modelling.classifiers import BoostedTrees
+from attrition.modelling.classifiers import BoostedTrees, Logistic
+from attrition.modelling.metrics import threshold_curve
+from attrition.modelling.model import ChurnModel
+from attrition.modelling.scorecard import Scorecard
 from attrition.modelling.search import BOOSTING_GRID
 from attrition.operators.cohort import CohortRules
 from attrition.operators.dataset import StaticRows
@@ -24,23 +28,19 @@ from attrition.operators.lookback import DayRange, anchor_span, listed_ranges, p
 from attrition.operators.oversampling import Oversampling
 from attrition.runtime import materialize
 from attrition.selection.methods import KINDS, MOST_INFORMATIVE, Selector
+from attrition.selection.ranking import USEFUL_INFORMATION
 from attrition.session import local_session, submitted_session
-from attrition.sources.datasets import PARQUET, read_dataset
+from attrition.sources.datasets import PARQUET, read_dataset, write_dataset
+from attrition.sources.filesystem import require_absent
 from attrition.sources.folders import SAMPLE
 from attrition.sources.tables import Warehouse
 
+_WINDOW = {"nargs": 2, "type": date.fromisoformat, "metavar": ("START", "END")}
+
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill, audit and export the nine staging tables."""
-    latest = LoadSettings.latest(args.as_of)
-    churn_window = Period(*args.churn_window) if args.churn_window else latest.cohort.window
-    settings = replace(
-        latest,
-        cohort=CohortRules(churn_window, *args.levels),
-        data_window=Period(*args.data_window) if args.data_window else latest.data_window,
-    )
-    read_warehouse = Warehouse.from_catalog if args.catalog else Warehouse.from_folder
-    warehouse = read_warehouse(spark, args.warehouse)
+    warehouse, settings = _warehouse(spark, args), _load_settings(args)
     job = StagedLoad(warehouse, args.output, settings, export=args.export, partition_by_day=args.partition_by_day)
     job.run(args.start_with)
     job.report().orderBy("step").show()
@@ -64,18 +64,37 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare an uncleaned dataset, select features, fit boosted trees, and save it all as one model."""
 
-    def selected(players: DataFrame) -> list[str]:
+    def select(selector: Selector) -> list[str]:
         options = {"correlation": {"threshold": args.threshold}, "mutual_information": {"count": args.top}}
-        return Selector(players, oversampling=_oversampling(args)).select(args.select, **options.get(args.select, {}))
+        return selector.select(args.select, **options.get(args.select, {}))
 
-    dataset = materialize(read_dataset(spark, args.dataset))
     options = {"preparation": _preparation(args), "oversampling": _oversampling(args)}
-    train_and_save(dataset, args.model, _classifier(args), features=args.select and selected, **options)
+    train_from_file(spark, args.dataset, args.model, _classifier(args), select=args.select and select, **options)
+
+
+def scorecard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a weight-of-evidence scorecard on an uncleaned dataset, and save it as a readable table."""
+    dataset = materialize(read_dataset(spark, args.dataset))
+    Scorecard.fit(dataset, information=args.information, model=Logistic(args.penalty)).save(args.output)
+
+
+def thresholds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a saved model's precision, recall and F1 at every threshold, on labelled players it has not seen."""
+    require_absent(spark, args.output)
+    curve = threshold_curve(_saved_model(spark, args).score(read_dataset(spark, args.dataset)))
+    write_dataset(curve.orderBy("threshold"), args.output, "none").where("is_best").show()
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score an uncleaned dataset with a saved model, and write classes and probabilities."""
-    score_to_files(read_dataset(spark, args.dataset), args.model, args.output)
+    score_to_files(read_dataset(spark, args.dataset), _saved_model(spark, args), args.output)
+
+
+def active(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn churn from the warehouse's labelled cohort, and score the players who are active on a day."""
+    warehouse, day = _warehouse(spark, args), args.scoring_day or args.as_of
+    options = {"classifier": _classifier(args), "oversampling": _oversampling(args)}
+    score_active_players(warehouse, day, args.output, _load_settings(args), **options)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +113,6 @@ def parser() -> argparse.ArgumentParser:
     root.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of under spark-submit")
     commands = root.add_subparsers(required=True, metavar="command")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
-    window = {"nargs": 2, "type": date.fromisoformat, "metavar": ("START", "END")}
 
     def command(job: Callable, *paths: str) -> argparse.ArgumentParser:
         options = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
@@ -104,11 +122,7 @@ def parser() -> argparse.ArgumentParser:
         return options
 
     options = command(load, "warehouse", "output")
-    options.add_argument("--catalog", action="store_true", help="the warehouse is a catalog database, not a folder")
-    options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the warehouse's date")
-    options.add_argument("--churn-window", **window, help="default: the 30 days that ended 30 days before --as-of")
-    options.add_argument("--data-window", **window, help="default: the year that ended 30 days before --as-of")
-    options.add_argument("--levels", nargs=2, type=int, default=(1, 100), metavar=("MIN", "MAX"))
+    _add_warehouse_options(options)
     options.add_argument("--start-with", choices=TABLES, default=TABLES[0], help="resume a stopped load")
     options.add_argument("--export", **switch, help="write each table as text too")
     options.add_argument("--partition-by-day", action="store_true", help="store each day in a folder of its own")
@@ -120,7 +134,7 @@ def parser() -> argparse.ArgumentParser:
     spans = options.add_mutually_exclusive_group()
     spans.add_argument("--days", type=int, default=7, help="days per look-back range")
     spans.add_argument("--listed", nargs="+", type=day_span, metavar="FIRST:LAST", help="ranges; the anchor is day 1")
-    spans.add_argument("--period", **window, help="share out the days of this period, both ends included")
+    spans.add_argument("--period", **_WINDOW, help="share out the days of this period, both ends included")
     spans.add_argument("--anchor-period", action="store_true", help="share out the period that the anchors span")
     options.add_argument("--ranges", type=int, default=4, help="number of look-back ranges")
     options.add_argument("--less", **switch, help="add the means of the days after all ranges")
@@ -136,7 +150,19 @@ def parser() -> argparse.ArgumentParser:
     _add_preparation_options(options, clusters=0, components=0)
     _add_training_options(options, threshold=0.01)
 
-    command(score, "dataset", "model", "output")
+    options = command(scorecard, "dataset", "output")
+    limits = {"nargs": 2, "type": float, "default": USEFUL_INFORMATION, "metavar": ("MIN", "MAX")}
+    options.add_argument("--information", **limits, help="information values to keep; default: %(default)s")
+    options.add_argument("--penalty", type=float, default=Logistic.penalty, help="on the squared coefficients")
+
+    for job in (score, thresholds):
+        options = command(job, "dataset", "model", "output")
+        options.add_argument("--scorecard", action="store_true", help="the model is a saved scorecard")
+
+    options = command(active, "warehouse", "output")
+    options.add_argument("--scoring-day", type=date.fromisoformat, help="the active players' anchor; default: --as-of")
+    _add_warehouse_options(options)
+    _add_training_options(options)
 
     options = command(predict, "sources", "output")
     _add_preparation_options(options, clusters=4, components=3)
@@ -161,6 +187,14 @@ def day_span(text: str) -> tuple[int, int]:
     return first, last
 
 
+def _add_warehouse_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--catalog", action="store_true", help="the warehouse is a catalog database, not a folder")
+    options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the warehouse's date")
+    options.add_argument("--churn-window", **_WINDOW, help="default: the 30 days that ended 30 days before --as-of")
+    options.add_argument("--data-window", **_WINDOW, help="default: the year that ended 30 days before --as-of")
+    options.add_argument("--levels", nargs=2, type=int, default=(1, 100), metavar=("MIN", "MAX"))
+
+
 def _add_preparation_options(options: argparse.ArgumentParser, *, clusters: int, components: int) -> None:
     options.add_argument("--clusters", type=int, default=clusters, help="k-means flags to add")
     options.add_argument("--components", type=int, default=components, help="components of the weak features to add")
@@ -168,15 +202,33 @@ def _add_preparation_options(options: argparse.ArgumentParser, *, clusters: int,
     options.add_argument("--exclude", nargs="+", default=(), metavar="NAME", help="columns or families not to clean")
 
 
-def _add_training_options(options: argparse.ArgumentParser, *, threshold: float, search: bool = False) -> None:
+def _add_training_options(
+    options: argparse.ArgumentParser, *, threshold: float | None = None, search: bool = False
+) -> None:
     for name, default in asdict(BoostedTrees()).items():
         how = {"nargs": "+", "default": BOOSTING_GRID.get(name, (default,))} if search else {"default": default}
         options.add_argument(f"--{name.replace('_', '-')}", type=type(default), **how, help="default: %(default)s")
-    options.add_argument("--threshold", type=float, default=threshold, help="least correlation of a selected feature")
+    if threshold is not None:
+        options.add_argument("--threshold", type=float, default=threshold, help="least correlation of a kept feature")
     options.add_argument("--ratio", type=float, default=Oversampling.ratio, help="minority to majority, once balanced")
     options.add_argument("--tolerance", type=float, default=0.0, help="allow approximate neighbours, such as 0.05")
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return (Warehouse.from_catalog if args.catalog else Warehouse.from_folder)(spark, args.warehouse)
+
+
+def _load_settings(args: argparse.Namespace) -> LoadSettings:
+    latest = LoadSettings.latest(args.as_of)
+    churn_window = Period(*args.churn_window) if args.churn_window else latest.cohort.window
+    data_window = Period(*args.data_window) if args.data_window else latest.data_window
+    return replace(latest, cohort=CohortRules(churn_window, *args.levels), data_window=data_window)
+
+
+def _saved_model(spark: SparkSession, args: argparse.Namespace) -> ChurnModel | Scorecard:
+    return (Scorecard if args.scorecard else ChurnModel).load(spark, args.model)
+
+
 def _ranges(args: argparse.Namespace) -> Ranges:
     def of_sample(sample: DataFrame) -> Sequence[DayRange]:
         if args.period or args.anchor_period:

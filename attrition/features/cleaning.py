@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.columns import family, feature_columns, numeric_columns, require_columns
+from attrition.columns import by_family, family, feature_columns, numeric_columns, require_columns
 from attrition.features.rules import (
     AgeByQuantile,
     AgeByRange,
@@ -47,6 +47,13 @@ class CleaningModel(FittedStage):
         """The cleaned columns that clustering and principal components may use."""
         return self.learned["derived_feature_inputs"]
 
+    @property
+    def feature_groups(self) -> dict[str, list[str]]:
+        """The cleaned columns by the family they came from: all ranges of a measure, or all flags of a category."""
+        outputs = self.learned["outputs"]
+        families = by_family(list(outputs))
+        return {name: sorted(made for column in families[name] for made in outputs[column]) for name in families}
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per column whose rule needs quantiles, with what was learned of it."""
         schema = """

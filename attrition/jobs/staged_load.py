@@ -97,12 +97,19 @@ def activity_rows(warehouse: Warehouse, sample: DataFrame, settings: LoadSetting
     return rollups.daily_activity_by_type(facts, _EVENT_ROLLUPS.values())
 
 
+def warehouse_sources(
+    warehouse: Warehouse, sample: DataFrame, settings: LoadSettings = LoadSettings()
+) -> dict[str, DataFrame]:
+    """The profiles and the daily logs of the sampled players, as `build_dataset` takes them."""
+    separate = [name for name in TABLES[1:] if name not in _EVENT_ROLLUPS]
+    sources = {name: source_rows(name, warehouse, sample, settings) for name in separate}
+    return sources | {"activity": activity_rows(warehouse, sample, settings).drop("event_type")}
+
+
 def warehouse_dataset(warehouse: Warehouse, settings: LoadSettings = LoadSettings()) -> DataFrame:
     """The wide dataset that the nine tables would give, without storing them."""
     sample = materialize(sample_rows(warehouse, settings))
-    separate = [name for name in TABLES[1:] if name not in _EVENT_ROLLUPS]
-    sources = {name: source_rows(name, warehouse, sample, settings) for name in separate}
-    return build_dataset(sample, sources | {"activity": activity_rows(warehouse, sample, settings).drop("event_type")})
+    return build_dataset(sample, warehouse_sources(warehouse, sample, settings))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Who left, who stayed, and where each of them stood on their anchor date."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from attrition.functions.dates import Period
 from attrition.functions.draws import DEFAULT_SEED, portable_uniform
 from attrition.functions.numeric import total
 from attrition.operators.records import splittable_join
-from attrition.operators.rollups import BILLING_PROJECTS, daily_payments
+from attrition.operators.rollups import BILLING_PROJECTS, LOGINS, daily_payments
 
 GAME_PROJECT = 1234
 SILENT_DAYS = 30
@@ -83,12 +83,28 @@ def build_sample(
     accounts: DataFrame, snapshots: DataFrame, payments: DataFrame, rules: CohortRules = CohortRules()
 ) -> DataFrame:
     """The labelled players who are in the level range and, unless the rules waive it, have paid."""
-    sample = _standing(accounts, snapshots, payments, rules).where(
-        F.col("level").between(rules.min_level, rules.max_level)
-    )
-    if rules.require_payment:
-        sample = sample.where("payment_count > 0")
-    return sample.select(USER, LABEL, ANCHOR, "level", "donate_total")
+    return _qualified(label_cohort(accounts, rules), snapshots, payments, rules)
+
+
+def active_sample(
+    accounts: DataFrame,
+    events: DataFrame,
+    snapshots: DataFrame,
+    payments: DataFrame,
+    day: date,
+    rules: CohortRules = CohortRules(),
+) -> DataFrame:
+    """The unlabelled sample of a day, which is everyone's anchor.
+
+    It holds the players who logged in during the `margin_days` that end with that day, and who meet
+    the rules' level and payment conditions on it.
+    """
+    end = day + timedelta(days=1)
+    recently = Period(end - timedelta(days=rules.margin_days), end)
+    seen = events.where((F.col("event_type") == LOGINS.event_type) & recently.contains("event_ts")).select(USER)
+    players = seen.distinct().join(accounts.where(F.col("project_id") == rules.project), USER, "left_semi")
+    anchored = players.withColumn(ANCHOR, F.lit(day))
+    return _qualified(anchored, snapshots, payments, replace(rules, window=Period(day, end)))
 
 
 def cohort_funnel(
@@ -97,7 +113,7 @@ def cohort_funnel(
     """How many players are left after each sampling condition, per anchor date and label."""
     in_range = F.col("level").between(rules.min_level, rules.max_level)
     return (
-        _standing(accounts, snapshots, payments, rules)
+        _standing(label_cohort(accounts, rules), snapshots, payments, rules)
         .groupBy(ANCHOR, LABEL)
         .agg(
             F.count("*").alias("labelled"),
@@ -114,6 +130,13 @@ def restrict_to_players(frame: DataFrame, players: DataFrame) -> DataFrame:
     return splittable_join(frame, ids.dropna(), [USER], "left_semi")
 
 
-def _standing(accounts: DataFrame, snapshots: DataFrame, payments: DataFrame, rules: CohortRules) -> DataFrame:
-    with_level = with_level_at_anchor(label_cohort(accounts, rules), snapshots, rules.window)
-    return with_spend_to_anchor(with_level, payments, rules)
+def _standing(cohort: DataFrame, snapshots: DataFrame, payments: DataFrame, rules: CohortRules) -> DataFrame:
+    return with_spend_to_anchor(with_level_at_anchor(cohort, snapshots, rules.window), payments, rules)
+
+
+def _qualified(cohort: DataFrame, snapshots: DataFrame, payments: DataFrame, rules: CohortRules) -> DataFrame:
+    in_range = F.col("level").between(rules.min_level, rules.max_level)
+    sample = _standing(cohort, snapshots, payments, rules).where(in_range)
+    if rules.require_payment:
+        sample = sample.where("payment_count > 0")
+    return sample.select(*cohort.columns, "level", "donate_total")

@@ -56,6 +56,12 @@ def pack_means(dataset: DataFrame) -> DataFrame:
     return dataset.selectExpr(*[quote(name) for name in dataset.columns if family(name) not in MEASURES], *arrays)
 
 
+def pad_ranges(dataset: DataFrame, count: int) -> DataFrame:
+    """Add null means for those of the ranges 1 to `count` that the dataset lacks."""
+    wanted = [f"{measure}_{number}" for number in range(1, count + 1) for measure in MEASURES]
+    return dataset.selectExpr("*", *[f"double(NULL) AS {name}" for name in wanted if name not in dataset.columns])
+
+
 def arranged(frame: DataFrame, first: Sequence[str] = (), last: Sequence[str] = ()) -> DataFrame:
     """Move some columns to the front and some to the end."""
     middle = [name for name in frame.columns if name not in (*first, *last)]

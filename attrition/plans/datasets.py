@@ -8,7 +8,7 @@ from attrition.operators import dataset
 from attrition.operators.dataset import StaticRows
 from attrition.operators.lookback import anchor_span, listed_ranges, period_ranges
 from attrition.operators.splits import TRAIN
-from attrition.plans.common import MEASURES, arranged, pack_means, raw_dataset
+from attrition.plans.common import arranged, pack_means, pad_ranges, raw_dataset
 from attrition.runtime import materialize, new_work_folder
 from attrition.sources.tables import read_feature_sources, read_table
 
@@ -42,8 +42,7 @@ def build_dataset_auto_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = period_ranges(*anchor_span(sample), AUTO_RANGE_COUNT)
     rows = materialize(dataset.build_dataset(sample, read_feature_sources(spark, data_dir), ranges, StaticRows.EVERY))
     store_datasets({TRAIN: rows}, new_work_folder(spark, "datasets"))
-    absent = [f"NULL AS {name}_{number + 1}" for name in MEASURES for number in range(len(ranges), AUTO_RANGE_COUNT)]
-    padded = rows.selectExpr("*", *absent, f"{ranges[0].last} AS range_days")
+    padded = pad_ranges(rows, AUTO_RANGE_COUNT).selectExpr("*", f"{ranges[0].last} AS range_days")
     return arranged(pack_means(padded), first=[USER, LINE, "range_days"])
 
 

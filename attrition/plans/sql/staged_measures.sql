@@ -1,18 +1,4 @@
 -- Every measure of the seven staged daily tables, one per row.
-WITH measures AS (
-    SELECT 'payments' AS table_name, log_dt, user_id, unnest(['pay_amt', 'trans_amt']) AS measure,
-        unnest([pay_amt, trans_amt]) AS value FROM {{daily_payments}}
-    UNION ALL SELECT 'reports', log_dt, user_id, 'reports_amt', reports_amt FROM {{daily_reports}}
-    UNION ALL SELECT 'abusers', log_dt, user_id, 'sess_with_abusers_amt', sess_with_abusers_amt
-        FROM {{daily_abuser_sessions}}
-    UNION ALL SELECT 'logins', log_dt, user_id, unnest(['disconnect_amt', 'session_amt']),
-        unnest([disconnect_amt, session_amt]) FROM {{daily_logins}}
-    UNION ALL SELECT 'pings', log_dt, user_id, 'avg_min_ping', avg_min_ping FROM {{daily_pings}}
-    UNION ALL SELECT 'sessions', log_dt, user_id, unnest(['kd', 'win_rate', 'leavings_rate', 'session_player']),
-        unnest([kd, win_rate, leavings_rate, session_player]) FROM {{daily_sessions}}
-    UNION ALL SELECT 'shop', log_dt, user_id, unnest(['silver_spent', 'gold_spent']),
-        unnest([silver_spent, gold_spent]) FROM {{daily_shop}}
-)
 SELECT table_name, log_dt, s.user_id, measure, value, login_last_dt - log_dt + 1 AS day_number
-FROM measures m JOIN {{build_sample}} s ON s.user_id = m.user_id::VARCHAR
+FROM {{daily_measures}} m JOIN {{build_sample}} s ON s.user_id = m.user_id::VARCHAR
 WHERE log_dt >= '2019-01-01' AND log_dt < '2019-10-01'

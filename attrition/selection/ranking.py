@@ -9,6 +9,9 @@ from attrition.columns import model_features
 from attrition.operators.correlation import label_correlations
 from attrition.runtime import small_frame
 
+# Below these information values a feature is useless; above them it probably leaks the label.
+USEFUL_INFORMATION = (0.01, 0.8)
+
 
 def with_rank(scores: DataFrame, score: str = "score") -> DataFrame:
     """Add `rank`, from 1 by falling score and then by feature name. The window spans one row per feature."""
@@ -33,7 +36,9 @@ def correlated_features(
     return with_rank(small_frame(dataset.sparkSession, rows, "feature STRING, r DOUBLE, score DOUBLE"))
 
 
-def select_by_information_value(values: DataFrame, lowest: float = 0.01, highest: float = 0.8) -> DataFrame:
+def select_by_information_value(
+    values: DataFrame, lowest: float = USEFUL_INFORMATION[0], highest: float = USEFUL_INFORMATION[1]
+) -> DataFrame:
     """Mark and count the features that are neither useless nor so strong that they probably leak the label."""
     marked = values.withColumn("selected", F.col("iv").between(lowest, highest))
     return marked.withColumn("selected_count", F.count_if("selected").over(Window.partitionBy()).cast("int"))

@@ -24,6 +24,7 @@ from attrition.sources.filesystem import check_replaceable, exists, require_path
 logger = logging.getLogger(__name__)
 
 MALFORMED = "malformed"
+NULL_TEXT = "\\N"
 
 # Ids stay text even where they look like numbers, and dates are known by name.
 KNOWN_TYPES = {USER: StringType(), DAY: DateType(), ANCHOR: DateType()}
@@ -35,7 +36,7 @@ _DIALECT = {
     "escape": '"',
     # The default is the NUL character, which would then get lost from quoted text.
     "charToEscapeQuoteEscaping": '"',
-    "nullValue": "\\N",
+    "nullValue": NULL_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -20,6 +20,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if an output would take the place of anything."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already; choose a new path")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. Empty if it is absent."""
     return [name for name in _all_names(spark, folder) if not name.startswith((".", "_"))]

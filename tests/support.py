@@ -11,9 +11,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from attrition import cli
 from attrition.sources.tables import SCHEMAS
 
 
+def run(spark, *argv) -> None:
+    """Run a command of the command line in the given session."""
+    args = cli.parser().parse_args(list(map(str, argv)))
+    args.job(spark, args)
+
+
+def read_parts(folder: Path, separator: str = ";") -> pd.DataFrame:
+    options = {"sep": separator, "dtype": {"user_id": str}, "na_values": ["\\N"]}
+    return pd.concat(pd.read_csv(part, **options) for part in folder.glob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect(config={"threads": 4}) as connection:
@@ -54,6 +66,18 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean((np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2))
 
 
+def logistic_risk(features: pd.DataFrame, labels: pd.Series) -> pd.Series:
+    """Everyone's margin under a ridge logistic regression on the players who have a label."""
+    design = features.assign(intercept=1.0)
+    known, target = design[labels.notna()].to_numpy(), labels.dropna().to_numpy()
+    weights, ridge = np.zeros(design.shape[1]), np.append(np.ones(features.shape[1]), 0)
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-known @ weights))
+        curvature = known.T * (p * (1 - p)) @ known + np.diag(ridge)
+        weights -= np.linalg.solve(curvature, (p - target) @ known + ridge * weights)
+    return design @ weights
+
+
 def feature_matrix(sql: str, data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
     """Features and labels by player, from SQL that returns one row per player and feature."""
     values = run_sql(sql, data_dir).to_pandas()

@@ -8,7 +8,6 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from attrition import cli
 from attrition.functions.dates import Period
 from attrition.jobs import staged_load
 from attrition.jobs.cleaning import clean_file
@@ -21,16 +20,7 @@ from attrition.plans.common import pack_means
 from attrition.plans.sql import statement
 from attrition.sources.datasets import write_dataset
 from attrition.sources.tables import EXTRACT_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse, read_table
-from tests.support import assert_rows, assert_same_table, run_sql
-
-
-def run(spark, *argv) -> None:
-    args = cli.parser().parse_args(list(map(str, argv)))
-    args.job(spark, args)
-
-
-def read_parts(folder: Path, separator: str = ";") -> pd.DataFrame:
-    return pd.concat(pd.read_csv(part, sep=separator, dtype={"user_id": str}) for part in folder.glob("part-*"))
+from tests.support import assert_rows, assert_same_table, read_parts, run, run_sql
 
 
 def test_a_failed_load_resumes_without_redoing_or_doubling_anything(spark, tiny_dir, tmp_path, monkeypatch):
