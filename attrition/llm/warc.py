@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -14,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrition.llm.batches import SLICE_BYTES, Layout, bounded
 from attrition.llm.files import list_files, open_file, output_folder, task_file
+from attrition.llm.gzip_members import MAGIC, GzipMembers
 from attrition.runtime import materialize
 
 VERSION = "WARC/1.1"
 
+# A row holds less than 2 GiB, and needs room to be copied.
+MAX_RECORD_BYTES = 1 << 30
+
+_BUFFER_BYTES = 1 << 20
+_LENGTH = re.compile(r"[0-9]{1,20}")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAKS = str.maketrans("\r\n", "  ")
@@ -78,8 +85,9 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of plain or gzip WARC files, with its file's `path` and its `position` there, from 0.
 
-    A task streams one file. What a damaged file holds before the damage is returned, and then one
-    record that does not parse, so the loss shows downstream.
+    A task streams one file. Each damaged stretch gives one record that does not parse, so the loss
+    shows downstream, and reading goes on with the next record or gzip member. A record that claims
+    more than `MAX_RECORD_BYTES` counts as damaged.
     """
     files = list_files(spark, path).select("path")
     return files.repartition(max(files.count(), 1)).mapInArrow(_read_files, _RECORDS.schema)
@@ -100,13 +108,21 @@ def write_warc(records: DataFrame, folder: str, suffix: str = ".warc.gz") -> Dat
     return materialize(records.select("record").dropna().mapInArrow(write_part, _FILES.schema))
 
 
+def records_of(file: BinaryIO) -> Iterator[bytes]:
+    """The records of one open file, as `read_warc` returns them."""
+    stream, was_whole = io.BufferedReader(file, _BUFFER_BYTES), True
+    split = _split_members if stream.peek(len(MAGIC)).startswith(MAGIC) else _split_records
+    for record, is_whole in split(stream):
+        if is_whole or was_whole:
+            yield record
+        was_whole = is_whole
+
+
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         rows, size = [], 0
         with open_file(path) as file:
-            stream = io.BufferedReader(file, 1 << 20)
-            is_gzip = stream.peek(2).startswith(b"\x1f\x8b")
-            for position, record in enumerate(_split_records(gzip.GzipFile(fileobj=stream) if is_gzip else stream)):
+            for position, record in enumerate(records_of(file)):
                 rows.append((path, position, record))
                 size += len(record)
                 if size >= SLICE_BYTES:
@@ -115,19 +131,35 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _RECORDS.from_rows(rows)
 
 
-def _split_records(stream: BinaryIO) -> Iterator[bytes]:
+def _split_members(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    while True:
+        members = GzipMembers(stream)
+        try:
+            yield from _split_records(io.BufferedReader(members, _BUFFER_BYTES))
+            return
+        except zlib.error:
+            yield b"", False
+            members.skip_damage()
+
+
+def _split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    """Each record or damaged piece, and whether it is a whole record."""
     head = []
-    try:
-        for line in stream:
-            if line.strip():
-                head.append(line)
-            elif head:
-                header, head = b"".join([*head, line]), []
-                length = Message.parse(header).by_name().get("content-length", "")
-                wanted = int(length) if length.isdecimal() else 0
-                block = stream.read(wanted)
-                yield header + block + b"\r\n\r\n" * (len(block) == wanted)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        head = [b""]
+    for line in iter(partial(stream.readline, _BUFFER_BYTES), b""):
+        if head or line.startswith(b"WARC/"):
+            head.append(line)
+        elif line.strip():
+            yield b"", False
+        if head and not line.strip():
+            header, head = b"".join(head), []
+            yield _with_block(header, stream)
     if head:
-        yield b"".join(head)
+        yield b"".join(head), False
+
+
+def _with_block(header: bytes, stream: BinaryIO) -> tuple[bytes, bool]:
+    length = Message.parse(header).by_name().get("content-length", "")
+    if not _LENGTH.fullmatch(length) or int(length) > MAX_RECORD_BYTES:
+        return header, False
+    block = stream.read(int(length))
+    return (header + block + b"\r\n\r\n", True) if len(block) == int(length) else (header + block, False)

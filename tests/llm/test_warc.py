@@ -2,7 +2,9 @@
 
 import gzip
 import hashlib
+import io
 import json
+import random
 import time
 import zlib
 from html.parser import HTMLParser
@@ -12,7 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from attrition.llm.warc import digest, format_record, parse_record, read_warc, write_warc
+from attrition.llm.warc import digest, format_record, parse_record, read_warc, records_of, write_warc
 from attrition.llm.warc_derivatives import Derivative, build_derivatives, derive
 from attrition.llm.web_pages import parse_html
 from tests.llm.corpus import CLASHING, bag, with_clashing_columns
@@ -159,3 +161,29 @@ def test_a_damaged_file_shows_as_a_problem(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes((record * 2)[:-40])
     derived = build_derivatives(read_warc(spark, str(tmp_path))).select("position", "warc_type").collect()
     assert bag(derived) == bag([(0, "metadata"), (0, "conversion"), (1, None)] * 2)
+
+
+@pytest.mark.parametrize("size", [0, 40_000, 3_000_000])
+def test_members_of_any_size_and_one_member_for_all_records(size):
+    records = [response(random.Random(size).randbytes(size)), response(b"a" * size), response(b"last")]
+    for packed in (b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records))):
+        assert list(records_of(io.BytesIO(packed))) == records
+
+
+@given(st.integers(0, 400), st.integers(0, 400), st.binary(max_size=8))
+def test_a_damaged_member_costs_no_other_record(start, length, garbage):
+    # The middle member is corrupted on purpose.
+    records = [response(b"before"), response(PAGE.encode()), response(b"after"), response(b"last")]
+    members = [gzip.compress(record, mtime=0) for record in records]
+    members[1] = members[1][:start] + garbage + members[1][start + length :]
+    first, *middle, third, fourth = records_of(io.BytesIO(b"".join(members)))
+    assert [first, third, fourth] == [records[0], *records[2:]]
+    assert middle == [records[1]] or any(derive(record)[0].problem for record in reversed(middle))
+
+
+@pytest.mark.parametrize("length", [b"9" * 15, b"9" * 5000, b"-1", b""], ids=len)
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reading_goes_on_after_an_impossible_length(length, pack):
+    good, broken = response(b"good"), b"WARC/1.1\r\nContent-Length: %s\r\n\r\nlost\r\n\r\nlines\r\n\r\n" % length
+    first, damaged, last = records_of(io.BytesIO(b"".join(map(pack, (good, broken, good)))))
+    assert first == last == good and derive(damaged)[0].problem
