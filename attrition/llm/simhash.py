@@ -3,7 +3,8 @@
 Fingerprints within d bits agree on all but at most d of any set of bit blocks. Each choice of
 agreeing blocks is a table, and a table's fingerprints are dealt into shards by those bits. Every
 shard gets a BK-tree, which is sent to the shard's fingerprints and searched with them. A crowded
-shard is cut into parts with a tree each. Tasks return only a spanning forest of the links they find.
+shard is cut into cells by the bits on which its fingerprints disagree most, and a cell searches only
+the trees of cells within d bits of it. Tasks return only a spanning forest of the links they find.
 """
 
 import re
@@ -21,7 +22,7 @@ from attrition.llm.batches import Layout, byte_strings, with_computed
 from attrition.llm.bk_tree import BKTree
 from attrition.llm.components import connected_components, join_labels, relabel
 from attrition.llm.rows import ROW_KEY, keyed_rows
-from attrition.operators.records import splittable_join
+from attrition.operators.records import splittable_join, stack
 from attrition.runtime import broadcast_within_limit, materialize
 
 # More and longer blocks are used once a table's key would be shared by this many fingerprints by chance.
@@ -86,19 +87,31 @@ class SimHashDedup:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links `(a, b)` that connect the same values of the column `fingerprint` as all close pairs would."""
+        return self.searches(fingerprints).hint("rebalance").mapInArrow(self._search, _LINKS.schema)
+
+    def searches(self, fingerprints: DataFrame) -> DataFrame:
+        """Bounded lists of `members`, each with a `tree` to search. Any two close fingerprints meet in some row."""
         distinct = materialize(fingerprints.select("fingerprint").distinct())
         count = distinct.count()
         masks = table_masks(self.max_distance, count)
         entries = distinct.select("fingerprint", F.explode(self._shards(masks, count)).alias("shard"))
-        sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / self.tree_size).alias("parts"))
-        entries = splittable_join(entries, sizes.where("parts > 1"), ["shard"], "left")
-        part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-        members = materialize(entries.groupBy("shard", part).agg(F.collect_list("fingerprint").alias("members")))
-
-        trees = with_computed(members, "members", "tree BINARY", _build_trees, keep_source=False)
-        trees = broadcast_within_limit(trees.withColumnRenamed("part", "tree_part"), _NODE_BYTES * len(masks) * count)
-        searches = members.join(trees, "shard").where("part <= tree_part").select("members", "tree")
-        return searches.hint("rebalance").mapInArrow(self._search, _LINKS.schema)
+        shards = self._dealt(entries, ["shard"])
+        cells = self._dealt(_with_cells(shards.where("parts > 1")), ["shard", "cell_bits", "cell"])
+        members = stack([shards.where("parts = 1"), cells]).fillna({"cell_bits": 0, "cell": 0})
+
+        planted = members.selectExpr("shard", "cell AS tree_cell", "part AS tree_part", "members")
+        trees = with_computed(planted, "members", "tree BINARY", _build_trees, keep_source=False)
+        trees = broadcast_within_limit(trees, _NODE_BYTES * len(masks) * count)
+        asking = members.withColumn("tree_cell", F.explode(_cells_within(self.max_distance))).where("cell <= tree_cell")
+        pairs = asking.join(trees, ["shard", "tree_cell"]).where("cell < tree_cell OR part <= tree_part")
+        return pairs.select("members", "tree")
+
+    def _dealt(self, entries: DataFrame, key: list[str]) -> DataFrame:
+        """The fingerprints of each key as the `members` of so many `parts` that each fills about one tree."""
+        sizes = entries.groupBy(*key).agg(F.ceil(F.count("*") / self.tree_size).alias("parts"))
+        sized = splittable_join(entries, sizes.where("parts > 1"), key, "left").fillna({"parts": 1})
+        part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part")
+        return materialize(sized.groupBy(*key, "parts", part).agg(F.collect_list("fingerprint").alias("members")))
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Each row's key and fingerprint, with a `root` that stands for its component."""
@@ -158,5 +171,25 @@ def table_masks(max_distance: int, count: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _with_cells(crowded: DataFrame) -> DataFrame:
+    """Each fingerprint with its `cell`: its value under `cell_bits`, the bits that split its shard most evenly."""
+    entries = crowded.select("shard", "parts", F.explode("members").alias("fingerprint"))
+    leanings = ", ".join(
+        f"struct(abs(sum(2 * getbit(fingerprint, {place}) - 1)) AS leaning, shiftleft(1L, {place}) AS bit)"
+        for place in range(64)
+    )
+    evenest = f"slice(sort_array(array({leanings})), 1, int(ceil(log2(max(parts)))))"
+    cell_bits = F.expr(f"aggregate({evenest}, 0L, (bits, chosen) -> bits | chosen.bit) AS cell_bits")
+    split = splittable_join(entries.drop("parts"), entries.groupBy("shard").agg(cell_bits), ["shard"])
+    return split.withColumn("cell", F.expr("fingerprint & cell_bits"))
+
+
+def _cells_within(distance: int) -> Column:
+    """The cells that differ from `cell` in at most so many of the `cell_bits`, itself included."""
+    bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (bit & cell_bits) != 0)"
+    flipped = f"filter(transform(near, other -> other ^ bit), other -> bit_count(other ^ cell) <= {distance})"
+    return F.expr(f"aggregate({bits}, array(cell), (near, bit) -> concat(near, {flipped}))")
+
+
 def _build_trees(parts: pa.ListArray) -> list[list[bytes]]:
     return [[BKTree.build(members.values.to_numpy()).to_bytes() for members in parts]]

@@ -90,6 +90,17 @@ def test_crowded_shards_lose_no_link(frame, as_if_large, bits):
     assert "Broadcast" not in plan_of(links)
 
 
+def test_a_cloud_of_near_copies_is_not_compared_pair_by_pair(frame, as_if_large):
+    # Made-up fingerprints that differ only in their top 18 bits, so they crowd one shard in two of three tables.
+    values = [value << 46 for value in random.Random(4).sample(range(-(2**17), 2**17), 1000)]
+    dedup, fingerprints = SimHashDedup(max_distance=2, tree_size=4), frame("fingerprint BIGINT", zip(values))
+    wanted = groups_of(pair for pair in close_pairs(values, 2) if pair[0] != pair[1])
+    assert groups_of(dedup.links(fingerprints).collect()) == wanted and len(wanted) > 20
+    searches = dedup.searches(fingerprints).collect()
+    met = sum(len(members) * len(BKTree.from_bytes(tree).fingerprints) for members, tree in searches)
+    assert met < 0.2 * len(values) ** 2
+
+
 def test_trees_are_broadcast_while_they_fit_the_limit(frame):
     links = SimHashDedup().links(frame("fingerprint BIGINT", [(1,), (3,), (-256,)]))
     assert "BroadcastHashJoin" in plan_of(links) and groups_of(links.collect()) == {frozenset({1, 3})}
