@@ -1,24 +1,27 @@
 """Approximate nearest neighbours by learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
-The neighbour graph of a sample is cut into balanced parts, and a small network learns to tell a
-vector's part. It files every row under its most probable partition and sends a query to several,
-whose rows are then ranked by their exact inner product. How many partitions that takes is measured
+The neighbour graph of a sample is cut into balanced regions, and a small network learns to tell a
+vector's region. Executors cut each region into partitions in the same way, so that their number
+grows with the corpus. Every row is filed under one partition and a query is sent to several, whose
+rows are then ranked by their exact inner product. How many partitions that takes is measured
 against a brute-force search, since it depends on how clustered the data is.
 """
 
 import logging
+import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrition.llm.arrays import offsets_of
-from attrition.llm.batches import Layout, with_computed
+from attrition.llm.batches import Layout, share, with_computed
 from attrition.llm.graph_partition import balanced_partition
 from attrition.llm.network import Network
+from attrition.llm.routers import UNDIVIDED, Router, directions
 from attrition.llm.vectors import QUERY_BLOCK_ROWS, Block, as_matrix, best_pairs, in_blocks, ranked, with_width
 from attrition.operators.records import bounded_sample
 from attrition.runtime import materialize
@@ -26,6 +29,7 @@ from attrition.runtime import materialize
 logger = logging.getLogger(__name__)
 
 _FOUND = Layout(query_id="int64", query_row="int64", vec_id="int64", score="double", partition="int32")
+_LEARNED = Layout(region="int32", network="binary")
 _QUERIES_AT_ONCE = 128
 
 
@@ -33,7 +37,7 @@ _QUERIES_AT_ONCE = 128
 class PartitionIndex:
     """All rows by partition. A large partition consists of several `slabs`, each of which is one row."""
 
-    router: Network
+    router: Broadcast
     slabs: DataFrame
     sizes: np.ndarray
 
@@ -67,11 +71,13 @@ class PartitionIndex:
         """One row per query and partition to probe, with that partition's `turn`, from 0."""
         router, sizes = self.router, self.sizes
 
-        def route(vectors: pa.ListArray) -> list[pa.ListArray]:
-            order = np.argsort(-_logits(router, vectors), axis=1, kind="stable")
-            rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-            probed = (np.arange(len(sizes)) < probes) | (rows_before <= k)
-            return [pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), order[probed])]
+        def route(vectors: pa.ListArray) -> list[list[np.ndarray]]:
+            routes = []
+            for start in range(0, len(vectors), _QUERIES_AT_ONCE):
+                order = router.value.preferences(as_matrix(vectors.slice(start, _QUERIES_AT_ONCE))).astype(np.int32)
+                rows_before = sizes[order].cumsum(axis=1) - sizes[order]
+                routes += map(np.compress, (np.arange(len(sizes)) < probes) | (rows_before <= k), order)
+            return [routes]
 
         routed = materialize(with_computed(queries, "vector", "route ARRAY<INT>", route))
         return routed.select("vec_id", "row", "vector", F.posexplode("route").alias("turn", "partition"))
@@ -95,10 +101,16 @@ class PartitionIndex:
 
 @dataclass(frozen=True)
 class LearnedPartitions:
-    """The graph and the router come from at most `sample_size` vectors, with `sample_per_partition` in each part."""
+    """Each graph and its network come from at most `sample_size` vectors, with `sample_per_partition` in each part.
+
+    That ratio bounds the regions, and the partitions of each region. Within it, a region gets a
+    partition for every `partition_rows` of its rows. Larger partitions are searched whole, in slabs
+    of about `slab_size` rows.
+    """
 
     sample_size: int = 10_000
     sample_per_partition: int = 100
+    partition_rows: int = 4096
     graph_neighbours: int = 20
     imbalance: float = 0.1
     hidden_units: int = 128
@@ -110,17 +122,18 @@ class LearnedPartitions:
         """Index every row of a frame from `usable_vectors`, except zero vectors. Shorter ones count as zero-padded."""
         corpus = _nonzero(corpus)
         sample = bounded_sample(corpus, self.sample_size, F.xxhash64("vec_id", F.lit(self.seed))).toArrow()
-        router = self.learn_router(sample)
-        filed = with_computed(corpus, "vector", "partition INT", lambda vectors: [_logits(router, vectors).argmax(1)])
-        filed = materialize(filed)
-        sizes = _counts(filed, "partition", len(router.output_biases))
-        slabs = in_blocks(filed, "members", _of_partition(sizes // self.slab_size + 1), "partition")
-        return PartitionIndex(router, materialize(slabs), sizes)
-
-    def learn_router(self, sample: pa.Table) -> Network:
+        router = self._subdivided(Router.flat(self.learn_network(sample)), corpus)
+        shared = share(corpus.sparkSession, router)
+        # Filing twice is cheaper than storing another copy of all vectors.
+        filed = _filed(corpus, shared)
+        slab_counts = _counts(filed, "partition", router.partitions) // self.slab_size + 1
+        slabs = materialize(in_blocks(filed, "members", _of_partition(slab_counts), "partition"))
+        return PartitionIndex(shared, slabs, _counts(slabs, "partition", router.partitions, "size(members)"))
+
+    def learn_network(self, sample: pa.Table) -> Network:
         """A network that gives, for a vector's direction, the share of its neighbourhood in each part."""
         if not len(sample):
-            return Network.constant(1, [0.0])
+            return UNDIVIDED
         points = Block.of(sample.to_struct_array().combine_chunks())
         parts = -(-len(sample) // self.sample_per_partition)
         sources, targets, _ = nearest(points, points, self.graph_neighbours)
@@ -128,7 +141,7 @@ class LearnedPartitions:
         votes = np.eye(parts)[labels]
         np.add.at(votes, (sources, labels[targets]), 1)
         return Network.fit(
-            _directions(points.matrix),
+            directions(points.matrix),
             votes / votes.sum(axis=1, keepdims=True),
             hidden_units=self.hidden_units,
             steps=self.steps,
@@ -136,6 +149,29 @@ class LearnedPartitions:
             seed=self.seed,
         )
 
+    def _subdivided(self, flat: Router, corpus: DataFrame) -> Router:
+        """Let a task learn the network of each region that needs several partitions, from a sample of that region."""
+        filed = _filed(corpus, share(corpus.sparkSession, flat))
+        sizes = _counts(filed, "partition", flat.partitions)
+        parts = -(-sizes // self.partition_rows)
+        wanted = np.minimum(parts * self.sample_per_partition, self.sample_size) * (parts > 1)
+        if not wanted.any():
+            return flat
+
+        def learn(rows: pa.Table) -> pa.Table:
+            region = rows["partition"][0].as_py()
+            sample = rows.sort_by([("draw", "ascending"), ("row", "ascending")]).slice(0, wanted[region])
+            return _LEARNED.table([region], [pickle.dumps(astuple(self.learn_network(sample)))])
+
+        # About twice the wanted rows reach a task, however large its region is.
+        draw = F.pmod(F.xxhash64("row", F.lit(self.seed)), _of_partition(sizes + 1))
+        drawn = filed.withColumn("draw", draw).where(F.col("draw") < _of_partition(2 * wanted))
+        learned = drawn.repartition(flat.partitions, "partition").groupBy("partition")
+        networks = list(flat.regions)
+        for region, layers in learned.applyInArrow(learn, _LEARNED.schema).collect():
+            networks[region] = Network(*pickle.loads(layers))
+        return Router(flat.top, tuple(networks))
+
 
 def nearest(queries: Block, candidates: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The numbers of each query and its k candidates of largest inner product, and those products.
@@ -164,17 +200,13 @@ def _nonzero(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.exists("vector", lambda component: component != 0))
 
 
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _logits(router: Network, vectors: pa.ListArray) -> np.ndarray:
-    return router.logits(_directions(with_width(as_matrix(vectors), len(router.hidden_weights))))
+def _filed(corpus: DataFrame, router: Broadcast) -> DataFrame:
+    return with_computed(corpus, "vector", "partition INT", lambda vectors: [router.value.homes(as_matrix(vectors))])
 
 
-def _counts(frame: DataFrame, column: str, size: int) -> np.ndarray:
-    """The number of rows for each value of a column that counts from 0."""
-    counted = dict(frame.groupBy(column).count().collect())
+def _counts(frame: DataFrame, column: str, size: int, weight: str = "1") -> np.ndarray:
+    """The number of rows, or their total `weight`, for each value of a column that counts from 0."""
+    counted = dict(frame.groupBy(column).agg(F.sum(F.expr(weight))).collect())
     return np.array([counted.get(value, 0) for value in range(size)])
 
 

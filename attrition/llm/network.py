@@ -63,7 +63,10 @@ class Network:
         return self._hidden(features) @ self.output_weights + self.output_biases
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return np.exp(_log_softmax(self.logits(features) / self.temperature))
+        return np.exp(self.log_probabilities(features))
+
+    def log_probabilities(self, features: np.ndarray) -> np.ndarray:
+        return _log_softmax(self.logits(features) / self.temperature)
 
     def _hidden(self, features: np.ndarray) -> np.ndarray:
         return np.maximum(features @ self.hidden_weights + self.hidden_biases, 0)

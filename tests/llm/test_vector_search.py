@@ -122,6 +122,31 @@ def test_clustered_vectors_need_few_probes(frame):
     assert probes <= 3 and len(found & true) >= 0.95 * len(true)
 
 
+@pytest.mark.parametrize(("k", "probes"), [(5, 100), (500, 1)])
+def test_divided_regions_lose_no_awkward_row(frame, awkward_vectors, as_if_large, k, probes):
+    usable, rows = awkward_vectors
+    corpus = usable_vectors(frame(EMBEDDINGS, rows))
+    index = LearnedPartitions(sample_size=30, sample_per_partition=10, partition_rows=12, steps=50).fit(corpus)
+    nonzero = [row for row in usable if any(row[1])]
+    assert 3 < len(index.sizes) <= 9 and index.sizes.sum() == len(nonzero)
+    assert bag(index.search(corpus, k, probes).collect()) == bag(brute_force(nonzero, k))
+
+
+def test_partitions_multiply_with_the_corpus_and_a_query_reads_few_of_them(frame):
+    points = clustered(12_000, 16, 150)
+    corpus = usable_vectors(frame(EMBEDDINGS, enumerate(points.tolist())))
+    learner = LearnedPartitions(sample_size=1200, sample_per_partition=120, partition_rows=150, steps=300)
+    small, index = learner.fit(corpus.where("vec_id < 3000")), learner.fit(corpus)
+    assert len(index.sizes) > 2.5 * len(small.sizes) and index.sizes.sum() == len(points)
+
+    asking, scores = corpus.where("vec_id < 600"), points[:600] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(query, vec_id) for query, best in enumerate(np.argsort(-scores)[:, :10].tolist()) for vec_id in best}
+    probes = index.probes_for(asking, 10)
+    found = {(row.query_id, row.vec_id) for row in index.search(asking, 10, probes).collect()}
+    assert probes <= 0.05 * len(index.sizes) and len(found & true) >= 0.9 * len(true)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0])]])
 def test_tables_without_candidates(frame, rows):
     corpus = usable_vectors(frame(EMBEDDINGS, rows))
