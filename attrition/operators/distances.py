@@ -4,6 +4,8 @@ A matrix product orders the pairs as their distance does. Since it rounds, it on
 shortlist, whose distances are then taken directly.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,33 +39,56 @@ def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Ar
     """Each point's nearest on the other side of `split` that lie within its radius, the smaller id on a tie.
 
     One product serves both sides, and a radius shrinks as soon as `count` points are found within it.
+    It leaves out the pairs whose 0/1 features alone put them beyond both radii.
     """
     centred, precedence = points - points.mean(axis=0), pc.rank(ids).to_numpy()
     unit = np.abs(centred).max() or 1.0
     # Single precision is twice as fast. Norms that are understated by more than it can round make it a lower bound.
     norms = ((centred / unit) ** 2).sum(axis=1) * (1 - (points.shape[1] + 8) * 2.0**-22)
     left = np.column_stack([centred / unit, norms, np.ones(len(points))])[:split].astype(np.float32)
-    right = np.vstack([-2 * centred.T / unit, np.ones(len(points)), norms])[:, split:].astype(np.float32)
+    right = np.column_stack([-2 * centred / unit, np.ones(len(points)), norms]).astype(np.float32)
 
     def limit(radius: np.ndarray) -> np.ndarray:
         return (np.minimum(radius / unit, 1e15) ** 2 * (1 + 2.0**-20) + 1e-30).astype(np.float32)
 
-    limits, buffer, parts, waiting = limit(radii), np.empty((_QUERIES_AT_ONCE, right.shape[1]), np.float32), [], 0
-    for start in range(0, split, _QUERIES_AT_ONCE):
-        block = left[start : start + _QUERIES_AT_ONCE]
-        squared = np.matmul(block, right, out=buffer[: len(block)])
-        row, column = _marked(squared <= limits[start : start + len(block), None])
-        back_row, back_column = _marked(squared <= limits[split:])
-        own, other = np.append(start + row, split + back_column), np.append(split + column, start + back_row)
+    radii, buffer, parts, waiting = radii.copy(), np.empty(_QUERIES_AT_ONCE * len(points), np.float32), [], 0
+    for block, opposite in pairs_in_reach(points, radii, split):
+        shape = len(block), len(opposite)
+        squared = np.matmul(left[block], right.take(opposite, axis=0).T, out=buffer[: np.prod(shape)].reshape(shape))
+        row, column = _marked(squared <= limit(radii[block, None]))
+        back_row, back_column = _marked(squared <= limit(radii[opposite]))
+        own, other = np.append(block[row], opposite[back_column]), np.append(opposite[column], block[back_row])
         parts.append(_measured(points, own, points, other))
         waiting += len(own)
         if waiting > count * len(points):
             own, _, distance = best = _best(_joined(parts), precedence, count)
             last = _places(own) == count - 1
-            limits[own[last]], parts, waiting = limit(distance[last]), [best], 0
+            radii[own[last]], parts, waiting = distance[last], [best], 0
     return _best(_joined(parts), precedence, count)
 
 
+def pairs_in_reach(points: np.ndarray, radii: np.ndarray, split: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of the points before `split`, each with those behind it that may lie within the radius of either side.
+
+    Each 0/1 feature in which two points differ adds 1 to their squared distance. A block's points are
+    alike in these flags and in radius, so one bound serves them all. Radii may shrink between blocks.
+    """
+    flags = _flags(points)
+    order = np.lexsort((radii[:split], flags[:split]))
+    for start in range(0, split, _QUERIES_AT_ONCE):
+        block = order[start : start + _QUERIES_AT_ONCE]
+        agreed = ~np.bitwise_or.reduce(flags[block] ^ flags[block[0]])
+        mismatches = np.bitwise_count((flags[split:] ^ flags[block[0]]) & agreed)
+        reach = np.maximum(radii[split:], radii[block].max()) ** 2 * (1 + ROUNDING_SLACK)
+        yield block, split + np.flatnonzero(mismatches <= reach)
+
+
+def _flags(points: np.ndarray) -> np.ndarray:
+    """Each point's 0/1 features as the bits of an integer. Any beyond the 64th would only tighten the bound."""
+    columns = np.flatnonzero(((points == 0) | (points == 1)).all(axis=0))[:64]
+    return points[:, columns].astype(np.uint64) @ (1 << np.arange(len(columns), dtype=np.uint64))
+
+
 def _marked(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
 

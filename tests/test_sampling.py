@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from attrition.operators.distances import nearest_across
+from attrition.operators.distances import nearest_across, pairs_in_reach
 from attrition.operators.neighbours import nearest_neighbours
 from attrition.operators.oversampling import Oversampling, balance, synthetic_rows
 from attrition.operators.permutation import permute_columns, permute_vector
@@ -120,6 +120,28 @@ def test_one_product_finds_the_nearest_on_both_sides_at_any_scale(spread):
         assert nearest_across(points, radii, 400, pa.array(range(700)), 3)[1].tolist() == expected.ravel().tolist()
 
 
+def test_flags_rule_out_most_pairs_but_none_within_a_radius():
+    generator = np.random.default_rng(5)
+    points = np.hstack([generator.integers(0, 2, (6300, 3)), generator.random((6300, 2))])
+    radii, offered = generator.choice([0.5, 1.0, 2**0.5], 6300, p=[0.8, 0.15, 0.05]), np.zeros((6000, 300), int)
+    for block, opposite in pairs_in_reach(points, radii, 6000):
+        offered[np.ix_(block, opposite - 6000)] += 1
+    gaps = np.linalg.norm(points[:6000, None, :3] - points[6000:, :3], axis=2)
+    assert (offered[gaps <= np.maximum(radii[:6000, None], radii[6000:])] == 1).all() and offered.mean() < 0.5
+
+
+def test_sides_out_of_each_others_reach_find_nothing():
+    points = np.repeat([[0.0, 0.0], [1.0, 1.0]], 3, axis=0)
+    assert [len(found) for found in nearest_across(points, np.ones(6), 3, pa.array(range(6)), 2)] == [0, 0, 0]
+
+
+def test_exact_neighbours_among_flags_that_tie_at_the_radius(frame):
+    matrix = np.random.default_rng(6).integers(0, 2, (700, 9)).astype(float)
+    ids = [str(n) for n in range(len(matrix))]
+    found = nearest_neighbours(frame(POINTS, zip(ids, matrix)), cell_rows=300, tile_rows=400)
+    assert_rows(found, brute_force_neighbours(ids, matrix))
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_players_than_neighbours(frame, size):
     ids, matrix = list("abc"[:size]), np.arange(size, dtype=float)[:, None]
