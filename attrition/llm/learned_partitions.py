@@ -177,22 +177,24 @@ def nearest(queries: Block, candidates: Block, k: int) -> tuple[np.ndarray, np.n
     """The numbers of each query and its k candidates of largest inner product, and those products.
 
     A matrix product draws up a short list. That is scored again with the components summed in
-    order, so that equal vectors get equal scores in whichever block they lie.
+    order, so that equal vectors get equal scores in whichever block they lie. Of many equal
+    candidates only the first k + 1 are scored, as no query can rank a later one among its k.
     """
+    contenders = candidates.first_copies(k + 1)
     matrix, found = with_width(queries.matrix, candidates.matrix.shape[1]), []
     margins = 1e-9 * np.linalg.norm(matrix, axis=1) * np.linalg.norm(candidates.matrix, axis=1).max()
-    query_columns, candidate_columns = matrix.T.copy(), candidates.matrix.T.copy()
-    cut = max(len(candidates.ids) - k - 1, 0)
+    query_columns, candidate_columns = matrix.T.copy(), candidates.matrix[contenders].T.copy()
+    cut = max(len(contenders) - k - 1, 0)
     for start in range(0, len(matrix), _QUERIES_AT_ONCE):
         rough = matrix[start : start + _QUERIES_AT_ONCE] @ candidate_columns
         floors = np.partition(rough, cut, axis=1)[:, cut] - margins[start : start + _QUERIES_AT_ONCE]
         asking, hits = np.divmod(np.flatnonzero(rough >= floors[:, None]) + start * rough.shape[1], rough.shape[1])
-        others = ~queries.is_same_row(asking, candidates, hits)
+        others = ~queries.is_same_row(asking, candidates, contenders[hits])
         asking, hits, scores = asking[others], hits[others], np.zeros(others.sum())
         for mine, theirs in zip(query_columns, candidate_columns):
             scores += mine[asking] * theirs[hits]
         best = best_pairs(asking, hits, scores, k)
-        found.append((asking[best], hits[best], scores[best]))
+        found.append((asking[best], contenders[hits[best]], scores[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.llm.arrays import run_lengths, run_starts
+from attrition.llm.arrays import run_lengths, run_starts, scramble
 from attrition.runtime import materialize
 
 QUERY_BLOCK_ROWS = 1024
@@ -46,6 +46,12 @@ class Block(NamedTuple):
     def is_same_row(self, mine: np.ndarray, other: "Block", theirs: np.ndarray) -> np.ndarray:
         return (self.rows[mine] == other.rows[theirs]) & (self.ids[mine] == other.ids[theirs])
 
+    def first_copies(self, count: int) -> np.ndarray:
+        """The ascending numbers of the vectors, without those that follow `count` equal ones and so lose every tie."""
+        bits = self.matrix.view(np.uint64)
+        order = np.argsort(scramble(bits + np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1), kind="stable")
+        return np.sort(order[_places(*bits[order].T) < count])
+
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """One row per vector. Shorter vectors are padded with zeros."""
@@ -63,11 +69,16 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
 def best_pairs(queries: np.ndarray, candidates: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """The numbers of each query's k highest-scoring pairs, by query and then best first."""
     order = np.lexsort((-candidates, scores, -queries))[::-1]
-    firsts = run_starts(queries[order])
-    return order[np.arange(len(order)) - np.repeat(firsts, run_lengths(firsts, len(order))) < k]
+    return order[_places(queries[order]) < k]
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """The k highest scores of each `query_row`, with their `rank`. Spark trims them before the shuffle too."""
     best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _places(*columns: np.ndarray) -> np.ndarray:
+    """Each row's place in its run of equal rows, from 0."""
+    firsts, total = run_starts(*columns), len(columns[0])
+    return np.arange(total) - np.repeat(firsts, run_lengths(firsts, total))

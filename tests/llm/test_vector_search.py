@@ -104,6 +104,19 @@ def test_probing_enough_partitions_is_exact_on_awkward_rows(frame, awkward_vecto
     assert bag(index.search(corpus, k, probes).collect()) == bag(brute_force(nonzero, k))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([-0.0, 0.0, 0.5]), min_size=2, max_size=2), min_size=1), st.integers(1, 4))
+def test_reranking_is_exact_among_many_copies(vectors, k):
+    block = block_of(vectors * 3)
+    wanted = [(query, vec_id, score) for query, _, vec_id, score in brute_force(list(enumerate(vectors * 3)), k)]
+    assert list(zip(*(values.tolist() for values in nearest(block, block, k)))) == wanted
+
+
+def test_a_vector_that_is_everywhere_contends_only_a_few_times():
+    block = block_of([[1.0, 2.0], [2.0, 1.0]] * 500 + [[3.0, 0.0]])
+    assert block.first_copies(3).tolist() == [0, 1, 2, 3, 4, 5, 1000]
+
+
 def test_parts_are_balanced_and_cut_few_edges():
     points = block_of(clustered(1200, 16, 24))
     sources, targets, _ = nearest(points, points, 10)
