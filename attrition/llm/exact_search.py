@@ -49,7 +49,10 @@ class MTreeSearch:
                     asking, objects, scores, _ = tree.search(block, k)
                     yield _FOUND.batch(block.ids[asking], block.rows[asking], tree.vectors.ids[objects], scores)
 
-        found = trees.join(to_every_shard, "members_block").mapInArrow(search, _FOUND.schema)
+        # Spark sizes the queries as they were before their copies were made, and would broadcast all the copies.
+        # It would also merge shards by their bytes, which say little about the work of searching them.
+        trees, to_every_shard = (side.repartition(shards, "members_block") for side in (trees, to_every_shard))
+        found = trees.join(to_every_shard.hint("merge"), "members_block").mapInArrow(search, _FOUND.schema)
         return ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
     def _quantised(self, vectors: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # Bounds are relaxed by this share of the vectors' lengths, which is far more than rounding can cost.
 _TOLERANCE = 1e-6
 
+# Few enough for their vectors to stay in the processor's cache.
+_PAIRS_AT_ONCE = 512
+
 
 class Hits(NamedTuple):
     """Numbers of queries and stored vectors with their scores, and how many products it took to find them."""
@@ -101,7 +104,7 @@ class MTree(NamedTuple):
             possible = gaps - self.radii[entries] <= reach[asking]
             asking, entries = asking[possible], entries[possible]
             objects, children = self.objects[entries], self.children[entries]
-            scores, distances = _compare(matrix[asking], self.vectors.matrix[objects], spans[asking])
+            scores, distances = _compare(matrix, asking, self.vectors.matrix, objects, spans[asking])
             products += len(entries)
 
             routing = children >= 0
@@ -138,12 +141,17 @@ def _split(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(owners, np.arange(count)), owners
 
 
-def _compare(queries: np.ndarray, stored: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The products of pairs of rows, held to the 64-bit range, and the distances they stand for."""
-    scores = np.einsum("ij,ij->i", queries, stored)
+def _compare(
+    queries: np.ndarray, asking: np.ndarray, stored: np.ndarray, objects: np.ndarray, spans: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The products of the numbered pairs of rows, held to the 64-bit range, and the distances they stand for."""
     if spans.max(initial=0) < _MOST:
+        scores = np.empty(len(asking), np.int64)
+        for start in range(0, len(asking), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            scores[part] = np.einsum("ij,ij->i", queries.take(asking[part], axis=0), stored.take(objects[part], axis=0))
         return scores, _distances(scores, spans)
-    unlimited = (queries.astype(object) * stored.astype(object)).sum(axis=1)
+    unlimited = (queries[asking].astype(object) * stored[objects].astype(object)).sum(axis=1)
     return np.clip(unlimited, _LEAST, _MOST).astype(np.int64), _distances(unlimited.astype(float), spans)
 
 

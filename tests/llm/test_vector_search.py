@@ -16,7 +16,7 @@ from attrition.llm.learned_partitions import LearnedPartitions, nearest
 from attrition.llm.m_tree import MTree
 from attrition.llm.vectors import Block, usable_vectors
 from tests.llm.corpus import bag, with_clashing_columns
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plan_of
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -94,6 +94,12 @@ def test_exact_search_of_awkward_rows(frame, awkward_vectors, as_if_large, k):
     assert bag(found.collect()) == bag(brute_force(quantised, k))
 
 
+def test_the_copies_of_the_queries_are_never_broadcast(frame):
+    corpus = usable_vectors(frame(EMBEDDINGS, enumerate(clustered(100, 4, 5).tolist())))
+    found = MTreeSearch(shard_size=30).top_k(corpus, corpus.where("vec_id < 10"), 3)
+    assert len(found.collect()) == 30 and "Broadcast" not in plan_of(found)
+
+
 @pytest.mark.parametrize(("k", "probes"), [(5, 100), (500, 1)])
 def test_probing_enough_partitions_is_exact_on_awkward_rows(frame, awkward_vectors, as_if_large, k, probes):
     usable, rows = awkward_vectors
