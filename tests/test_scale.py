@@ -155,6 +155,11 @@ def test_a_fit_has_as_many_tasks_as_its_rows_need(spark, settings, rows, tasks):
     assert settle(spark.range(rows).toDF("user_id"), rows).rdd.getNumPartitions() == tasks
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(0, 1), (25_000, 3), (2_000_000, 24), (14_000_000, 24), (30_000_000, 48)])
+def test_a_large_fit_gets_fuller_tasks_before_it_gets_more(spark, size, tasks):
+    assert settle(spark.range(100).toDF("user_id"), size).rdd.getNumPartitions() == tasks
+
+
 def test_a_bounded_sample_is_thinned_before_it_is_gathered(spark):
     rows = spark.range(100_000, numPartitions=50)
     sample = bounded_sample(rows, 100, F.xxhash64("id"))
