@@ -1,5 +1,6 @@
 """Metrics, training, validation, search and saved models."""
 
+import time
 from functools import partial
 
 import numpy as np
@@ -10,9 +11,10 @@ from attrition.modelling.classifiers import BoostedTrees, Logistic, RandomForest
 from attrition.modelling.metrics import classification_metrics
 from attrition.modelling.model import ChurnModel, with_prediction
 from attrition.modelling.search import random_search, sample_grid
-from attrition.modelling.training import TrainingSet
+from attrition.modelling.training import CACHED_ROWS_SETTING, TrainingSet
 from attrition.modelling.validation import Holdout, compare, cross_validate, fold_holdouts
 from attrition.operators.splits import group_folds
+from attrition.runtime import concurrently
 from tests.support import assert_rows, column, roc_auc
 
 SCORES = "is_churned INT, probability DOUBLE"
@@ -147,3 +149,19 @@ def test_search_varies_the_params_of_an_mllib_classifier(spark, folds):
     search = random_search(folds, {"maxDepth": (0, 3)}, DecisionTreeClassifier())
     assert search.best.getMaxDepth() == 3
     assert column(search.table(spark), "is_best", order="maxDepth") == [False, True]
+
+
+@pytest.mark.parametrize(("rows_per_core", "side_by_side"), [(1, 1), (10_000, 2)])
+def test_fits_run_side_by_side_only_if_their_rows_can_all_be_cached(holdout, settings, rows_per_core, side_by_side):
+    running, seen = [], []
+
+    class Watched(DecisionTreeClassifier):
+        def fit(self, dataset, params=None):
+            running.append(self)
+            time.sleep(2)
+            seen.append(len(running))
+            running.remove(self)
+
+    settings(CACHED_ROWS_SETTING, str(rows_per_core))
+    concurrently(holdout.training.fit, [Watched(), Watched()])
+    assert len(seen) == 2 and max(seen) == side_by_side
