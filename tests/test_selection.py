@@ -1,5 +1,7 @@
 """Feature ranking and selection, against brute force and on a planted signal."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -70,6 +72,18 @@ def test_each_elimination_step_is_the_plain_logistic_fit(training):
         np.testing.assert_allclose(fit.weights[[*fit.kept, -1]], [*plain.coefficients, plain.intercept], atol=5e-3)
 
 
+def test_elimination_converts_each_row_once_for_all_its_passes(spark, training):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    elimination_path(replace(training, rows=training.rows.mapInArrow(counted, training.rows.schema)), step=3)
+    assert rows_read.value == training.size
+
+
 def test_elimination_keeps_the_signal(training, folds):
     result = recursive_elimination(training, folds, step=1)
     assert result.ranks["strong"] == 1 and result.ranks["constant"] == max(result.ranks.values()) > 1
