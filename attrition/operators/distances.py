@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 ROUNDING_SLACK = 1e-11
 
 _QUERIES_AT_ONCE = 128
-_PAIRS_AT_ONCE = 16_384
+_ROWS_AT_ONCE = 4096
 
 # The numbers of players and of their neighbours, and their distances.
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -41,20 +41,19 @@ def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Ar
     One product serves both sides, and a radius shrinks as soon as `count` points are found within it.
     It leaves out the pairs whose 0/1 features alone put them beyond both radii.
     """
-    centred, precedence = points - points.mean(axis=0), pc.rank(ids).to_numpy()
-    unit = np.abs(centred).max() or 1.0
-    # Single precision is twice as fast. Norms that are understated by more than it can round make it a lower bound.
-    norms = ((centred / unit) ** 2).sum(axis=1) * (1 - (points.shape[1] + 8) * 2.0**-22)
-    left = np.column_stack([centred / unit, norms, np.ones(len(points))])[:split].astype(np.float32)
-    right = np.column_stack([-2 * centred / unit, np.ones(len(points)), norms]).astype(np.float32)
+    origin, precedence = points.mean(axis=0), pc.rank(ids).to_numpy()
+    unit = np.maximum(points.max(axis=0) - origin, origin - points.min(axis=0)).max() or 1.0
+    left, right = _lifted(points[:split], origin, unit), _lifted(points[split:], origin, unit)
+    right[:, :-2] *= -2
+    right[:, [-2, -1]] = right[:, [-1, -2]]
 
     def limit(radius: np.ndarray) -> np.ndarray:
         return (np.minimum(radius / unit, 1e15) ** 2 * (1 + 2.0**-20) + 1e-30).astype(np.float32)
 
-    radii, buffer, parts, waiting = radii.copy(), np.empty(_QUERIES_AT_ONCE * len(points), np.float32), [], 0
-    for block, opposite in pairs_in_reach(points, radii, split):
-        shape = len(block), len(opposite)
-        squared = np.matmul(left[block], right.take(opposite, axis=0).T, out=buffer[: np.prod(shape)].reshape(shape))
+    radii, buffer, parts, waiting = radii.copy(), np.empty(_QUERIES_AT_ONCE * _ROWS_AT_ONCE, np.float32), [], 0
+    for block, opposite in _in_stretches(pairs_in_reach(points, radii, split)):
+        squared = buffer[: len(block) * len(opposite)].reshape(len(block), len(opposite))
+        np.matmul(left[block], right.take(opposite - split, axis=0).T, out=squared)
         row, column = _marked(squared <= limit(radii[block, None]))
         back_row, back_column = _marked(squared <= limit(radii[opposite]))
         own, other = np.append(block[row], opposite[back_column]), np.append(opposite[column], block[back_row])
@@ -83,6 +82,25 @@ def pairs_in_reach(points: np.ndarray, radii: np.ndarray, split: int) -> Iterato
         yield block, split + np.flatnonzero(mismatches <= reach)
 
 
+def _lifted(points: np.ndarray, origin: np.ndarray, unit: float) -> np.ndarray:
+    """The points as seen from `origin` in multiples of `unit`, each followed by its squared length and a 1.
+
+    Single precision is twice as fast. Lengths that are understated by more than it can round make it a lower bound.
+    """
+    lifted = np.ones((len(points), points.shape[1] + 2), np.float32)
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        lifted[part, :-2] = scaled = (points[part] - origin) / unit
+        lifted[part, -2] = (scaled**2).sum(axis=1) * (1 - (points.shape[1] + 8) * 2.0**-22)
+    return lifted
+
+
+def _in_stretches(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for block, opposite in blocks:
+        for stretch in np.array_split(opposite, 1 + len(opposite) // _ROWS_AT_ONCE):
+            yield block, stretch
+
+
 def _flags(points: np.ndarray) -> np.ndarray:
     """Each point's 0/1 features as the bits of an integer. Any beyond the 64th would only tighten the bound."""
     columns = np.flatnonzero(((points == 0) | (points == 1)).all(axis=0))[:64]
@@ -94,7 +112,7 @@ def _marked(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measured(left: np.ndarray, own: np.ndarray, right: np.ndarray, other: np.ndarray) -> Found:
-    chunks = np.array_split(np.arange(len(own)), 1 + len(own) // _PAIRS_AT_ONCE)
+    chunks = np.array_split(np.arange(len(own)), 1 + len(own) // _ROWS_AT_ONCE)
     gaps = (left[own[chunk]] - right[other[chunk]] for chunk in chunks)
     return own, other, np.concatenate([np.linalg.norm(gap, axis=1) for gap in gaps])
 

@@ -34,6 +34,9 @@ TILE_ROWS = 32_768
 
 _MANY_POINTS = 5_000_000
 
+# Tiles travel in teams of this many, and a worker holds two teams at a time.
+_TEAM_TILES = 2
+
 
 def nearest_neighbours(
     points: DataFrame,
@@ -113,20 +116,40 @@ def _search_tile_pairs(cells: Cells, k: int, tile_rows: int) -> DataFrame:
     in_reach = F.explode(F.array_append("cells", F.shiftright("tile", 32).cast("int"))).alias("cell")
     wanted = cells.within_reach(placed).select("tile", in_reach).distinct()
     pairs = wanted.join(tiles.selectExpr("tile AS other", "shiftright(tile, 32) AS cell"), "cell")
-    pairs = pairs.where("tile != other").selectExpr("array_sort(array(tile, other)) AS ends").distinct()
-    # One tile of each pair travels to the other. Drawing which one gives all hosts equally many guests.
-    visits = pairs.selectExpr("ends[hash(ends) & 1] AS tile", "ends[1 - (hash(ends) & 1)] AS host")
-    guests = visits.join(tiles.hint("merge"), "tile").selectExpr("host AS tile", "members AS guests")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for visiting, hosting in zip(batch["guests"], batch["members"]):
-                ids, vectors, radii = pa.concat_arrays([visiting.values, hosting.values]).flatten()
-                player, other, distance = nearest_across(to_matrix(vectors), radii.to_numpy(), len(visiting), ids, k)
-                yield pa.record_batch({USER: ids.take(player), NEIGHBOUR: ids.take(other), DISTANCE: distance})
-
+    pairs = pairs.where("tile != other").selectExpr("least(tile, other) AS tile", "greatest(tile, other) AS other")
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        members, found = dict(zip(meeting["tile"].to_pylist(), meeting["members"])), []
+        for own, partners in zip(members.values(), meeting["partners"].to_pylist()):
+            for partner in partners:
+                ids, vectors, radii = pa.concat_arrays([own.values, members[partner].values]).flatten()
+                player, other, distance = nearest_across(to_matrix(vectors), radii.to_numpy(), len(own), ids, k)
+                found.append(pa.table({USER: ids.take(player), NEIGHBOUR: ids.take(other), DISTANCE: distance}))
+                del vectors
+                pa.default_memory_pool().release_unused()
+        return pa.concat_tables(found)
+
+    seats = materialize(_seats(pairs.distinct(), tiles))
+    # Meetings are long and their bytes few, so there are enough tasks for most of them to get their own.
+    seated = seats.join(tiles.hint("merge"), "tile").repartition(seats.count() // 2 + 1, "meeting")
     within = placed.select(USER, F.inline(F.arrays_zip(NEIGHBOUR, DISTANCE)))
-    return within.unionByName(guests.join(tiles.hint("merge"), "tile").mapInArrow(compare, within.schema))
+    return within.unionByName(seated.groupBy("meeting").applyInArrow(compare, within.schema))
+
+
+def _seats(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each `tile` that a `meeting` of two teams needs, with the later tiles that are its `partners` there.
+
+    However many tiles there are, a meeting holds only a few, and each copy of a tile serves several pairs.
+    """
+    team = F.floor((F.row_number().over(Window.orderBy("tile")) - 1) / _TEAM_TILES)
+    teams = tiles.select("tile", team.alias("team"))
+    return (
+        pairs.join(teams, "tile")
+        .join(teams.toDF("other", "other_team"), "other")
+        .selectExpr("shiftleft(team, 32) + other_team AS meeting", "explode(array(tile, other)) AS tile", "other")
+        .groupBy("meeting", "tile")
+        .agg(F.collect_list(F.nullif("other", "tile")).alias("partners"))
+    )
 
 
 def _search_own_tile(placed: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Splits, shuffles, nearest neighbours and oversampling, against brute force where there is one."""
 
+import tracemalloc
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from attrition.operators.distances import nearest_across, pairs_in_reach
-from attrition.operators.neighbours import nearest_neighbours
+from attrition.operators.neighbours import _seats, nearest_neighbours
 from attrition.operators.oversampling import Oversampling, balance, synthetic_rows
 from attrition.operators.permutation import permute_columns, permute_vector
 from attrition.operators.splits import class_sizes, group_folds, stratified_folds, stratified_split
@@ -130,6 +132,24 @@ def test_flags_rule_out_most_pairs_but_none_within_a_radius():
     assert (offered[gaps <= np.maximum(radii[:6000, None], radii[6000:])] == 1).all() and offered.mean() < 0.5
 
 
+def test_comparing_two_tiles_takes_less_memory_than_two_copies_of_them():
+    points = np.random.default_rng(8).normal(size=(16_000, 77))
+    tracemalloc.start()
+    nearest_across(points, np.ones(16_000), 8000, pa.array(np.arange(16_000)), 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * points.nbytes
+
+
+def test_every_pair_of_tiles_meets_once_and_no_meeting_holds_more_than_four(frame):
+    pairs, tiles = list(combinations(range(21), 2)), frame("tile BIGINT", [(n,) for n in range(21)])
+    seats = _seats(frame("tile BIGINT, other BIGINT", pairs), tiles).collect()
+    present = {(seat.meeting, seat.tile) for seat in seats}
+    assert sorted((seat.tile, partner) for seat in seats for partner in seat.partners) == pairs
+    assert all((seat.meeting, partner) in present for seat in seats for partner in seat.partners)
+    assert max(Counter(seat.meeting for seat in seats).values()) == 4
+
+
 def test_sides_out_of_each_others_reach_find_nothing():
     points = np.repeat([[0.0, 0.0], [1.0, 1.0]], 3, axis=0)
     assert [len(found) for found in nearest_across(points, np.ones(6), 3, pa.array(range(6)), 2)] == [0, 0, 0]
