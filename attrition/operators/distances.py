@@ -16,6 +16,9 @@ ROUNDING_SLACK = 1e-11
 _QUERIES_AT_ONCE = 128
 _ROWS_AT_ONCE = 4096
 
+# A single-precision product of this shape stays in a core's cache while it is screened.
+_PRODUCT_ROWS, _PRODUCT_COLUMNS = 512, 384
+
 # The numbers of players and of their neighbours, and their distances.
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -50,23 +53,25 @@ def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Ar
     def limit(radius: np.ndarray) -> np.ndarray:
         return (np.minimum(radius / unit, 1e15) ** 2 * (1 + 2.0**-20) + 1e-30).astype(np.float32)
 
-    radii, buffer, parts, waiting = radii.copy(), np.empty(_QUERIES_AT_ONCE * _ROWS_AT_ONCE, np.float32), [], 0
-    for block, opposite in _in_stretches(pairs_in_reach(points, radii, split)):
-        squared = buffer[: len(block) * len(opposite)].reshape(len(block), len(opposite))
-        np.matmul(left[block], right.take(opposite - split, axis=0).T, out=squared)
-        row, column = _marked(squared <= limit(radii[block, None]))
-        back_row, back_column = _marked(squared <= limit(radii[opposite]))
-        own, other = np.append(block[row], opposite[back_column]), np.append(opposite[column], block[back_row])
-        parts.append(_measured(points, own, points, other))
-        waiting += len(own)
+    radii, limits, parts, waiting = radii.copy(), limit(radii), [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for block, opposite, squared in _products(left, right, pairs_in_reach(points, radii, split, _PRODUCT_ROWS)):
+        for side, other_side, bounds in ((block, opposite, squared), (opposite, block, squared.T)):
+            # Few points have anyone in reach here, and their least bound tells which.
+            if len(near := np.flatnonzero(bounds.min(axis=1) <= limits[side])):
+                row, column = _marked(bounds[near] <= limits[side[near], None])
+                parts.append(_measured(points, side[near[row]], points, other_side[column]))
+                waiting += len(row)
         if waiting > count * len(points):
             own, _, distance = best = _best(_joined(parts), precedence, count)
             last = _places(own) == count - 1
             radii[own[last]], parts, waiting = distance[last], [best], 0
+            limits = limit(radii)
     return _best(_joined(parts), precedence, count)
 
 
-def pairs_in_reach(points: np.ndarray, radii: np.ndarray, split: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pairs_in_reach(
+    points: np.ndarray, radii: np.ndarray, split: int, block_rows: int = _QUERIES_AT_ONCE
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of the points before `split`, each with those behind it that may lie within the radius of either side.
 
     Each 0/1 feature in which two points differ adds 1 to their squared distance. A block's points are
@@ -74,8 +79,8 @@ def pairs_in_reach(points: np.ndarray, radii: np.ndarray, split: int) -> Iterato
     """
     flags = _flags(points)
     order = np.lexsort((radii[:split], flags[:split]))
-    for start in range(0, split, _QUERIES_AT_ONCE):
-        block = order[start : start + _QUERIES_AT_ONCE]
+    for start in range(0, split, block_rows):
+        block = order[start : start + block_rows]
         agreed = ~np.bitwise_or.reduce(flags[block] ^ flags[block[0]])
         mismatches = np.bitwise_count((flags[split:] ^ flags[block[0]]) & agreed)
         reach = np.maximum(radii[split:], radii[block].max()) ** 2 * (1 + ROUNDING_SLACK)
@@ -95,10 +100,17 @@ def _lifted(points: np.ndarray, origin: np.ndarray, unit: float) -> np.ndarray:
     return lifted
 
 
-def _in_stretches(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _products(
+    left: np.ndarray, right: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block with one stretch of its opposites at a time and their product, which the next one overwrites."""
+    buffer = np.empty(_PRODUCT_ROWS * _PRODUCT_COLUMNS, np.float32)
     for block, opposite in blocks:
-        for stretch in np.array_split(opposite, 1 + len(opposite) // _ROWS_AT_ONCE):
-            yield block, stretch
+        rows = left[block]
+        for start in range(0, len(opposite), _PRODUCT_COLUMNS):
+            stretch = opposite[start : start + _PRODUCT_COLUMNS]
+            product = buffer[: len(block) * len(stretch)].reshape(len(block), len(stretch))
+            yield block, stretch, np.matmul(rows, right.take(stretch - len(left), axis=0).T, out=product)
 
 
 def _flags(points: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from attrition.operators import distances
 from attrition.operators.distances import nearest_across, pairs_in_reach
 from attrition.operators.neighbours import _seats, nearest_neighbours
 from attrition.operators.oversampling import Oversampling, balance, synthetic_rows
@@ -141,6 +142,15 @@ def test_comparing_two_tiles_takes_less_memory_than_two_copies_of_them():
     assert peak < 2 * points.nbytes
 
 
+def test_only_points_with_someone_in_reach_are_searched_pair_by_pair(monkeypatch):
+    points, searched, marked = np.random.default_rng(9).normal(size=(4000, 30)), [], distances._marked
+    points[3999] = points[1000] + 0.01
+    monkeypatch.setattr(distances, "_marked", lambda matrix: searched.append(matrix.size) or marked(matrix))
+    own, other, _ = nearest_across(points, np.ones(4000), 2000, pa.array(range(4000)), 5)
+    assert (own.tolist(), other.tolist()) == ([1000, 3999], [3999, 1000])
+    assert sum(searched) <= 4000
+
+
 def test_every_pair_of_tiles_meets_once_and_no_meeting_holds_more_than_four(frame):
     pairs, tiles = list(combinations(range(21), 2)), frame("tile BIGINT", [(n,) for n in range(21)])
     seats = _seats(frame("tile BIGINT, other BIGINT", pairs), tiles).collect()
