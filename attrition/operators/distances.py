@@ -38,6 +38,21 @@ def nearest_candidates(queries: np.ndarray, candidates: np.ndarray, count: int)
     return _joined(parts)
 
 
+def nearest_within(points: np.ndarray, count: int) -> Found:
+    """Each point's nearest, itself included, the earlier one on a tie.
+
+    Each half is searched alone, which gives the radii for comparing the two. Only small parts are
+    ever copied in double precision.
+    """
+    if len(points) <= max(_ROWS_AT_ONCE // 2, 2 * count):
+        return nearest_candidates(points, points, count)
+    split, in_order = len(points) // 2, np.arange(len(points))
+    own, other, distance = nearest_within(points[split:], count)
+    halves = _joined([nearest_within(points[:split], count), (split + own, split + other, distance)])
+    across = nearest_across(points, halves[2][count - 1 :: count], split, pa.array(in_order), count)
+    return _best(_joined([halves, across]), in_order, count)
+
+
 def nearest_across(points: np.ndarray, radii: np.ndarray, split: int, ids: pa.Array, count: int) -> Found:
     """Each point's nearest on the other side of `split` that lie within its radius, the smaller id on a tie.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from attrition.columns import USER, VECTOR
 from attrition.functions.draws import DEFAULT_SEED, random_index
 from attrition.operators.cells import MAX_CELLS, SCOUTS, Cells
-from attrition.operators.distances import nearest_across, nearest_candidates
+from attrition.operators.distances import nearest_across, nearest_candidates, nearest_within
 from attrition.operators.records import splittable_join
 from attrition.operators.vectors import from_matrix, to_matrix
 from attrition.runtime import materialize
@@ -157,8 +157,7 @@ def _search_own_tile(placed: DataFrame, k: int) -> DataFrame:
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by(USER)
-        matrix = to_matrix(tile[VECTOR])
-        _, other, distance = nearest_candidates(matrix, matrix, k + 1)
+        _, other, distance = nearest_within(to_matrix(tile[VECTOR]), k + 1)
         distances = from_matrix(distance.reshape(len(tile), -1))
         neighbours = pa.ListArray.from_arrays(distances.offsets, tile[USER].take(other).combine_chunks())
         radii = distance[k :: k + 1] if len(tile) > k else np.full(len(tile), np.inf)

@@ -151,6 +151,24 @@ def test_only_points_with_someone_in_reach_are_searched_pair_by_pair(monkeypatch
     assert sum(searched) <= 4000
 
 
+@pytest.mark.parametrize("count", [1, 6])
+def test_searching_a_tile_by_halves_keeps_ties_copies_and_outliers(count):
+    generator = np.random.default_rng(10)
+    lattice, cloud = generator.integers(0, 3, (2500, 6)), generator.normal(size=(2300, 6))
+    points = generator.permutation(np.vstack([lattice, cloud, cloud[:200] * 1e-9, [[1e4] * 6]]))
+    expected = distances.nearest_candidates(points, points, count)
+    assert all(map(np.array_equal, distances.nearest_within(points, count), expected))
+
+
+def test_searching_a_tile_takes_less_memory_than_two_copies_of_it():
+    points = np.random.default_rng(11).normal(size=(16_000, 77))
+    tracemalloc.start()
+    distances.nearest_within(points, 6)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * points.nbytes
+
+
 def test_every_pair_of_tiles_meets_once_and_no_meeting_holds_more_than_four(frame):
     pairs, tiles = list(combinations(range(21), 2)), frame("tile BIGINT", [(n,) for n in range(21)])
     seats = _seats(frame("tile BIGINT, other BIGINT", pairs), tiles).collect()
