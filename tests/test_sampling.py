@@ -11,15 +11,16 @@ import pytest
 
 from attrition.operators import distances
 from attrition.operators.distances import nearest_across, pairs_in_reach
-from attrition.operators.neighbours import _seats, nearest_neighbours
+from attrition.operators.neighbours import _first_copies, _seats, nearest_neighbours
 from attrition.operators.oversampling import Oversampling, balance, synthetic_rows
 from attrition.operators.permutation import permute_columns, permute_vector
 from attrition.operators.splits import class_sizes, group_folds, stratified_folds, stratified_split
 from attrition.plans import sampling
 from attrition.plans.common import MEASURES
 from attrition.plans.sql import expand
+from attrition.runtime import materialize
 from attrition.sources.tables import read_table
-from tests.support import assert_rows, feature_matrix
+from tests.support import assert_rows, feature_matrix, plan_of
 
 POINTS = "user_id STRING, vector ARRAY<DOUBLE>"
 ROWS = "user_id STRING, is_churned INT, vector ARRAY<DOUBLE>"
@@ -169,6 +170,13 @@ def test_searching_a_tile_takes_less_memory_than_two_copies_of_it():
     assert peak < 2 * points.nbytes
 
 
+def test_copies_are_sorted_by_a_hash_that_ignores_the_sign_of_zero(frame):
+    points = frame(POINTS, [("c", [0.0, 1.0]), ("a", [-0.0, 1.0]), ("b", [0.0, 1.0]), ("d", [1.0, 0.0])])
+    firsts = _first_copies(materialize(points), 2)
+    assert "xxhash64(vector" in plan_of(firsts)
+    assert_rows(firsts.select("user_id", "copy"), [("a", 1), ("b", 2), ("d", 1)])
+
+
 def test_every_pair_of_tiles_meets_once_and_no_meeting_holds_more_than_four(frame):
     pairs, tiles = list(combinations(range(21), 2)), frame("tile BIGINT", [(n,) for n in range(21)])
     seats = _seats(frame("tile BIGINT, other BIGINT", pairs), tiles).collect()
