@@ -11,6 +11,7 @@ from attrition.modelling.model import ChurnModel
 from attrition.operators.cohort import restrict_to_players
 from attrition.operators.dataset import build_dataset
 from attrition.operators.lookback import WEEKS, DayRange
+from attrition.operators.screens import PlayerScreen
 from attrition.runtime import materialize
 from attrition.sources.keyed_table import KeyedTable, by_bucket
 from attrition.sources.staging import StagingTable
@@ -32,7 +33,8 @@ class ScoreTable:
     """The latest score of each unlabelled player, by a model that was saved with its cleaning stage.
 
     Nothing is refitted, so a score is the same however the stream is cut. Only the batch's players
-    are ranked and aggregated. Finding them scans all of a source, unless it comes from `store_by_bucket`.
+    are ranked and aggregated, and a screen keeps most other log rows from being parsed and shuffled.
+    Finding them scans all of a source, unless it comes from `store_by_bucket`.
     """
 
     def __init__(
@@ -69,11 +71,11 @@ class ScoreTable:
         return self._table.read()
 
     def _sources_of(self, players: DataFrame) -> dict[str, DataFrame]:
-        column, narrowed = _bucket_column(self._buckets), {}
+        column, screen, narrowed = _bucket_column(self._buckets), PlayerScreen(players), {}
         touched = [bucket for (bucket,) in players.selectExpr(by_bucket(USER, self._buckets)).distinct().collect()]
         for name, source in self._sources.items():
             rows = source.where(F.col(column).isin(touched)).drop(column) if column in source.columns else source
-            narrowed[name] = rows if DAY in rows.columns else restrict_to_players(rows, players)
+            narrowed[name] = screen.split(rows)[0] if DAY in rows.columns else restrict_to_players(rows, players)
         return narrowed
 
 

@@ -163,3 +163,12 @@ def test_a_new_checkpoint_is_refused_for_a_table_with_batches(spark, tiny_dir, t
     table.apply(read_table(spark, tiny_dir, "personal_data"), 0)
     with pytest.raises(ValueError, match="does not know"):
         keep_current(read_feed(spark, str(tmp_path), "personal_data"), table, str(tmp_path / "checkpoint"))
+
+
+def test_a_batch_is_scored_without_the_log_rows_of_other_players(spark, frame, tmp_path, trained):
+    log = spark.range(2000).selectExpr("id % 1000 AS user_id", "'2019-09-30' AS log_dt", "id AS x")
+    sources = {"texts": log.withColumn("user_id", F.col("user_id").cast("string")), "numbers": log}
+    table = ScoreTable(spark, str(tmp_path / "table"), trained[0], sources)
+    narrowed = table._sources_of(frame("user_id STRING", [("7",), ("7",), ("999",), (None,)]))
+    assert_rows(narrowed["texts"].select("x"), [(7,), (999,), (1007,), (1999,)])
+    assert narrowed["numbers"].where("user_id IN (7, 999)").count() == 4
