@@ -176,3 +176,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_rows_are_stored_by_compiled_code_and_the_session_is_left_as_it_was(spark, settings, monkeypatch):
+    name, rows = "spark.sql.codegen.hugeMethodLimit", spark.range(3)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda _: spark.conf.get(name))
+    settings(name, "20000")
+    assert (runtime.materialize(rows), spark.conf.get(name)) == ("20000", "20000")
+    spark.conf.unset(name)
+    assert (runtime.materialize(rows), spark.conf.get(name, None)) == ("8000", None)
+    with runtime.compiled_code(spark):
+        assert (runtime.materialize(rows), spark.conf.get(name)) == ("8000", "8000")
+    assert spark.conf.get(name, None) is None
