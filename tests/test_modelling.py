@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from attrition.jobs.scoring import train_and_save
 from attrition.modelling.classifiers import BoostedTrees, Logistic, RandomForest
 from attrition.modelling.metrics import classification_metrics
 from attrition.modelling.model import ChurnModel, with_prediction
@@ -14,8 +15,9 @@ from attrition.modelling.search import random_search, sample_grid
 from attrition.modelling.training import CACHED_ROWS_SETTING, TrainingSet
 from attrition.modelling.validation import Holdout, compare, cross_validate, fold_holdouts
 from attrition.operators.splits import group_folds
+from attrition.plans import models
 from attrition.runtime import concurrently
-from tests.support import assert_rows, column, roc_auc
+from tests.support import assert_rows, column, plan_of, roc_auc
 
 SCORES = "is_churned INT, probability DOUBLE"
 FEW_TREES = BoostedTrees(n_estimators=5)
@@ -165,3 +167,10 @@ def test_fits_run_side_by_side_only_if_their_rows_can_all_be_cached(holdout, set
     settings(CACHED_ROWS_SETTING, str(rows_per_core))
     concurrently(holdout.training.fit, [Watched(), Watched()])
     assert len(seen) == 2 and max(seen) == side_by_side
+
+
+def test_the_fitted_and_the_reloaded_model_are_compared_by_their_stored_scores(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(models, "train_and_save", partial(train_and_save, classifier=FEW_TREES))
+    scores = models.train_churn_model(spark, tiny_dir)
+    assert "UDF" not in plan_of(scores)
+    assert {row.fitted_proba - row.reloaded_proba for row in scores.collect()} == {0}
