@@ -126,7 +126,9 @@ class Lookback:
         values = {f"value_{index}": as_measure(log, measure) for index, measure in enumerate(measures_of(log))}
         rows = log.select(USER, as_date(log, DAY), *values.values()).toDF(USER, DAY, *values)
         joined = splittable_join(rows.where(f"{USER} IS NOT NULL"), self._anchors, [USER])
-        return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY)).where(self._covered.condition)
+        # From a bare comparison Spark infers a filter on null dates, which would parse every date a second time.
+        is_covered = f"coalesce({self._covered.condition}, false)"
+        return joined.withColumn(_DAY_NUMBER, day_number(ANCHOR, DAY)).where(is_covered)
 
 
 def _covering(ranges: Sequence[DayRange]) -> DayRange:

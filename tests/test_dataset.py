@@ -10,7 +10,7 @@ from attrition.operators.dataset import StaticRows, build_dataset
 from attrition.operators.lookback import Lookback, listed_ranges, period_ranges, regular_ranges
 from attrition.operators.profiles import build_profiles
 from attrition.sources.tables import SCHEMAS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 SAMPLE = "user_id STRING, login_last_dt STRING"
 
@@ -100,3 +100,11 @@ def test_two_sources_cannot_provide_the_same_measure(frame):
     log = frame("user_id STRING, log_dt DATE, kd DOUBLE", [])
     with pytest.raises(ValueError, match="kd_1"):
         build_dataset(frame(SAMPLE, []), {"one": log, "other": log})
+
+
+def test_bounded_ranges_parse_each_date_once(spark, as_if_large):
+    sample = spark.range(2).selectExpr("id AS user_id", "if(id = 0, '2019-09-02', string(id)) AS login_last_dt")
+    log = spark.range(8).selectExpr("id div 4 AS user_id", "concat('2019-09-', id % 4) AS log_dt", "id AS x")
+    means = Lookback(sample.localCheckpoint(), listed_ranges([(1, 7)])).means(log.localCheckpoint())
+    assert plan_of(means).count("RLIKE") == 2
+    assert_rows(means, [(0, 1.5)])
