@@ -6,6 +6,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from attrition import runtime
@@ -188,3 +189,10 @@ def test_rows_are_stored_by_compiled_code_and_the_session_is_left_as_it_was(spar
     with runtime.compiled_code(spark):
         assert (runtime.materialize(rows), spark.conf.get(name)) == ("8000", "8000")
     assert spark.conf.get(name, None) is None
+
+
+def test_code_that_stores_rows_can_be_sent_to_a_task(spark, settings):
+    settings(runtime.METHOD_LIMIT_SETTING, "8000")
+    spark.conf.unset(runtime.METHOD_LIMIT_SETTING)
+    with runtime.compiled_code(spark):
+        assert callable(cloudpickle.loads(cloudpickle.dumps(runtime.materialize)))
