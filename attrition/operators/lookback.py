@@ -12,11 +12,11 @@ from attrition.columns import ANCHOR, DAY, USER
 from attrition.functions.dates import day_number
 from attrition.functions.parsing import as_date, as_measure
 from attrition.operators.records import splittable_join
-from attrition.runtime import broadcast_within_limit
+from attrition.runtime import lookup_within_limits
 
 _DAY_NUMBER = "_day_number"
 
-# What an anchor's row takes in a broadcast table, apart from the player's id.
+# What an anchor's row takes in a hash table, apart from the player's id.
 _ANCHOR_BYTES = 32
 
 
@@ -93,7 +93,7 @@ class Lookback:
         anchors = sample.select(USER, as_date(sample, ANCHOR).alias(ANCHOR)).where(f"{USER} IS NOT NULL")
         row_bytes = F.octet_length(F.col(USER).cast("string")) + _ANCHOR_BYTES
         size, earliest, latest = anchors.agg(F.sum(row_bytes), F.min(ANCHOR), F.max(ANCHOR)).first()
-        self._anchors = broadcast_within_limit(anchors, size or 0)
+        self._anchors = lookup_within_limits(anchors, size or 0)
         self._covered = _covering(ranges)
         self._days_in_reach = self._covered.dates(earliest, latest)
 
@@ -119,7 +119,8 @@ class Lookback:
         """The log's values with their day number.
 
         A small sample is broadcast and the log's rows are not shuffled at all. Otherwise they are shuffled
-        once, into a join in which Spark can split a hot player. Only per-player totals move after that.
+        once, into a join in which Spark can split a hot player. They stream through it unsorted while a
+        task's anchors fit in memory. Only per-player totals move after that.
         """
         if isinstance(log.schema[DAY].dataType, DateType):
             log = log.where(self._days_in_reach)

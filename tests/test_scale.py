@@ -54,6 +54,20 @@ def test_a_sample_too_large_to_broadcast_costs_each_log_one_shuffle_of_its_rows(
     assert plan.count("Exchange hashpartitioning(user_id") == 7
 
 
+def test_a_shuffled_log_is_sorted_only_if_a_tasks_anchors_are_too_many_to_hash(frame, as_if_large, settings):
+    anchors = [("a", "2019-09-06"), ("a", "2019-09-05"), ("b", "2019-09-06"), ("c", None), (None, "2019-09-06")]
+    days = [(user, f"2019-09-0{day}", float(day)) for user in ("a", "b", "b", "c", "d", None) for day in range(1, 9)]
+    sample = frame("user_id STRING, login_last_dt STRING", anchors)
+    log = frame("user_id STRING, log_dt STRING, x DOUBLE", days)
+    hashed = Lookback(sample, listed_ranges([(1, 2)])).means(log)
+    assert "ShuffledHashJoin" in plan_of(hashed) and "Sort" not in plan_of(hashed)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    merged = Lookback(sample, listed_ranges([(1, 2)])).means(log)
+    assert "SortMergeJoin" in plan_of(merged)
+    for means in (hashed, merged):
+        assert_rows(means, [("a", 5.0), ("b", 5.5)])
+
+
 def test_the_five_event_tables_are_loaded_from_one_scan(spark, tiny_dir, tmp_path):
     tables, rows_read = Warehouse.from_folder(spark, tiny_dir), spark.sparkContext.accumulator(0)
 
@@ -112,6 +126,13 @@ def test_the_log_of_a_hot_player_is_split(hot_rows):
     assert (means.count(), means.where("user_id = 0").first().x_1) == (40_001, 29_998.5)
 
 
+def test_the_log_of_a_hot_player_is_also_split_when_the_anchors_are_hashed(hot_rows, frame):
+    sample = frame("user_id BIGINT, login_last_dt STRING", [(user, "2019-09-30") for user in range(300)])
+    means = Lookback(sample).means(hot_rows.selectExpr("user_id", "'2019-09-30' AS log_dt", "id AS x"))
+    assert means.toArrow().sort_by("user_id")["x_1"].to_pylist() == [29_998.5, *(n for n in range(300) if n % 3)]
+    assert "ShuffledHashJoin(skew=true)" in plan_of(means)
+
+
 def test_a_hot_player_and_a_hot_match_are_split(hot_rows):
     events = hot_rows.selectExpr(
         "xxhash64(user_id) AS user_id",
